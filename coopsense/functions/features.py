@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -48,4 +46,5 @@ def seconds_between(start, end) -> Column:
 
 def epoch_micros(c) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _col(c))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, _col(c))

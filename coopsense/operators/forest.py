@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from coopsense.operators.quantiles import exact_quantiles
+from coopsense.session import ship_package
 from coopsense.schema import CONTAMINATION, FEATURES, FOREST_MAX_SAMPLES, FOREST_SEED, FOREST_TREES
 
 EULER_GAMMA = 0.5772156649015329
@@ -162,6 +163,7 @@ def fit_forest(df: DataFrame, features: list[str] | None = None, trees: int = FO
     """Grow the trees; the offset is set later from the training scores."""
     features = features or FEATURES
     spark = df.sparkSession
+    ship_package(spark)
     pool, n = draw_pool(df, features, trees, max_samples, seed, id_col, row_count)
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(psi))) if psi > 1 else 0
@@ -190,11 +192,16 @@ def fit_forest(df: DataFrame, features: list[str] | None = None, trees: int = FO
     return Forest(nodes, features, trees, psi, seed, contamination, None)
 
 
-def path_length_sums(df: DataFrame, forest: Forest, features: list[str] | None = None) -> Column:
-    """A column with the sum over trees of leaf path lengths (x 10^9) for each row."""
+def path_length_sums(df: DataFrame, forest: Forest, features: list | None = None) -> Column:
+    """A column with the sum over trees of leaf path lengths (x 10^9) for each row.
+
+    ``features`` are column names or expressions in model order (by default
+    the forest's feature names).
+    """
     features = features or forest.features
     feat, split, plen = forest.arrays()
     spark = df.sparkSession
+    ship_package(spark)
     shared = spark.sparkContext.broadcast((feat, split, plen))
 
     def make_udf(shared):
@@ -218,10 +225,11 @@ def path_length_sums(df: DataFrame, forest: Forest, features: list[str] | None =
             return pd.Series(pa[tix, node].sum(axis=0), dtype="int64")
         return walk
 
-    return make_udf(shared)(F.struct(*[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)]))
+    values = [(F.col(c) if isinstance(c, str) else c).cast("double").alias(f"f{i}") for i, c in enumerate(features)]
+    return make_udf(shared)(F.struct(*values))
 
 
-def raw_scores(df: DataFrame, forest: Forest, features: list[str] | None = None,
+def raw_scores(df: DataFrame, forest: Forest, features: list | None = None,
                keep: list[str] | tuple = ("id_lectura",)) -> DataFrame:
     """``longitud_media`` and ``raw_score = -2^(-mean path / c(sample size))``; lower is stranger."""
     c = average_path_length(forest.sample_size)
@@ -254,8 +262,9 @@ def label_anomalies(raw: DataFrame, offset: float, col: str = "raw_score") -> Da
             .withColumn("anomalia", (F.col("anomaly_score") < 0).cast("int")))
 
 
-def score_rows(df: DataFrame, forest: Forest, keep: list[str] | tuple = ("id_lectura",)) -> DataFrame:
+def score_rows(df: DataFrame, forest: Forest, features: list | None = None,
+               keep: list[str] | tuple = ("id_lectura",)) -> DataFrame:
     """Raw score, anomaly score and label for rows of z-scores, with the saved offset."""
     if forest.offset is None:
         raise ValueError("the forest has no threshold yet")
-    return label_anomalies(raw_scores(df, forest, keep=keep), forest.offset)
+    return label_anomalies(raw_scores(df, forest, features, keep=keep), forest.offset)

@@ -50,6 +50,16 @@ def apply_scaler(df: DataFrame, params: DataFrame | dict, features: list[str] |
     return df.select(*cols)
 
 
+def standardized_columns(params: DataFrame | dict, features: list[str] | None = None) -> list:
+    """Column expressions ``(value - mean) / std`` per feature, in order."""
+    features = features or FEATURES
+    p = params if isinstance(params, dict) else scaler_params(params)
+    missing = [c for c in features if c not in p]
+    if missing:
+        raise ValueError(f"scaler has no parameters for {missing}")
+    return [((F.col(c).cast("double") - F.lit(p[c][0])) / F.lit(p[c][1])).alias(c) for c in features]
+
+
 def describe_columns(df: DataFrame, columns: list[str], spark: SparkSession | None = None,
                      name: str = "feature") -> DataFrame:
     """Per column: count, mean, sample deviation, min, interpolated quartiles, max."""
