@@ -115,7 +115,7 @@ def conflicting_reading_ids(df: DataFrame) -> DataFrame:
 def resent_readings(df: DataFrame) -> DataFrame:
     """Identical readings (module, time, five sensors) stored under several ids."""
     keys = ["modulo", "hora"] + SENSORS
-    per_id = df.groupBy(*keys, "id_lectura").agg()
+    per_id = df.select(*keys, "id_lectura").dropDuplicates()
     return (per_id.groupBy(*keys)
             .agg(F.count("*").cast("bigint").alias("ids"), F.min("id_lectura").alias("primer_id"))
             .filter(F.col("ids") >= 2))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coopsense.operators import alerts as al
 from coopsense.operators.forest import forest_from_tables
@@ -94,26 +96,41 @@ def monitor_live_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     return scorer.read("alerts").select(*ALERT_OUTPUT)
 
 
-def resume_monitor_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              first_pages: int = 2) -> DataFrame:
-    """Run the monitor, stop it after the first lot of pages, restart it from its checkpoint.
+def resume_monitor_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stop and restart the monitor, with one crashed page on the way, without losing or repeating alerts.
 
     A lander tails the readings table and lands the backlog as lots of whole
-    pages: the first lot before the first run, the rest before the restart.
-    The result is every alert the two runs appended.
+    pages: the first half of the pages, then the rest. The first run crashes
+    while writing its first page (after its alerts, before its state); the
+    restarted stream retries that page whole and stops at the end of the lot.
+    After the second lot lands, a third run continues from the checkpoint.
+    The result is every alert these runs appended.
     """
     out = output_dir(spark, "resume_monitor_after_stop", out_dir)
     cursor = _cursor(spark, data_dir)
     scaler, forest = _models(spark, data_dir)
     stored = readings(spark, data_dir)
+    backlog_ids = stored.filter(F.col("id_lectura") > F.lit(cursor)).select("id_lectura").distinct().count()
+    pages = max(1, -(-backlog_ids // PAGE_SIZE))
     landing = f"{out}/landing"
     source = f"{landing}/lote_*"
-    scorer = LiveScorer(spark, f"{out}/salida", scaler, forest, start_after=cursor,
-                        initial_context=seed_context(stored, cursor, CONTEXT_ROWS))
-    landed = land_backlog(stored, cursor, landing, lot=1, pages=first_pages)
-    run_stream(spark, source, scorer, f"{out}/checkpoint")
-    land_backlog(stored, landed, landing, lot=2)
-    restarted = LiveScorer(spark, f"{out}/salida", scaler, forest, start_after=cursor,
-                           initial_context=seed_context(stored, cursor, CONTEXT_ROWS))
-    run_stream(spark, source, restarted, f"{out}/checkpoint")
-    return restarted.read("alerts").select(*ALERT_OUTPUT)
+    checkpoint = f"{out}/checkpoint"
+    initial = seed_context(stored, cursor, CONTEXT_ROWS)
+
+    def crash_once(name: str, batch_id: int) -> None:
+        if name == "alerts" and batch_id == 0:
+            raise RuntimeError("page failed while writing")
+
+    landed = land_backlog(stored, cursor, landing, lot=1, pages=max(1, pages // 2))
+    crashing = LiveScorer(spark, f"{out}/salida", scaler, forest, start_after=cursor, initial_context=initial,
+                          after_write=crash_once)
+    try:
+        run_stream(spark, source, crashing, checkpoint)
+    except StreamingQueryException:
+        pass
+    for lot in (None, 2):
+        if lot is not None:
+            land_backlog(stored, landed, landing, lot=lot)
+        scorer = LiveScorer(spark, f"{out}/salida", scaler, forest, start_after=cursor, initial_context=initial)
+        run_stream(spark, source, scorer, checkpoint)
+    return scorer.read("alerts").select(*ALERT_OUTPUT)

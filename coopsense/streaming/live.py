@@ -74,7 +74,8 @@ class LiveScorer:
     def __init__(self, spark: SparkSession, out_dir: str, scaler: dict | None = None, forest: Forest | None = None,
                  start_after: int = 0, initial_context: DataFrame | None = None, page_size: int = PAGE_SIZE,
                  context_rows: int = CONTEXT_ROWS, rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
-                 clock: Callable[[], datetime] | None = None):
+                 clock: Callable[[], datetime] | None = None,
+                 after_write: Callable[[str, int], None] | None = None):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.scaler = scaler
@@ -85,10 +86,16 @@ class LiveScorer:
         self.rows_per_bucket = rows_per_bucket
         self.clock = clock or datetime.now
         self.initial_context = initial_context
+        self.after_write = after_write
 
     def path(self, name: str, batch_id: int) -> str:
         return f"{self.out}/{name}/batch={batch_id}"
 
+    def _write(self, df: DataFrame, name: str, batch_id: int, suffix: str = "") -> None:
+        df.write.mode("overwrite").parquet(self.path(name, batch_id) + suffix)
+        if self.after_write is not None:
+            self.after_write(name + suffix, batch_id)
+
     def _state(self, batch_id: int):
         spark = self.spark
         prev = batch_id - 1
@@ -146,7 +153,7 @@ class LiveScorer:
         feats = derive_features(seq, partition_cols=["pagina"], first_delta=0.0, keep=["_hist"],
                                 rows_per_bucket=self.rows_per_bucket)
         feats = complete_features(feats.filter(~F.col("_hist")).drop("_hist")).persist(StorageLevel.MEMORY_AND_DISK)
-        feats.write.mode("overwrite").parquet(self.path("features", batch_id))
+        self._write(feats, "features", batch_id)
 
         per_page = rows.groupBy("pagina").agg(F.min("id_lectura").alias("primer_id"),
                                               F.max("id_lectura").alias("ultimo_id"),
@@ -155,13 +162,12 @@ class LiveScorer:
             zcols = standardized_columns(self.scaler, self.forest.features)
             keep = ["id_lectura", "modulo", "hora"] + SENSORS + ["pagina"]
             scores = score_rows(feats, self.forest, zcols, keep=keep).persist(StorageLevel.MEMORY_AND_DISK)
-            scores.select(*keep, "anomalia", "anomaly_score").write.mode("overwrite").parquet(
-                self.path("scores", batch_id))
+            self._write(scores.select(*keep, "anomalia", "anomaly_score"), "scores", batch_id)
             stamp = F.lit(detected.isoformat(sep=" ")).cast("timestamp_ntz")
             alerts = scores.filter(F.col("anomalia") == 1).select(
                 "id_lectura", "hora", F.col("modulo").cast("string").alias("modulo"), *SENSORS, "anomaly_score",
                 stamp.alias("detectado_en"), "pagina")
-            alerts.write.mode("overwrite").parquet(self.path("alerts", batch_id))
+            self._write(alerts, "alerts", batch_id)
             scored = scores.groupBy("pagina").agg(F.count("*").cast("bigint").alias("puntuadas"),
                                                   F.count_if(F.col("anomalia") == 1).cast("bigint").alias("anomalias"))
         else:
@@ -172,15 +178,15 @@ class LiveScorer:
                           F.coalesce("puntuadas", F.lit(0)).cast("bigint").alias("puntuadas"),
                           (F.coalesce("anomalias", F.lit(0)) if self.forest is not None else F.col("anomalias"))
                           .cast("bigint").alias("anomalias")))
-        counts.write.mode("overwrite").parquet(self.path("counts", batch_id))
+        self._write(counts, "counts", batch_id)
 
         keep_ctx = (valid.drop("pagina", "_state").unionByName(context.select(*VALID_COLUMNS))
                     .orderBy(*[F.col(c).desc() for c in CONTEXT_ORDER]).limit(self.context_rows))
-        keep_ctx.write.mode("overwrite").parquet(f"{self.path('state', batch_id)}/context")
+        self._write(keep_ctx, "state", batch_id, "/context")
         top = new.agg(F.max("id_lectura").alias("m")).first()["m"]
         meta = spark.createDataFrame(
             [(int(top) if top is not None else last_id, last_page + len(starts))], "last_id bigint, last_page bigint")
-        meta.coalesce(1).write.mode("overwrite").parquet(f"{self.path('state', batch_id)}/meta")
+        self._write(meta.coalesce(1), "state", batch_id, "/meta")
         for df in (new, rows, feats):
             df.unpersist()
 
