@@ -78,20 +78,28 @@ class Forest:
         self.offset = None if offset is None else float(offset)
 
     def arrays(self):
-        """Per-tree arrays indexed by node id: feature (-1 at a leaf), split, path length."""
+        """Per-tree arrays indexed by node id: feature (-1 at a leaf), split, path length.
+
+        Index 0 is never a node (the root is 1); it stands for a node missing
+        from the table and contributes nothing, like a leaf without a length.
+        """
         nodes = self.nodes
         width = int(nodes["node_id"].max()) + 1
         feat = np.full((self.trees, width), -1, dtype=np.int64)
-        split = np.zeros((self.trees, width), dtype=np.float64)
+        split = np.full((self.trees, width), np.nan, dtype=np.float64)
         plen = np.zeros((self.trees, width), dtype=np.int64)
+        ok = ((nodes["tree_id"] >= 0) & (nodes["tree_id"] < self.trees) & (nodes["node_id"] >= 1)).to_numpy()
+        nodes = nodes[ok]
         t = nodes["tree_id"].to_numpy(dtype=np.int64)
         k = nodes["node_id"].to_numpy(dtype=np.int64)
-        fi = nodes["feature_index"]
+        fi = pd.to_numeric(nodes["feature_index"], errors="coerce")
         internal = fi.notna().to_numpy()
         feat[t[internal], k[internal]] = fi[internal].to_numpy(dtype=np.int64)
-        split[t[internal], k[internal]] = nodes["split"][internal].to_numpy(dtype=np.float64)
+        split[t[internal], k[internal]] = pd.to_numeric(nodes["split"], errors="coerce")[internal].to_numpy(
+            dtype=np.float64, na_value=np.nan)
         leaf = ~internal
-        plen[t[leaf], k[leaf]] = nodes["path_length_e9"][leaf].to_numpy(dtype=np.int64)
+        lengths = pd.to_numeric(nodes["path_length_e9"], errors="coerce")[leaf]
+        plen[t[leaf], k[leaf]] = lengths.fillna(0).to_numpy(dtype=np.int64)
         return feat, split, plen
 
     def meta_row(self):
@@ -221,7 +229,8 @@ def path_length_sums(df: DataFrame, forest: Forest, features: list | None = None
                     break
                 value = x[rows, np.where(leaf, 0, f)]
                 right = ~(value <= sa[tix, node])
-                node = np.where(leaf, node, 2 * node + right)
+                child = 2 * node + right
+                node = np.where(leaf, node, np.where(child < fa.shape[1], child, 0))
             return pd.Series(pa[tix, node].sum(axis=0), dtype="int64")
         return walk
 

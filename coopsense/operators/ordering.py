@@ -127,7 +127,7 @@ def with_preceding_rows(df: DataFrame, order: list[str], k: int, group_cols: lis
             .unionByName(copies.select(*cols).withColumn(flag, F.lit(True))))
 
 
-def sequence_positions(df: DataFrame, order: list[str], bucket_col: str = BUCKET,
+def sequence_positions(df: DataFrame, order: list, bucket_col: str = BUCKET,
                        name: str = "posicion") -> DataFrame:
     """Add ``name``: the 0-based position of each row in the whole order.
 

@@ -223,7 +223,8 @@ def box_outliers(scored: DataFrame, sensors: list[str] | None = None, stats: Dat
 
 def top_anomalies(scored: DataFrame, k: int = TOP_ANOMALIES) -> DataFrame:
     """The ``k`` flagged rows with the lowest score, ranked, all columns."""
-    order = [F.asc_nulls_last("anomaly_score"), F.asc("id_lectura")] + [F.asc(c) for c in REST if c != "anomaly_score"]
+    order = [F.asc_nulls_last("anomaly_score"), F.asc("id_lectura")] + [F.asc_nulls_last(c) for c in REST
+                                                                       if c != "anomaly_score"]
     top = flagged(scored).orderBy(*order).limit(k)
     cols = [c for c in SCORED_COLUMNS if c in scored.columns]
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rango"), *cols)
@@ -231,7 +232,7 @@ def top_anomalies(scored: DataFrame, k: int = TOP_ANOMALIES) -> DataFrame:
 
 def first_anomalies(scored: DataFrame, k: int = FIRST_ANOMALIES) -> DataFrame:
     """The ``k`` earliest flagged rows with a time, as the detection run lists them."""
-    order = [F.asc("hora"), F.asc("id_lectura")] + [F.asc(c) for c in REST if c != "hora"]
+    order = [F.asc("hora"), F.asc("id_lectura")] + [F.asc_nulls_last(c) for c in REST if c != "hora"]
     top = flagged(scored).filter(F.col("hora").isNotNull()).orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rango"),
                       "hora", "modulo", *SENSORS, "anomaly_score")
@@ -243,7 +244,8 @@ def top_anomalies_per_module(scored: DataFrame, k: int = 5) -> DataFrame:
     ``row_number() <= k`` is planned with a map-side group limit, so a busy
     module contributes at most ``k`` rows per task to the shuffle.
     """
-    order = [F.asc("anomaly_score"), F.asc("id_lectura")] + [F.asc(c) for c in REST if c not in ("anomaly_score", "modulo")]
+    order = [F.asc("anomaly_score"), F.asc("id_lectura")] + [F.asc_nulls_last(c) for c in REST
+                                                            if c not in ("anomaly_score", "modulo")]
     w = Window.partitionBy("modulo").orderBy(*order)
     rows = flagged(scored).filter(F.col("modulo").isNotNull() & F.col("anomaly_score").isNotNull())
     return (rows.withColumn("rango", F.row_number().over(w).cast("int")).filter(F.col("rango") <= k)
@@ -264,7 +266,8 @@ def downsample_series(scored: DataFrame, target: int = SERIES_TARGET,
     step = n // target if n > target else 1
     bucketed, _ = add_sequence_bucket(rows, time_key("hora"), F.col("id_lectura"), rows_per_bucket, min_buckets,
                                       row_count=n)
-    order = ["hora", "id_lectura"] + [c for c in REST if c != "hora" and c in rows.columns]
+    order = [F.asc("hora"), F.asc("id_lectura")] + [F.asc_nulls_last(c) for c in REST
+                                                    if c != "hora" and c in rows.columns]
     placed = sequence_positions(bucketed, order)
     if step > 1:
         placed = placed.filter(F.col("posicion") % F.lit(step) == 0)
