@@ -233,8 +233,10 @@ def land_backlog(readings: DataFrame, after_id: int, folder: str, lot: int, page
     """Land the readings above ``after_id`` as one lot of files for the stream.
 
     With ``pages``, only the rows of the next ``pages`` pages (of
-    ``page_size`` distinct ids) are landed, so lots always hold whole pages.
-    Returns the largest id landed (``after_id`` when nothing was).
+    ``page_size`` distinct ids) are landed, as one id-sorted file, so a stream
+    may take one file per micro-batch. Without ``pages`` the lot may span many
+    files and must be consumed whole (no ``maxFilesPerTrigger``). Returns the
+    largest id landed (``after_id`` when nothing was).
     """
     backlog = readings.filter(F.col("id_lectura") > F.lit(int(after_id)))
     if pages:
@@ -249,5 +251,7 @@ def land_backlog(readings: DataFrame, after_id: int, folder: str, lot: int, page
     top = backlog.agg(F.max("id_lectura")).first()[0]
     if top is None:
         return int(after_id)
+    if pages:
+        backlog = backlog.coalesce(1).sortWithinPartitions("id_lectura")
     backlog.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/lote_{lot:06d}")
     return int(top)
