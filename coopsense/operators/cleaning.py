@@ -121,7 +121,8 @@ def resent_readings(df: DataFrame) -> DataFrame:
             .filter(F.col("ids") >= 2))
 
 
-def late_arrivals(df: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS, min_buckets: int = 1) -> DataFrame:
+def late_arrivals(df: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
+                  min_buckets: int | None = None) -> DataFrame:
     """Readings measured before the latest time among all smaller ids.
 
     ``previo`` is a running maximum of ``hora`` along the id order. Rows are

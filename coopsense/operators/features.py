@@ -34,8 +34,9 @@ FEATURE_ROW_COLUMNS = ["id_lectura", "modulo", "hora"] + SENSORS + FEATURES[5:]
 
 
 def derive_features(valid: DataFrame, partition_cols: list[str] | tuple = (), first_delta: float | None = None,
-                    rows_per_bucket: int = DEFAULT_BUCKET_ROWS, min_buckets: int = 1,
-                    order: list[str] | None = None, keep: list[str] | tuple = ()) -> DataFrame:
+                    rows_per_bucket: int = DEFAULT_BUCKET_ROWS, min_buckets: int | None = None,
+                    order: list[str] | None = None, keep: list[str] | tuple = (),
+                    row_count: int | None = None) -> DataFrame:
     """Add the six derived features to valid readings, before any row is dropped.
 
     ``first_delta`` fills the deltas of a sequence's first row (live scoring uses
@@ -44,7 +45,8 @@ def derive_features(valid: DataFrame, partition_cols: list[str] | tuple = (), fi
     order = list(order or SEQUENCE_ORDER)
     groups = list(partition_cols)
     base = valid.select(*dict.fromkeys(FEATURE_ROW_COLUMNS[:8] + groups + list(keep)))
-    bucketed, _ = add_sequence_bucket(base, time_key("hora"), F.col("id_lectura"), rows_per_bucket, min_buckets)
+    bucketed, _ = add_sequence_bucket(base, time_key("hora"), F.col("id_lectura"), rows_per_bucket, min_buckets,
+                                      row_count=row_count)
     with_context = with_preceding_rows(bucketed, order, LOOKBACK, groups)
 
     w = Window.partitionBy(*groups, BUCKET).orderBy(*order)

@@ -216,22 +216,28 @@ def path_length_sums(df: DataFrame, forest: Forest, features: list | None = None
         @F.pandas_udf(T.LongType())
         def walk(values: pd.DataFrame) -> pd.Series:
             fa, sa, pa = shared.value
+            trees, width = fa.shape
+            flat_f, flat_s, flat_p = fa.ravel(), sa.ravel(), pa.ravel()
             x = values.to_numpy(dtype=np.float64, na_value=np.nan)
-            m = x.shape[0]
-            trees = fa.shape[0]
-            tix = np.arange(trees)[:, None]
-            rows = np.arange(m)[None, :]
-            node = np.ones((trees, m), dtype=np.int64)
-            for _ in range(64):
-                f = fa[tix, node]
-                leaf = f < 0
-                if leaf.all():
-                    break
-                value = x[rows, np.where(leaf, 0, f)]
-                right = ~(value <= sa[tix, node])
-                child = 2 * node + right
-                node = np.where(leaf, node, np.where(child < fa.shape[1], child, 0))
-            return pd.Series(pa[tix, node].sum(axis=0), dtype="int64")
+            m, k = x.shape
+            out = np.empty(m, dtype=np.int64)
+            base = (np.arange(trees, dtype=np.int64) * width)[:, None]
+            for lo in range(0, m, 1024):
+                chunk = x[lo:lo + 1024]
+                flat_x = chunk.ravel()
+                offsets = (np.arange(len(chunk), dtype=np.int64) * k)[None, :]
+                node = np.ones((trees, len(chunk)), dtype=np.int64)
+                for _ in range(64):
+                    at = base + node
+                    f = flat_f[at]
+                    leaf = f < 0
+                    if leaf.all():
+                        break
+                    value = flat_x[offsets + np.maximum(f, 0)]
+                    child = 2 * node + ~(value <= flat_s[at])
+                    node = np.where(leaf, node, np.where(child < width, child, 0))
+                out[lo:lo + len(chunk)] = flat_p[base + node].sum(axis=0)
+            return pd.Series(out, dtype="int64")
         return walk
 
     values = [(F.col(c) if isinstance(c, str) else c).cast("double").alias(f"f{i}") for i, c in enumerate(features)]

@@ -40,19 +40,28 @@ def time_key(c) -> Column:
 
 
 def _bucket_count(n: int, rows_per_bucket: int, min_buckets: int) -> int:
-    return int(max(1, min(MAX_BUCKETS, max(min_buckets, math.ceil(n / max(1, rows_per_bucket))))))
+    wanted = max(min_buckets, math.ceil(n / max(1, rows_per_bucket)))
+    return int(max(1, min(MAX_BUCKETS, wanted, n)))
+
+
+def default_min_buckets(df: DataFrame) -> int:
+    """Enough buckets to keep every core busy: four per default task slot."""
+    return 4 * max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def add_sequence_bucket(df: DataFrame, key: Column, tie: Column, rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
-                        min_buckets: int = 1, row_count: int | None = None) -> tuple[DataFrame, int]:
+                        min_buckets: int | None = None, row_count: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_bucket`` (bigint), non-decreasing in the pair ``(key, tie)``.
 
     ``key`` is a double (the time), ``tie`` a bigint (the id). Returns the frame
     and the number of first-level buckets. Buckets hold about
-    ``rows_per_bucket`` rows; a key value holding more than that is split by
-    quantiles of ``tie``.
+    ``rows_per_bucket`` rows, and there are at least ``min_buckets`` of them
+    (by default four per task slot); a key value holding more than a bucket
+    is split by quantiles of ``tie``.
     """
     n = row_count if row_count is not None else df.count()
+    if min_buckets is None:
+        min_buckets = default_min_buckets(df)
     buckets = _bucket_count(n, rows_per_bucket, min_buckets)
     if buckets <= 1:
         return df.withColumn(BUCKET, F.lit(0).cast("bigint")), 1

@@ -253,7 +253,7 @@ def top_anomalies_per_module(scored: DataFrame, k: int = 5) -> DataFrame:
 
 
 def downsample_series(scored: DataFrame, target: int = SERIES_TARGET,
-                      rows_per_bucket: int = DEFAULT_BUCKET_ROWS, min_buckets: int = 1) -> DataFrame:
+                      rows_per_bucket: int = DEFAULT_BUCKET_ROWS, min_buckets: int | None = None) -> DataFrame:
     """Time-ordered rows thinned to every ``n // target``-th position when above ``target``.
 
     Positions come from bucketed ranks plus earlier bucket counts, so no single

@@ -33,7 +33,7 @@ def valid_readings_of(raw: DataFrame) -> DataFrame:
     return filter_valid_ranges(drop_duplicate_readings(raw)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def training_features_of(raw: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS, min_buckets: int = 1,
+def training_features_of(raw: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS, min_buckets: int | None = None,
                          partition_cols: tuple = ()) -> DataFrame:
     """Complete training features of stored readings, cached for the fit and score passes."""
     valid = valid_readings_of(raw)
@@ -41,5 +41,5 @@ def training_features_of(raw: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_R
     if n == 0:
         raise ValueError("no valid readings remain after the range filter")
     feats = derive_features(valid, partition_cols=partition_cols, rows_per_bucket=rows_per_bucket,
-                            min_buckets=min_buckets)
+                            min_buckets=min_buckets, row_count=n)
     return complete_features(feats).persist(StorageLevel.MEMORY_AND_DISK)

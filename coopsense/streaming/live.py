@@ -115,7 +115,7 @@ class LiveScorer:
         if n == 0:
             return []
         key = F.col("id_lectura")
-        bucketed, _ = add_sequence_bucket(ids, key.cast("double"), key, self.rows_per_bucket, 1, row_count=n)
+        bucketed, _ = add_sequence_bucket(ids, key.cast("double"), key, self.rows_per_bucket, row_count=n)
         placed = sequence_positions(bucketed, ["id_lectura"])
         starts = placed.filter(F.col("posicion") % F.lit(self.page_size) == 0).select("id_lectura").collect()
         return sorted(int(r[0]) for r in starts)
@@ -244,7 +244,7 @@ def land_backlog(readings: DataFrame, after_id: int, folder: str, lot: int, page
         n = ids.count()
         if n > pages * page_size:
             key = F.col("id_lectura")
-            bucketed, _ = add_sequence_bucket(ids, key.cast("double"), key, DEFAULT_BUCKET_ROWS, 1, row_count=n)
+            bucketed, _ = add_sequence_bucket(ids, key.cast("double"), key, DEFAULT_BUCKET_ROWS, row_count=n)
             placed = sequence_positions(bucketed, ["id_lectura"])
             last = placed.filter(F.col("posicion") == pages * page_size - 1).first()["id_lectura"]
             backlog = backlog.filter(F.col("id_lectura") <= F.lit(int(last)))
