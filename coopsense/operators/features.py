@@ -41,13 +41,18 @@ def derive_features(valid: DataFrame, partition_cols: list[str] | tuple = (), fi
 
     ``first_delta`` fills the deltas of a sequence's first row (live scoring uses
     0); by default they stay null. ``keep`` names extra columns to carry along.
+    When every group fits in one bucket, the window runs over the groups
+    directly; otherwise groups are split into time buckets with context.
     """
     order = list(order or SEQUENCE_ORDER)
     groups = list(partition_cols)
     base = valid.select(*dict.fromkeys(FEATURE_ROW_COLUMNS[:8] + groups + list(keep)))
-    bucketed, _ = add_sequence_bucket(base, time_key("hora"), F.col("id_lectura"), rows_per_bucket, min_buckets,
-                                      row_count=row_count)
-    with_context = with_preceding_rows(bucketed, order, LOOKBACK, groups)
+    if groups and _largest_group(base, groups) <= rows_per_bucket:
+        with_context = base.withColumn(BUCKET, F.lit(0).cast("bigint")).withColumn("_context", F.lit(False))
+    else:
+        bucketed, _ = add_sequence_bucket(base, time_key("hora"), F.col("id_lectura"), rows_per_bucket,
+                                          min_buckets, row_count=row_count)
+        with_context = with_preceding_rows(bucketed, order, LOOKBACK, groups)
 
     w = Window.partitionBy(*groups, BUCKET).orderBy(*order)
     frame = w.rowsBetween(-LOOKBACK, 0)
@@ -72,6 +77,12 @@ def derive_features(valid: DataFrame, partition_cols: list[str] | tuple = (), fi
     return out.select(*FEATURE_ROW_COLUMNS, *extra)
 
 
+def _largest_group(df: DataFrame, groups: list[str]) -> int:
+    """Rows in the largest group; groups that fit one task need no splitting."""
+    top = df.groupBy(*groups).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
 def null_infinities(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Infinite feature values become null."""
     columns = columns or FEATURES

@@ -141,6 +141,15 @@ def append_flagged_anomalies(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(target)
 
 
+def report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the seven report tables for the stored scored history and list them with their row counts."""
+    out = output_dir(spark, "report_tables", out_dir)
+    written = report(spark, table_path(data_dir, "resultados_anomalias"), table_path(data_dir, "datos_normalizados"),
+                     out)
+    rows = [(name, spark.read.option("header", "true").csv(path).count()) for name, path in sorted(written.items())]
+    return spark.createDataFrame(rows, "tabla string, filas bigint")
+
+
 def report(spark: SparkSession, scored_path: str, zscores_path: str | None, out_dir: str,
            fmt: str = "parquet") -> dict[str, str]:
     """Write the seven report tables for a scored history (and its z-scores, when given)."""

@@ -46,13 +46,13 @@ def append_alerts(df: DataFrame, target: str, table: str = "alertas_tiempo_real"
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list[str] | None = None) -> None:
-    """Overwrite a result table, optionally range-sorted (e.g. time order)."""
+    """Write a new result table, optionally range-sorted (e.g. time order); an existing path is an error."""
     out = df.orderBy(*sort_by) if sort_by else df
-    out.write.mode("overwrite").format(fmt).option("header", "true").save(path)
+    out.write.mode("errorifexists").format(fmt).option("header", "true").save(path)
 
 
 def write_report(df: DataFrame, folder: str, name: str) -> str:
-    """Write one small report table as a single CSV file with a header."""
+    """Write one small report table as a single CSV file with a header; an existing path is an error."""
     path = f"{folder.rstrip('/')}/{name}"
-    df.coalesce(1).write.mode("overwrite").option("header", "true").option("encoding", "UTF-8").csv(path)
+    df.coalesce(1).write.mode("errorifexists").option("header", "true").option("encoding", "UTF-8").csv(path)
     return path

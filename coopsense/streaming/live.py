@@ -19,7 +19,8 @@ distributed batch jobs:
 
 Outputs (features, scores, alerts, per-page counts) are written under
 ``<name>/batch=N``. A batch whose state is complete is skipped when replayed;
-a failed batch is rewritten whole, so a retry leaves no partial trace. The
+a failed batch is retried whole: outputs it completed are kept and partial
+ones are replaced, so a retry leaves no partial trace and no repeat. The
 streaming checkpoint records which micro-batches committed.
 """
 
@@ -92,7 +93,17 @@ class LiveScorer:
         return f"{self.out}/{name}/batch={batch_id}"
 
     def _write(self, df: DataFrame, name: str, batch_id: int, suffix: str = "") -> None:
-        df.write.mode("overwrite").parquet(self.path(name, batch_id) + suffix)
+        """Write one output of a batch once.
+
+        A complete output (with ``_SUCCESS``) from an earlier attempt of this
+        batch is kept as it is; only the partial output of a failed attempt
+        is replaced.
+        """
+        path = self.path(name, batch_id) + suffix
+        if path_exists(self.spark, f"{path}/_SUCCESS"):
+            return
+        mode = "overwrite" if path_exists(self.spark, path) else "errorifexists"
+        df.write.mode(mode).parquet(path)
         if self.after_write is not None:
             self.after_write(name + suffix, batch_id)
 
@@ -110,14 +121,16 @@ class LiveScorer:
         return context, self.start_after, 0
 
     def _page_starts(self, new: DataFrame) -> list[int]:
-        ids = new.select("id_lectura").distinct()
+        ids = new.select("id_lectura").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         n = ids.count()
         if n == 0:
+            ids.unpersist()
             return []
         key = F.col("id_lectura")
         bucketed, _ = add_sequence_bucket(ids, key.cast("double"), key, self.rows_per_bucket, row_count=n)
         placed = sequence_positions(bucketed, ["id_lectura"])
         starts = placed.filter(F.col("posicion") % F.lit(self.page_size) == 0).select("id_lectura").collect()
+        ids.unpersist()
         return sorted(int(r[0]) for r in starts)
 
     def _with_pages(self, new: DataFrame, starts: list[int], last_page: int) -> DataFrame:
