@@ -125,27 +125,31 @@ def late_arrivals(df: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
                   min_buckets: int | None = None) -> DataFrame:
     """Readings measured before the latest time among all smaller ids.
 
-    ``previo`` is a running maximum of ``hora`` along the id order. Rows are
-    bucketed by id ranges; each bucket's own maximum is a small table whose
-    prefix maxima seed the running maximum inside the bucket, so no task ever
-    sees more than one bucket.
+    ``previo`` is a running maximum of ``hora`` along the id order, taken over
+    strictly smaller ids. Rows are first reduced to one row per id (its latest
+    time), so an id stored many times never weighs on one task. The ids are
+    bucketed by range; each bucket's maximum is a small table whose prefix
+    maxima seed the running maximum inside the bucket. Rows then pick up the
+    ``previo`` of their id by a join.
     """
     base = df.select("id_lectura", "modulo", "hora")
+    per_id = base.groupBy("id_lectura").agg(F.max("hora").alias("_hmax"))
     ids = F.col("id_lectura")
-    bucketed, _ = add_sequence_bucket(base, ids.cast("double"), ids, rows_per_bucket, min_buckets)
+    bucketed, _ = add_sequence_bucket(per_id, ids.cast("double"), ids, rows_per_bucket, min_buckets)
     bucketed = bucketed.persist()
-    per_bucket = bucketed.groupBy("_bucket").agg(F.max("hora").alias("_bmax"))
+    per_bucket = bucketed.groupBy("_bucket").agg(F.max("_hmax").alias("_bmax"))
     seeds = per_bucket.withColumn(
         "_seed", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
     ).drop("_bmax")
-    inside = Window.partitionBy("_bucket").orderBy("id_lectura").rangeBetween(Window.unboundedPreceding, -1)
-    out = (bucketed.withColumn("_within", F.max("hora").over(inside))
-           .join(F.broadcast(seeds), "_bucket")
-           .withColumn("previo", F.greatest("_within", "_seed"))
-           .filter(F.col("hora") < F.col("previo"))
-           .select("id_lectura", "modulo", "hora", "previo",
-                   F.timestamp_diff("SECOND", F.col("hora"), F.col("previo")).cast("bigint").alias("retraso_s")))
-    return out
+    inside = Window.partitionBy("_bucket").orderBy("id_lectura").rowsBetween(Window.unboundedPreceding, -1)
+    previo = (bucketed.withColumn("_within", F.max("_hmax").over(inside))
+              .join(F.broadcast(seeds), "_bucket")
+              .select("id_lectura", F.greatest("_within", "_seed").alias("previo"))
+              .filter(F.col("previo").isNotNull()))
+    return (base.join(previo, "id_lectura")
+            .filter(F.col("hora") < F.col("previo"))
+            .select("id_lectura", "modulo", "hora", "previo",
+                    F.timestamp_diff("SECOND", F.col("hora"), F.col("previo")).cast("bigint").alias("retraso_s")))
 
 
 def readings_columns(df: DataFrame) -> DataFrame:

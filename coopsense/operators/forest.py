@@ -2,7 +2,7 @@
 
 MLlib has no isolation forest, so it is built from its definition:
 
-* **Sample.** A row's rank key is a hash of ``(seed, id)``. One filter on that
+* **Sample.** A row's rank key is an xxHash of ``(seed, id)``. One filter on that
   key keeps a candidate set slightly above ``trees x psi`` rows
   (``psi = min(max_samples, n)``); the exact pool is the candidates with the
   smallest keys. The pool's size is fixed by the model settings, never by the
@@ -58,10 +58,9 @@ def average_path_length(n: float) -> float:
 
 
 def hash_uniform(*cols) -> Column:
-    """A uniform number in [0, 1) from the md5 of the values joined by ':'."""
-    digest = F.md5(F.concat_ws(":", *[F.col(c).cast("string") if isinstance(c, str) else c.cast("string")
-                                      for c in cols]))
-    return F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / F.lit(float(2 ** 52))
+    """A uniform number in [0, 1) from the 64-bit xxHash of the values (52 low bits)."""
+    digest = F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols])
+    return digest.bitwiseAND(F.lit((1 << 52) - 1)).cast("double") / F.lit(float(2 ** 52))
 
 
 class Forest:
