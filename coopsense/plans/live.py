@@ -118,7 +118,7 @@ def resume_monitor_after_stop(spark: SparkSession, data_dir: str, out_dir: str |
     initial = seed_context(stored, cursor, CONTEXT_ROWS)
 
     def crash_once(name: str, batch_id: int) -> None:
-        if name == "alerts" and batch_id == 0:
+        if name.startswith("alerts") and batch_id == 0:
             raise RuntimeError("page failed while writing")
 
     landed = land_backlog(stored, cursor, landing, lot=1, pages=max(1, pages // 2))

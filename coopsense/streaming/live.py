@@ -15,10 +15,14 @@ distributed batch jobs:
   and the context carried from the previous micro-batch, so all pages of a
   micro-batch are scored in parallel;
 * the carried context (at most 50 rows) and the consumed position are written
-  per micro-batch below ``state/``; batch ``N`` reads the state of ``N - 1``.
+  per micro-batch below ``state/``; batch ``N`` reads the state of ``N - 1``;
+* a micro-batch with very many pages is scored in chunks of consecutive pages,
+  each chunk handing its 50 newest valid rows to the next, so no task ranks
+  more than a chunk's page tails and the driver never holds more than a
+  chunk's page boundaries.
 
 Outputs (features, scores, alerts, per-page counts) are written under
-``<name>/batch=N``. A batch whose state is complete is skipped when replayed;
+``<name>/batch=N/chunk=C``. A batch whose state is complete is skipped when replayed;
 a failed batch is retried whole: outputs it completed are kept and partial
 ones are replaced, so a retry leaves no partial trace and no repeat. The
 streaming checkpoint records which micro-batches committed.
@@ -40,10 +44,13 @@ from coopsense.operators.features import complete_features, derive_features
 from coopsense.operators.forest import Forest, score_rows
 from coopsense.operators.ordering import DEFAULT_BUCKET_ROWS, add_sequence_bucket, sequence_positions, with_preceding_rows
 from coopsense.operators.scaling import standardized_columns
-from coopsense.schema import CONTEXT_ROWS, PAGE_SIZE, READINGS_SCHEMA, SENSORS
-from coopsense.sources.tables import path_exists
+from coopsense.schema import ALERTS_SCHEMA, CONTEXT_ROWS, PAGE_SIZE, READINGS_SCHEMA, SENSORS
+from coopsense.sources.sinks import append_alerts
+from coopsense.sources.tables import path_exists, read_table
 
 VALID_COLUMNS = ["id_lectura", "modulo", "hora"] + SENSORS
+# Pages scored together in one pass; bounds the page tails ranked in one task.
+CHUNK_PAGES = 2000
 # Order of the carried context: newest ids first.
 CONTEXT_ORDER = ["id_lectura", "hora", "modulo"] + SENSORS
 
@@ -76,7 +83,8 @@ class LiveScorer:
                  start_after: int = 0, initial_context: DataFrame | None = None, page_size: int = PAGE_SIZE,
                  context_rows: int = CONTEXT_ROWS, rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
                  clock: Callable[[], datetime] | None = None,
-                 after_write: Callable[[str, int], None] | None = None):
+                 after_write: Callable[[str, int], None] | None = None, chunk_pages: int = CHUNK_PAGES,
+                 alerts_target: str | None = None, alerts_options: dict | None = None):
         self.spark = spark
         self.out = out_dir.rstrip("/")
         self.scaler = scaler
@@ -88,6 +96,9 @@ class LiveScorer:
         self.clock = clock or datetime.now
         self.initial_context = initial_context
         self.after_write = after_write
+        self.chunk_pages = int(chunk_pages)
+        self.alerts_target = alerts_target
+        self.alerts_options = dict(alerts_options or {})
 
     def path(self, name: str, batch_id: int) -> str:
         return f"{self.out}/{name}/batch={batch_id}"
@@ -120,18 +131,20 @@ class LiveScorer:
             context = spark.createDataFrame([], READINGS_SCHEMA).select(*VALID_COLUMNS)
         return context, self.start_after, 0
 
-    def _page_starts(self, new: DataFrame) -> list[int]:
+    def _id_positions(self, new: DataFrame) -> tuple[DataFrame | None, int]:
+        """Distinct ids of the batch with their 0-based rank, cached; and their count."""
         ids = new.select("id_lectura").distinct().persist(StorageLevel.MEMORY_AND_DISK)
         n = ids.count()
         if n == 0:
             ids.unpersist()
-            return []
+            return None, 0
         key = F.col("id_lectura")
         bucketed, _ = add_sequence_bucket(ids, key.cast("double"), key, self.rows_per_bucket, row_count=n)
-        placed = sequence_positions(bucketed, ["id_lectura"])
-        starts = placed.filter(F.col("posicion") % F.lit(self.page_size) == 0).select("id_lectura").collect()
+        placed = sequence_positions(bucketed, ["id_lectura"]).select("id_lectura", "posicion") \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        placed.count()
         ids.unpersist()
-        return sorted(int(r[0]) for r in starts)
+        return placed, n
 
     def _with_pages(self, new: DataFrame, starts: list[int], last_page: int) -> DataFrame:
         if len(starts) <= 1:
@@ -149,38 +162,69 @@ class LiveScorer:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Score one micro-batch: its pages in chunks of at most ``chunk_pages``, in id order."""
         spark = self.spark
         if path_exists(spark, f"{self.path('state', batch_id)}/meta/_SUCCESS"):
             return
         detected = self.clock()
         context, last_id, last_page = self._state(batch_id)
         new = batch.filter(F.col("id_lectura") > F.lit(last_id)).persist(StorageLevel.MEMORY_AND_DISK)
-        starts = self._page_starts(new)
-        rows = self._with_pages(new, starts, last_page).persist(StorageLevel.MEMORY_AND_DISK)
+        placed, n_ids = self._id_positions(new)
+        pages = -(-n_ids // self.page_size)
+        size = self.page_size
+        for chunk, first in enumerate(range(0, pages, self.chunk_pages)):
+            stop = min(pages, first + self.chunk_pages)
+            marks = (placed.filter((F.col("posicion") >= first * size) & (F.col("posicion") <= stop * size)
+                                   & (F.col("posicion") % F.lit(size) == 0))
+                     .select("id_lectura", "posicion").collect())
+            starts = sorted(int(r[0]) for r in marks if r[1] < stop * size)
+            after = [int(r[0]) for r in marks if r[1] == stop * size]
+            part = new.filter(F.col("id_lectura") >= F.lit(starts[0]))
+            if after:
+                part = part.filter(F.col("id_lectura") < F.lit(after[0]))
+            rows = self._with_pages(part, starts, last_page + first)
+            context = self._score_pages(rows, context, last_page + first, batch_id, chunk, detected)
+        self._write(context, "state", batch_id, "/context")
+        top = new.agg(F.max("id_lectura").alias("m")).first()["m"]
+        meta = spark.createDataFrame(
+            [(int(top) if top is not None else last_id, last_page + pages)], "last_id bigint, last_page bigint")
+        self._write(meta.coalesce(1), "state", batch_id, "/meta")
+        new.unpersist()
+        if placed is not None:
+            placed.unpersist()
 
+    def _score_pages(self, rows: DataFrame, context: DataFrame, base_page: int, batch_id: int, chunk: int,
+                     detected: datetime) -> DataFrame:
+        """Features, scores, alerts and counts of consecutive pages; returns the context after them."""
+        spark = self.spark
+        suffix = f"/chunk={chunk}"
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         valid = filter_valid_ranges(rows).select(*VALID_COLUMNS, "pagina").withColumn("_state", F.lit(False))
-        carried = context.withColumn("pagina", F.lit(last_page).cast("bigint")).withColumn("_state", F.lit(True))
+        carried = context.withColumn("pagina", F.lit(base_page).cast("bigint")).withColumn("_state", F.lit(True))
         pool = valid.unionByName(carried)
         seq = with_preceding_rows(pool, CONTEXT_ORDER, self.context_rows, (), "pagina", flag="_hist")
         seq = seq.filter(~(F.col("_state") & ~F.col("_hist")))
         feats = derive_features(seq, partition_cols=["pagina"], first_delta=0.0, keep=["_hist"],
                                 rows_per_bucket=self.rows_per_bucket)
         feats = complete_features(feats.filter(~F.col("_hist")).drop("_hist")).persist(StorageLevel.MEMORY_AND_DISK)
-        self._write(feats, "features", batch_id)
+        self._write(feats, "features", batch_id, suffix)
 
         per_page = rows.groupBy("pagina").agg(F.min("id_lectura").alias("primer_id"),
                                               F.max("id_lectura").alias("ultimo_id"),
                                               F.count("*").cast("bigint").alias("leidas"))
+        scores = None
         if self.forest is not None and self.scaler is not None:
             zcols = standardized_columns(self.scaler, self.forest.features)
             keep = ["id_lectura", "modulo", "hora"] + SENSORS + ["pagina"]
             scores = score_rows(feats, self.forest, zcols, keep=keep).persist(StorageLevel.MEMORY_AND_DISK)
-            self._write(scores.select(*keep, "anomalia", "anomaly_score"), "scores", batch_id)
+            self._write(scores.select(*keep, "anomalia", "anomaly_score"), "scores", batch_id, suffix)
             stamp = F.lit(detected.isoformat(sep=" ")).cast("timestamp_ntz")
             alerts = scores.filter(F.col("anomalia") == 1).select(
                 "id_lectura", "hora", F.col("modulo").cast("string").alias("modulo"), *SENSORS, "anomaly_score",
                 stamp.alias("detectado_en"), "pagina")
-            self._write(alerts, "alerts", batch_id)
+            self._write(alerts, "alerts", batch_id, suffix)
+            if self.alerts_target:
+                self._publish_alerts(spark.read.parquet(self.path("alerts", batch_id) + suffix))
             scored = scores.groupBy("pagina").agg(F.count("*").cast("bigint").alias("puntuadas"),
                                                   F.count_if(F.col("anomalia") == 1).cast("bigint").alias("anomalias"))
         else:
@@ -191,21 +235,38 @@ class LiveScorer:
                           F.coalesce("puntuadas", F.lit(0)).cast("bigint").alias("puntuadas"),
                           (F.coalesce("anomalias", F.lit(0)) if self.forest is not None else F.col("anomalias"))
                           .cast("bigint").alias("anomalias")))
-        self._write(counts, "counts", batch_id)
+        self._write(counts, "counts", batch_id, suffix)
 
-        keep_ctx = (valid.drop("pagina", "_state").unionByName(context.select(*VALID_COLUMNS))
-                    .orderBy(*[F.col(c).desc() for c in CONTEXT_ORDER]).limit(self.context_rows))
-        self._write(keep_ctx, "state", batch_id, "/context")
-        top = new.agg(F.max("id_lectura").alias("m")).first()["m"]
-        meta = spark.createDataFrame(
-            [(int(top) if top is not None else last_id, last_page + len(starts))], "last_id bigint, last_page bigint")
-        self._write(meta.coalesce(1), "state", batch_id, "/meta")
-        for df in (new, rows, feats):
+        newest = (valid.drop("pagina", "_state").unionByName(context.select(*VALID_COLUMNS))
+                  .orderBy(*[F.col(c).desc() for c in CONTEXT_ORDER]).limit(self.context_rows).collect())
+        schema = context.select(*VALID_COLUMNS).schema
+        for df in (rows, feats) + ((scores,) if scores is not None else ()):
             df.unpersist()
+        return spark.createDataFrame(newest, schema)
+
+    def _publish_alerts(self, alerts: DataFrame) -> None:
+        """Append a chunk's alerts to the alert table, skipping readings it already holds.
+
+        Only ids at or above the chunk's smallest id are looked up, so the
+        check reads the newest part of the table; a retried chunk adds nothing.
+        """
+        low = alerts.agg(F.min("id_lectura")).first()[0]
+        if low is None:
+            return
+        target = self.alerts_target
+        fmt = "jdbc" if target.startswith("jdbc:") else "parquet"
+        options = dict(self.alerts_options)
+        if fmt == "jdbc" or path_exists(self.spark, target):
+            held = (read_table(self.spark, target, fmt, **options).select("id_lectura")
+                    .filter(F.col("id_lectura") >= F.lit(int(low))).distinct())
+            alerts = alerts.join(held, "id_lectura", "left_anti")
+        options.pop("table", None)
+        table = self.alerts_options.get("table", "alertas_tiempo_real")
+        append_alerts(alerts.select(*[f.name for f in ALERTS_SCHEMA.fields]), target, table, **options)
 
     def read(self, name: str) -> DataFrame:
         """All micro-batches' rows of one output (features, scores, alerts, counts)."""
-        return self.spark.read.parquet(f"{self.out}/{name}").drop("batch")
+        return self.spark.read.parquet(f"{self.out}/{name}").drop("batch", "chunk")
 
 
 def readings_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,

@@ -85,7 +85,7 @@ def test_restart_and_retry_add_no_duplicate_alerts(spark, tmp_path):
     assert len(expected) > 0
 
     def crash(name, batch_id):
-        if name == "alerts" and batch_id == 1:
+        if name.startswith("alerts") and batch_id == 1:
             raise RuntimeError("made-up failure while writing a page")
 
     first = land_backlog(stored, 0, str(tmp_path / "in_b"), lot=1, pages=1)
@@ -107,6 +107,27 @@ def test_restart_and_retry_add_no_duplicate_alerts(spark, tmp_path):
     assert all(r[1] == 1 for r in stamps)
 
 
+def test_alert_table_gets_each_alert_once(spark, tmp_path):
+    scaler, forest = model(spark)
+    stored = readings(spark, n=6000)
+    target = str(tmp_path / "alertas")
+    land_backlog(stored, 0, str(tmp_path / "in"), lot=1)
+    source = str(tmp_path / "in" / "lote_*")
+
+    def crash(name, batch_id):
+        if name.startswith("counts"):
+            raise RuntimeError("made-up failure after the alerts were published")
+
+    first = LiveScorer(spark, str(tmp_path / "out"), scaler, forest, alerts_target=target, after_write=crash)
+    with pytest.raises(StreamingQueryException):
+        run_stream(spark, source, first, str(tmp_path / "cp"))
+    again = LiveScorer(spark, str(tmp_path / "out"), scaler, forest, alerts_target=target)
+    run_stream(spark, source, again, str(tmp_path / "cp"))
+    table = spark.read.parquet(target)
+    assert table.count() == again.read("alerts").count() > 0
+    assert table.select("id_lectura").distinct().count() == table.count()
+
+
 def test_all_invalid_page_still_advances(spark, tmp_path):
     bad = [(1, "09:00:00", 90, 50, 400), (2, "09:00:10", 91, 50, 400)]
     good = [(3, "09:00:20", 20, 50, 400), (4, "09:00:30", 21, 50, 410)]
@@ -117,3 +138,22 @@ def test_all_invalid_page_still_advances(spark, tmp_path):
     assert sorted(got.index) == [3, 4] and got.loc[3, "delta_temp"] == 0
     state = spark.read.parquet(str(tmp_path / "out" / "state" / "batch=0" / "meta")).first()
     assert state["last_id"] == 2
+
+
+def test_chunked_pages_equal_one_pass(spark, tmp_path):
+    scaler, forest = model(spark)
+    stored = readings(spark, n=9000)
+    land_backlog(stored, 0, str(tmp_path / "in"), lot=1)
+    source = str(tmp_path / "in" / "lote_*")
+    outputs = {}
+    for chunk_pages in (1, 2000):
+        scorer = LiveScorer(spark, str(tmp_path / f"out{chunk_pages}"), scaler, forest, page_size=1000,
+                            chunk_pages=chunk_pages)
+        run_stream(spark, source, scorer, str(tmp_path / f"cp{chunk_pages}"))
+        outputs[chunk_pages] = (scorer.read("scores").toPandas(), scorer.read("counts").toPandas())
+    key = ["id_lectura", "hora", "anomaly_score"]
+    a, b = (outputs[c][0].sort_values(key).reset_index(drop=True) for c in (1, 2000))
+    pd.testing.assert_frame_equal(a, b[a.columns])
+    ca, cb = (outputs[c][1].sort_values("pagina").reset_index(drop=True) for c in (1, 2000))
+    assert list(ca["pagina"]) == list(range(1, 10))
+    pd.testing.assert_frame_equal(ca, cb[ca.columns])
