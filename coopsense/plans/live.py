@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,15 +121,20 @@ def resume_monitor_after_stop(spark: SparkSession, data_dir: str, out_dir: str |
 
     def crash_once(name: str, batch_id: int) -> None:
         if name.startswith("alerts") and batch_id == 0:
-            raise RuntimeError("page failed while writing")
+            raise RuntimeError("simulated failure of the first page, after its alerts were written")
 
     landed = land_backlog(stored, cursor, landing, lot=1, pages=max(1, pages // 2))
     crashing = LiveScorer(spark, f"{out}/salida", scaler, forest, start_after=cursor, initial_context=initial,
                           after_write=crash_once)
+    callbacks = logging.getLogger("py4j")
+    level = callbacks.level
+    callbacks.setLevel(logging.CRITICAL)
     try:
         run_stream(spark, source, crashing, checkpoint)
     except StreamingQueryException:
         pass
+    finally:
+        callbacks.setLevel(level)
     for lot in (None, 2):
         if lot is not None:
             land_backlog(stored, landed, landing, lot=lot)
