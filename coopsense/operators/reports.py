@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopsense.functions.features import hour_of_day, is_missing
-from coopsense.functions.parsing import parse_label, parse_timestamp
+from coopsense.functions.parsing import parse_decimal, parse_integer, parse_label, parse_timestamp
 from coopsense.operators.ordering import DEFAULT_BUCKET_ROWS, add_sequence_bucket, sequence_positions, time_key
 from coopsense.operators.quantiles import approx_quantiles, exact_quantiles
 from coopsense.schema import (
@@ -35,9 +35,12 @@ REST = ["modulo", "hora", "temperatura", "humedad", "co", "co2", "nh3", "anomali
 def load_scored_results(raw: DataFrame) -> DataFrame:
     """Typed scored rows: the label coerced to 0/1 by truncation, the time text parsed.
 
-    Fails when the ``anomalia`` column is absent. Every other column passes
-    through unchanged; no row is dropped.
+    Fails when the ``anomalia`` column is absent. Column names are trimmed and
+    lower-cased; other columns pass through unchanged, except that text
+    columns (as read from a CSV file) are parsed to their numeric types. No row
+    is dropped.
     """
+    raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
     if "anomalia" not in raw.columns:
         raise ValueError("scored results need an 'anomalia' column")
     types = dict(raw.dtypes)
@@ -48,6 +51,13 @@ def load_scored_results(raw: DataFrame) -> DataFrame:
             cols.append(parse_label("anomalia").alias("anomalia"))
         elif c == "hora":
             cols.append(hora.alias("hora"))
+        elif c in raw.columns and types[c] == "string":
+            if c == "id_lectura":
+                cols.append(parse_integer(c, "bigint").alias(c))
+            elif c == "modulo":
+                cols.append(parse_integer(c, "int").alias(c))
+            else:
+                cols.append(parse_decimal(c).alias(c))
         elif c in raw.columns:
             cols.append(F.col(c))
     return raw.select(*cols)

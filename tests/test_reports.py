@@ -67,3 +67,28 @@ def test_top_anomalies_rank_lowest_first(spark):
     df = scored(spark, [row(i, "1", -i / 100) for i in range(1, 60)] + [row(99, "0", -5.0)])
     top = rp.top_anomalies(df).collect()
     assert len(top) == 50 and top[0]["id_lectura"] == 59 and top[0]["rango"] == 1
+
+
+def test_scored_history_from_csv(spark, tmp_path):
+    from coopsense.plans.reporting import report, scored_results
+    path = tmp_path / "resultados.csv"
+    path.write_text(" ID_Lectura ,modulo,hora,temperatura,humedad,co,co2,nh3,anomalia,anomaly_score\n"
+                    "1,3,2026-02-02 10:00:00,20.5,50,1,400,1,1,-0.05\n"
+                    "2,3,2026-02-02T11:00:00,21.5,51,1,410,1,0.0,0.1\n"
+                    "3,,x,22.5,52,1,420,1,x,\n", encoding="utf-8")
+    df = scored_results(spark, str(path), fmt="csv")
+    assert dict(df.dtypes) == {"id_lectura": "bigint", "modulo": "int", "hora": "timestamp_ntz",
+                               "temperatura": "double", "humedad": "double", "co": "double", "co2": "double",
+                               "nh3": "double", "anomalia": "int", "anomaly_score": "double"}
+    rows = df.orderBy("id_lectura").collect()
+    assert [r["anomalia"] for r in rows] == [1, 0, 0] and rows[2]["hora"] is None and rows[2]["modulo"] is None
+    written = report(spark, str(path), None, str(tmp_path / "reportes"), fmt="csv")
+    assert len(written) == 6
+    summary = spark.read.option("header", "true").csv(written["01_resumen_general"]).collect()
+    assert {r["metrica"]: float(r["valor"]) for r in summary}["anomalias"] == 1.0
+
+
+def test_missing_scored_file_fails(spark, tmp_path):
+    from coopsense.plans.reporting import scored_results
+    with pytest.raises(FileNotFoundError):
+        scored_results(spark, str(tmp_path / "nada.csv"), fmt="csv")
