@@ -203,7 +203,7 @@ class LiveScorer:
         carried = context.withColumn("pagina", F.lit(base_page).cast("bigint")).withColumn("_state", F.lit(True))
         pool = valid.unionByName(carried)
         seq = with_preceding_rows(pool, CONTEXT_ORDER, self.context_rows, (), "pagina", flag="_hist")
-        seq = seq.filter(~(F.col("_state") & ~F.col("_hist")))
+        seq = seq.filter(~(F.col("_state") & ~F.col("_hist"))).persist(StorageLevel.MEMORY_AND_DISK)
         feats = derive_features(seq, partition_cols=["pagina"], first_delta=0.0, keep=["_hist"],
                                 rows_per_bucket=self.rows_per_bucket)
         feats = complete_features(feats.filter(~F.col("_hist")).drop("_hist")).persist(StorageLevel.MEMORY_AND_DISK)
@@ -240,7 +240,7 @@ class LiveScorer:
         newest = (valid.drop("pagina", "_state").unionByName(context.select(*VALID_COLUMNS))
                   .orderBy(*[F.col(c).desc() for c in CONTEXT_ORDER]).limit(self.context_rows).collect())
         schema = context.select(*VALID_COLUMNS).schema
-        for df in (rows, feats) + ((scores,) if scores is not None else ()):
+        for df in (rows, seq, feats) + ((scores,) if scores is not None else ()):
             df.unpersist()
         return spark.createDataFrame(newest, schema)
 
