@@ -63,6 +63,19 @@ def filter_valid_ranges(df: DataFrame) -> DataFrame:
     return df.filter(valid_range_condition()).drop(*[c for c in UNUSED_SENSORS if c in df.columns])
 
 
+def invalid_share_by_module(df: DataFrame) -> DataFrame:
+    """Per module: readings, readings failing the plausibility test, and their percentage.
+
+    A module whose share stands out points at a faulty sensor rather than at
+    the air in the house.
+    """
+    return (df.groupBy("modulo")
+            .agg(F.count("*").cast("bigint").alias("lecturas"),
+                 F.count_if(~valid_range_condition()).cast("bigint").alias("invalidas"))
+            .withColumn("porcentaje", F.bround(F.lit(100.0) * F.col("invalidas") / F.col("lecturas"), 4))
+            .orderBy("modulo"))
+
+
 def range_violation_counts(df: DataFrame) -> DataFrame:
     """Per sensor: missing values and values below / above the plausible range."""
     aggs = []

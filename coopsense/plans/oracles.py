@@ -18,6 +18,8 @@ ORACLE_SQL = {
     "late_arrivals": readings_sql.LATE_ARRIVALS,
     "training_features": readings_sql.TRAINING_FEATURES,
     "module_partitioned_features": readings_sql.MODULE_PARTITIONED_FEATURES,
+    "invalid_share_by_module": readings_sql.INVALID_SHARE_BY_MODULE,
+    "hourly_sensor_profile": readings_sql.HOURLY_SENSOR_PROFILE,
     "fit_scaler": training_sql.FIT_SCALER,
     "prepare_training_features": training_sql.PREPARE_TRAINING_FEATURES,
     "standardize_with_saved_scaler": training_sql.STANDARDIZE_WITH_SAVED_SCALER,

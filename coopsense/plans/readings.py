@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coopsense.operators import cleaning
 from coopsense.operators.features import derive_features, feature_null_profile as _feature_nulls
+from coopsense.operators.profiles import hourly_sensor_profile as _hourly_profile
 from coopsense.plans.common import readings, training_features_of, valid_readings_of
 
 
@@ -69,3 +70,13 @@ def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrived after later-measured ones, with the delay in seconds."""
     return cleaning.late_arrivals(cleaning.drop_duplicate_readings(readings(spark, data_dir)))
+
+
+def invalid_share_by_module(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of distinct readings per module that fail the plausibility test."""
+    return cleaning.invalid_share_by_module(cleaning.drop_duplicate_readings(readings(spark, data_dir)))
+
+
+def hourly_sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each sensor per hour of day over the valid readings."""
+    return _hourly_profile(valid_readings(spark, data_dir))

@@ -4,10 +4,11 @@ from coopsense.plans.sql_parts import (
     COMPLETE,
     FEATURE_COLUMNS,
     TRAINING_CTE,
+    VALID_CONDITION,
     VALID_CTE,
     raw_features_cte,
 )
-from coopsense.schema import FEATURES, READING_COLUMNS, VALID_RANGES
+from coopsense.schema import FEATURES, READING_COLUMNS, SENSORS, VALID_RANGES
 
 DISTINCT_READINGS = "SELECT DISTINCT * FROM lecturas"
 
@@ -64,3 +65,13 @@ LATE_ARRIVALS = """WITH d AS (SELECT DISTINCT * FROM lecturas),
 p AS (SELECT id_lectura, modulo, hora,
   max(hora) OVER (ORDER BY id_lectura RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previo FROM d)
 SELECT id_lectura, modulo, hora, previo, date_diff('second', hora, previo) AS retraso_s FROM p WHERE hora < previo"""
+
+INVALID_SHARE_BY_MODULE = f"""WITH d AS (SELECT DISTINCT * FROM lecturas)
+SELECT modulo, count(*) AS lecturas, count(*) FILTER (WHERE NOT coalesce({VALID_CONDITION}, false)) AS invalidas,
+       round_even(100.0 * count(*) FILTER (WHERE NOT coalesce({VALID_CONDITION}, false)) / count(*), 4) AS porcentaje
+FROM d GROUP BY modulo ORDER BY modulo"""
+
+HOURLY_SENSOR_PROFILE = f"""WITH {VALID_CTE}
+SELECT CAST(hour(hora) AS INTEGER) AS hora_dia, count(*) AS lecturas, """ + ", ".join(
+    f"avg(CASE WHEN isfinite({s}) THEN {s} END) AS {s}" for s in SENSORS) + """
+FROM v GROUP BY 1 ORDER BY 1"""

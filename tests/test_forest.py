@@ -87,3 +87,22 @@ def test_save_and_load_round_trip(spark, tmp_path):
     b = fo.raw_scores(df, loaded, ["a", "b", "c"]).toPandas()
     pd.testing.assert_frame_equal(a.sort_values("id_lectura").reset_index(drop=True),
                                   b.sort_values("id_lectura").reset_index(drop=True))
+
+
+def test_grown_trees_are_consistent(spark):
+    df = rows(spark, n=500)
+    forest = fo.fit_forest(df, ["a", "b", "c"], trees=6, max_samples=100, seed=8)
+    limit = math.ceil(math.log2(100))
+    for t, tree in forest.nodes.groupby("tree_id"):
+        nodes = tree.set_index("node_id")
+        assert nodes.loc[1, "size"] == 100
+        for k, node in nodes.iterrows():
+            depth = int(math.log2(k))
+            assert depth <= limit
+            if pd.isna(node["feature_index"]):
+                expected = round((depth + fo.average_path_length(node["size"])) * 1e9)
+                assert node["path_length_e9"] == expected
+                assert 2 * k not in nodes.index
+            else:
+                assert nodes.loc[2 * k, "size"] + nodes.loc[2 * k + 1, "size"] == node["size"]
+                assert 0 <= node["feature_index"] < 3 and np.isfinite(node["split"])
