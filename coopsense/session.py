@@ -41,13 +41,25 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that need to cut lineage or land intermediate tables write below it,
     never into a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+
+
+def use_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> str:
+    """Keep the session's shared folder; only when none is configured, use ``path``."""
+    sc = spark.sparkContext
+    if not (spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+            or sc.getCheckpointDir()):
+        sc.setCheckpointDir(path)
+    return shared_dir(spark)
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

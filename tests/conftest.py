@@ -21,17 +21,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from pyspark.sql import SparkSession
+    from coopsense.session import build_session, use_checkpoint_dir_if_unset
 
-    from coopsense.session import build_session
-
-    active = SparkSession.getActiveSession()
-    conf = {}
-    if active is None or not active.conf.get("spark.checkpoint.dir", None):
-        conf["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="coopsense-test-")
     session = build_session("coopsense-tests", master="local[4]", shuffle_partitions=8,
-                            **{"spark.driver.memory": "4g", **conf})
+                            **{"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
+    use_checkpoint_dir_if_unset(session, tempfile.mkdtemp(prefix="coopsense-test-"))
     yield session
 
 
