@@ -90,9 +90,12 @@ def null_infinities(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
 
 def complete_features(df: DataFrame) -> DataFrame:
-    """Infinities become null, then rows with any missing feature are dropped."""
-    cleaned = null_infinities(df)
-    return cleaned.filter(reduce(lambda a, b: a & b, [~is_missing(c) for c in FEATURES]))
+    """Rows whose 11 features are all finite.
+
+    The same as turning infinities into null and dropping rows with a missing
+    feature, since a kept row then holds no null, NaN or infinity.
+    """
+    return df.filter(reduce(lambda a, b: a & b, [is_finite(c) for c in FEATURES]))
 
 
 def feature_null_profile(features: DataFrame) -> DataFrame:

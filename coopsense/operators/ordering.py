@@ -117,20 +117,22 @@ def with_preceding_rows(df: DataFrame, order: list[str], k: int, group_cols: lis
     group's earlier buckets. Each bucket's last ``k`` rows (the tails) form a
     small table (``k`` rows per bucket); in that table, ordered, the ``k`` rows
     just before a bucket's first tail row are its predecessors, even when
-    earlier buckets are empty or short. Copies carry the target bucket number
-    and ``flag`` = true; the original rows carry ``flag`` = false.
+    earlier buckets are empty or short. One window over the ordered tails
+    finds, for each tail row, the buckets that start within its next ``k``
+    rows. Copies carry the target bucket number and ``flag`` = true; the
+    original rows carry ``flag`` = false.
     """
     group_cols = list(group_cols)
     by_bucket = Window.partitionBy(*group_cols, bucket_col).orderBy(*[F.col(c).desc() for c in order])
     tails = (df.withColumn("_r", F.row_number().over(by_bucket))
              .filter(F.col("_r") <= k).drop("_r"))
-    in_group = Window.partitionBy(*group_cols).orderBy(bucket_col, *order)
-    tails = tails.withColumn("_g", F.row_number().over(in_group))
-    firsts = tails.groupBy(*group_cols, bucket_col).agg(F.min("_g").alias("_gf"))
-    copies = (tails.withColumn("_gf", F.explode(F.sequence(F.col("_g") + 1, F.col("_g") + k)))
-              .drop(bucket_col, "_g")
-              .join(firsts, group_cols + ["_gf"])
-              .drop("_gf"))
+    # In the ordered tails, any other bucket among the next k rows starts within
+    # those rows (a bucket's rows are contiguous), so this row precedes it.
+    ahead = Window.partitionBy(*group_cols).orderBy(bucket_col, *order).rowsBetween(1, k)
+    upcoming = F.collect_list(F.col(bucket_col)).over(ahead)
+    copies = (tails.withColumn("_targets", F.array_distinct(F.filter(upcoming, lambda b: b != F.col(bucket_col))))
+              .withColumn(bucket_col, F.explode("_targets"))
+              .drop("_targets"))
     cols = df.columns
     return (df.withColumn(flag, F.lit(False))
             .unionByName(copies.select(*cols).withColumn(flag, F.lit(True))))
