@@ -1,7 +1,7 @@
 """Column names, types and constants shared by every job.
 
 Column names keep the Spanish names of the stored tables because they are the
-data contract with the databases and files the jobs read and write.
+names the databases and files the jobs read and write already use.
 """
 
 from __future__ import annotations
