@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coopsense.functions.features import is_missing
-from coopsense.operators.quantiles import exact_quantiles
+from coopsense.operators.quantiles import EXACT_GROUP_LIMIT, exact_quantiles
 from coopsense.schema import FEATURES
 
 SCALER_SCHEMA = "feature string, mean double, std double"
@@ -62,8 +62,26 @@ def standardized_columns(params: DataFrame | dict, features: list[str] | None =
 
 def describe_columns(df: DataFrame, columns: list[str], spark: SparkSession | None = None,
                      name: str = "feature") -> DataFrame:
-    """Per column: count, mean, sample deviation, min, interpolated quartiles, max."""
+    """Per column: count, mean, sample deviation, min, interpolated quartiles, max.
+
+    Tables within the exact single-pass limit are described by one wide
+    aggregation; larger ones go through the bracketed exact quantiles.
+    """
     spark = spark or df.sparkSession
+    n = df.count()
+    if n <= EXACT_GROUP_LIMIT:
+        aggs = []
+        for c in columns:
+            v = F.when(~is_missing(c), F.col(c).cast("double"))
+            aggs += [F.count(v).alias(f"{c}__n"), F.avg(v).alias(f"{c}__m"), F.stddev_samp(v).alias(f"{c}__s"),
+                     F.min(v).alias(f"{c}__lo"), F.max(v).alias(f"{c}__hi"),
+                     F.percentile(v, [0.25, 0.5, 0.75]).alias(f"{c}__q")]
+        rows = [F.struct(F.lit(c).alias(name), F.col(f"{c}__n").cast("bigint").alias("cuenta"),
+                         F.col(f"{c}__m").alias("media"), F.col(f"{c}__s").alias("desviacion"),
+                         F.col(f"{c}__lo").alias("minimo"), F.col(f"{c}__q")[0].alias("q25"),
+                         F.col(f"{c}__q")[1].alias("q50"), F.col(f"{c}__q")[2].alias("q75"),
+                         F.col(f"{c}__hi").alias("maximo")) for c in columns]
+        return df.agg(*aggs).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
     long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast("double").alias("v"))
                                          for c in columns])).alias("r")).select("r.*")
     moments = (long.filter(~is_missing("v")).groupBy(name)
