@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coopsense.functions.features import hour_of_day, is_missing
 from coopsense.functions.parsing import parse_decimal, parse_integer, parse_label, parse_timestamp
 from coopsense.operators.ordering import DEFAULT_BUCKET_ROWS, add_sequence_bucket, sequence_positions, time_key
-from coopsense.operators.quantiles import approx_quantiles, exact_quantiles
+from coopsense.operators.quantiles import EXACT_GROUP_LIMIT, approx_quantiles, exact_quantiles
 from coopsense.schema import (
     FEATURES,
     FIRST_ANOMALIES,
@@ -93,20 +93,27 @@ def _long_sensors(scored: DataFrame, sensors: list[str], extra: list[str] = ())
 
 
 def _describe_groups(long: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Count, mean, median, sample deviation, min and max of ``value`` per group.
+
+    When every group fits the exact single pass, one grouped aggregation
+    computes all six; otherwise the median comes from bracketed exact quantiles.
+    """
     spark = long.sparkSession
     present = ~is_missing(value)
-    moments = long.groupBy(*groups).agg(
-        F.count_if(present).cast("bigint").alias("cuenta"),
-        F.avg(F.when(present, F.col(value))).alias("media"),
-        F.stddev_samp(F.when(present, F.col(value))).alias("desviacion"),
-        F.min(F.when(present, F.col(value))).alias("minimo"),
-        F.max(F.when(present, F.col(value))).alias("maximo"))
+    v = F.when(present, F.col(value))
+    moments = [F.count_if(present).cast("bigint").alias("cuenta"), F.avg(v).alias("media"),
+               F.stddev_samp(v).alias("desviacion"), F.min(v).alias("minimo"), F.max(v).alias("maximo")]
+    largest = long.groupBy(*groups).agg(F.count_if(present).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if largest <= EXACT_GROUP_LIMIT:
+        out = long.groupBy(*groups).agg(*moments, F.percentile(v, 0.5).alias("mediana"))
+        return out.select(*groups, "cuenta", "media", "mediana", "desviacion", "minimo", "maximo")
+    stats = long.groupBy(*groups).agg(*moments)
     med = exact_quantiles(long, groups, value, [0.5])
     schema = long.select(*groups).schema
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    mdf = spark.createDataFrame([(*k, v["q"][0]) for k, v in med.items()], f"{fields}, mediana double")
-    cond = reduce(lambda a, b: a & b, [moments[g].eqNullSafe(mdf[g]) for g in groups])
-    joined = moments.join(F.broadcast(mdf), cond, "left").select(moments["*"], mdf["mediana"])
+    mdf = spark.createDataFrame([(*k, m["q"][0]) for k, m in med.items()], f"{fields}, mediana double")
+    cond = reduce(lambda a, b: a & b, [stats[g].eqNullSafe(mdf[g]) for g in groups])
+    joined = stats.join(F.broadcast(mdf), cond, "left").select(stats["*"], mdf["mediana"])
     return joined.select(*groups, "cuenta", "media", "mediana", "desviacion", "minimo", "maximo")
 
 
