@@ -116,8 +116,13 @@ def forest_from_tables(nodes: DataFrame, meta: DataFrame) -> Forest:
 
 
 def forest_tables(spark: SparkSession, forest: Forest) -> tuple[DataFrame, DataFrame]:
-    """The forest as (nodes, settings) DataFrames for saving."""
-    nodes = spark.createDataFrame(forest.nodes, NODES_SCHEMA)
+    """The forest as (nodes, settings) DataFrames for saving (typed rows, with or without Arrow)."""
+    def maybe(value, cast):
+        return None if pd.isna(value) else cast(value)
+
+    rows = [(int(r.tree_id), int(r.node_id), maybe(r.feature_index, int), maybe(r.split, float), int(r.size),
+             maybe(r.path_length_e9, int)) for r in forest.nodes.itertuples(index=False)]
+    nodes = spark.createDataFrame(rows, NODES_SCHEMA)
     meta = spark.createDataFrame([forest.meta_row()], META_SCHEMA)
     return nodes, meta
 
