@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from coopsense.session import shared_dir
 
+#: Rows of a narrow table that may be sent to every executor, some tens of megabytes.
+BROADCAST_ROWS = 500_000
 #: Loose members of a region that one task of the salted join holds.
 SALT_ROWS = 1000
 
@@ -28,6 +30,15 @@ def written(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def narrow(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df``, written once and marked for a broadcast join if it has few enough rows; otherwise Spark shuffles it.
+
+    ``rows`` gives the count where one row of ``df`` stands for several.
+    """
+    df = written(df)
+    return F.broadcast(df) if (df.count() if rows is None else rows) <= BROADCAST_ROWS else df
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``(id, component)`` of every id in ``edges(a, b)``: the smallest id that it reaches.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coopsense.llm import words
-from coopsense.llm.links import linked_groups, written
+from coopsense.llm.links import linked_groups, narrow, written
 from coopsense.session import ship_package
 
 BANDS, ROWS, BITS = 32, 5, 512
@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     chosen = signed.join(classes.withColumnRenamed("id", "doc_id"), ["set_hash", "n_shingles", "doc_id"], "left_semi").dropDuplicates(["set_hash", "n_shingles"])
 
     def details(ids: DataFrame) -> DataFrame:
-        texts = docs.select("doc_id", "text").join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
+        texts = docs.select("doc_id", "text").join(narrow(ids.withColumnRenamed("id", "doc_id")), "doc_id", "left_semi")
         sets = with_shingles(texts, width).dropDuplicates(["id"])
         sketches = chosen.select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
         bits = [F.col("sketch")[i].alias(f"s{i}") for i in range(BITS // 64)]

@@ -16,10 +16,14 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 _RNG = np.random.default_rng(20260202)
 _BYTE = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
 _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[65:91] = _BYTE[97:123]
+_BYTE_LOOSE = _BYTE_LOWER.copy()
+_BYTE_LOOSE[48:58] = _BYTE[48]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _STEP = _RNG.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
@@ -65,22 +69,23 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 powers.held = (np.zeros(0, np.uint64), np.zeros(0, np.uint64))
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(raw: np.ndarray, offsets: np.ndarray, lower: bool = False, loose: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word in order, and the number of words of each text.
 
-    ``lower`` treats A-Z like a-z. ``offsets`` may cut the bytes anywhere: no
-    word crosses a cut.
+    ``lower`` treats A-Z like a-z; ``loose`` also takes every digit for the same
+    and ASCII punctuation for white space. ``offsets`` may cut the bytes
+    anywhere: no word crosses a cut.
     """
     if not len(raw):
         return np.zeros(0, np.uint64), np.zeros(len(offsets) - 1, np.int64)
-    word = ~SPACE[raw]
+    word = ~(SPACE | PUNCTUATION if loose else SPACE)[raw]
     cut = np.zeros(len(raw) + 1, bool)
     cut[offsets] = True
     starts = np.flatnonzero(word & (cut[:-1] | np.concatenate([[True], ~word[:-1]])))
     ends = np.flatnonzero(word & (cut[1:] | np.concatenate([~word[1:], [True]]))) + 1
     up, down = powers(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((_BYTE_LOWER if lower else _BYTE)[raw] * up[:len(raw)], out=sums[1:])
+    np.cumsum((_BYTE_LOOSE if loose else _BYTE_LOWER if lower else _BYTE)[raw] * up[:len(raw)], out=sums[1:])
     found = mixed((sums[ends] - sums[starts]) * down[starts])
     return found, np.diff(np.searchsorted(starts, offsets))
 
