@@ -19,32 +19,33 @@ from pyspark.sql.window import Window
 
 from coopsense.session import ship_package
 
-WINDOW, DEPTH, WIDTHS, FILTERS = 256, 8, (2, 3, 4), 16
+WINDOW, DEPTH, WIDTHS, FILTERS = 256, 8, (2, 3, 4), 8
 TAPS = max(WIDTHS)
 UNKNOWN = "und"
 
 
 @dataclass
 class ByteNetwork:
-    """Trained weights, and per tap and byte the response of every filter."""
+    """Trained weights, and per pair of bytes the summed response of every filter's first and last two taps."""
 
     languages: list[str]
-    responses: np.ndarray  # taps x 256 x filters
+    first: np.ndarray  # 65536 x filters
+    last: np.ndarray
     bias: np.ndarray
     head: np.ndarray
     offset: np.ndarray
 
     def features(self, windows: np.ndarray) -> np.ndarray:
-        """Largest response of each filter within each window of bytes."""
-        size = windows.shape[1] - TAPS + 1
-        total = self.responses[0].take(windows[:, :size], axis=0)
-        for tap in range(1, TAPS):
-            total += self.responses[tap].take(windows[:, tap:tap + size], axis=0)
-        return np.maximum(total.max(axis=1) + self.bias, 0)
+        """Largest response of each filter within each window of bytes. Places come first in memory, which makes the maximum cheap."""
+        x = windows.T.astype(np.intp)
+        pairs, size = x[:-1] * 256 + x[1:], windows.shape[1] - TAPS + 1
+        total = self.first.take(pairs[:size], axis=0, mode="clip")
+        total += self.last.take(pairs[2:], axis=0, mode="clip")
+        return np.maximum(total.reshape(size, -1).max(axis=0).reshape(len(windows), -1) + self.bias, 0)
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """Softmax over the languages for each window."""
-        x = np.concatenate([self.features(windows[i:i + 32]) for i in range(0, len(windows), 32)]) @ self.head + self.offset
+        x = np.concatenate([self.features(windows[i:i + 16]) for i in range(0, len(windows), 16)]) @ self.head + self.offset
         x = np.exp(x - x.max(axis=1, keepdims=True))
         return x / x.sum(axis=1, keepdims=True)
 
@@ -88,7 +89,7 @@ def training_windows(docs: DataFrame, per_language: int, languages: int) -> pd.D
     return chosen.orderBy("n", "lang").limit(per_language * languages).select("lang", "piece").toPandas()
 
 
-def train(sample: pd.DataFrame, epochs: int = 12, batch: int = 64, rate: float = 0.01, seed: int = 1) -> ByteNetwork:
+def train(sample: pd.DataFrame, epochs: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 1) -> ByteNetwork:
     """Fit the network by Adam on cross-entropy; the gradient of a maximum goes to the place that gave it."""
     rng = np.random.default_rng(seed)
     languages = sorted(sample["lang"].unique())
@@ -99,8 +100,7 @@ def train(sample: pd.DataFrame, epochs: int = 12, batch: int = 64, rate: float =
     weights = {
         "embedding": rng.normal(0, 0.5, (256, DEPTH)), "filters": rng.normal(0, 0.3, (TAPS, DEPTH, columns)) * reach,
         "bias": np.zeros(columns), "head": rng.normal(0, 0.1, (columns, len(languages))), "offset": np.zeros(len(languages))}
-    mean, square, step = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2)), None, 0
-    mean, square = mean
+    (mean, square), step = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2)), 0
     for _ in range(epochs):
         order = rng.permutation(len(x))
         for i in range(0, len(order), batch):
@@ -128,12 +128,12 @@ def train(sample: pd.DataFrame, epochs: int = 12, batch: int = 64, rate: float =
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 square[k] = 0.999 * square[k] + 0.001 * g * g
                 weights[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
-    single = lambda v: v.astype(np.float32)
-    return ByteNetwork(languages, single(np.einsum("bd,tdf->tbf", weights["embedding"], weights["filters"])), single(weights["bias"]),
-                       single(weights["head"]), single(weights["offset"]))
+    responses = np.einsum("bd,tdf->tbf", weights["embedding"], weights["filters"])
+    paired = lambda a, b: (responses[a][:, None] + responses[b][None]).reshape(65536, -1)
+    return ByteNetwork(languages, *(v.astype(np.float32) for v in (paired(0, 1), paired(2, 3), weights["bias"], weights["head"], weights["offset"])))
 
 
-def fit(labelled: DataFrame, per_language: int = 1500, languages: int = 32) -> ByteNetwork | None:
+def fit(labelled: DataFrame, per_language: int = 1000, languages: int = 32) -> ByteNetwork | None:
     """Train on ``labelled(doc_id, text, lang)``; None if no row has a language and a letter.
 
     The sample is bounded by ``per_language * languages`` windows of 256 bytes.
