@@ -10,6 +10,7 @@ before blanks and each distinct part is encoded once per worker.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -22,8 +23,12 @@ from coopsense.session import ship_package
 
 BLANK = "▁"
 PART = re.compile(r" +[^ ]*")
+#: Below the score of any text.
+UNREACHED = float("-inf")
+#: Further places that no piece may cross: between a letter and a mark, and after a line break.
+INNER = re.compile("(?<=[a-zA-Z\u00c0-\u024f])(?=[,.!?;:|\n])|(?<=\n)")
 #: Most distinct parts a worker remembers, and the longest one; the memory starts anew beyond that.
-REMEMBERED, LONGEST = 300_000, 48
+REMEMBERED, LONGEST = 1_000_000, 48
 
 
 class PieceTokenizer:
@@ -57,33 +62,33 @@ class PieceTokenizer:
         machine.make_automaton()
         self.bytes_at = {piece: i for i, piece in enumerate(self.pieces) if isinstance(piece, int)}
         self.unknown_score = min(self.scores) - 10
-        if any(re.search("[^ ] ", piece) for piece in self.pieces if isinstance(piece, str)) or len(self.bytes_at) < 256:
+        self.single = {piece for piece in self.pieces if isinstance(piece, str) and len(piece) == 1}
+        texts = [piece for piece in self.pieces if isinstance(piece, str)]
+        self.inner = not any(0 < cut.start() < len(piece) for piece in texts for cut in INNER.finditer(piece))
+        if any(re.search("[^ ] ", piece) for piece in texts) or len(self.bytes_at) < 256:
             raise ValueError("the model has pieces across blanks, or no pieces for all bytes")
         return machine
 
     def best(self, part: str) -> list[int]:
         """The ids of the segmentation with the highest total score; ties go to the longer last piece."""
-        machine = self.automaton
-        score, last = [0.0] + [None] * len(part), [None] * (len(part) + 1)
-        reached = 0
-
-        def fall_back(end: int) -> None:
-            for i in range(reached, end):
-                if score[i + 1] is None:
-                    score[i + 1], last[i + 1] = score[i] + self.unknown_score, (1, None)
-
-        for end, (length, value, i) in machine.iter(part):
-            if end > reached:  # all pieces that end before this place have been seen
-                fall_back(end)
+        find = self.automaton.iter
+        score, last = [0.0] + [UNREACHED] * len(part), [(1, None)] * (len(part) + 1)
+        known, reached = self.single.issuperset(part), 0
+        for end, (length, value, i) in find(part):
+            if not known:  # characters without a piece of their own may leave places that only byte pieces reach
+                for at in range(reached, end):
+                    score[at + 1] = max(score[at + 1], score[at] + self.unknown_score)
                 reached = end
             total = score[end + 1 - length] + value
-            if score[end + 1] is None or total > score[end + 1]:
+            if total > score[end + 1]:
                 score[end + 1], last[end + 1] = total, (length, i)
-        fall_back(len(part))
         ids, end = [], len(part)
         while end:
             length, i = last[end]
-            ids += [i] if i is not None else [self.bytes_at[b] for b in reversed(part[end - 1].encode(errors="surrogatepass"))]
+            if i is None:
+                ids += [self.bytes_at[b] for b in reversed(part[end - 1].encode(errors="surrogatepass"))]
+            else:
+                ids.append(i)
             end -= length
         return ids[::-1]
 
@@ -91,7 +96,8 @@ class PieceTokenizer:
         """Ids of one part as packed 32-bit integers, remembered."""
         ids = self.memory.get(part)
         if ids is None:
-            ids = np.array(self.best(part), np.int32).tobytes()
+            smaller = [p for p in INNER.split(part) if p] if self.automaton and self.inner else [part]
+            ids = b"".join(map(self.part_ids, smaller)) if len(smaller) > 1 else array("i", self.best(part)).tobytes()
             if len(part) <= LONGEST:
                 if len(self.memory) >= REMEMBERED:
                     self.memory.clear()
