@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coopsense.operators.cleaning import drop_duplicate_readings, filter_valid_ranges
 from coopsense.operators.features import complete_features, derive_features
 from coopsense.operators.ordering import DEFAULT_BUCKET_ROWS
-from coopsense.session import work_dir
+from coopsense.session import shared_dir, work_dir
 from coopsense.sources.tables import read_readings, read_table
 
 
@@ -28,17 +28,26 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else work_dir(spark, job)
 
 
+def settled(rows: DataFrame) -> DataFrame:
+    """The same rows, computed once and kept in the shared folder, to append and return exactly these."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def valid_readings_of(raw: DataFrame) -> DataFrame:
     """Distinct readings with plausible values, cached: several passes read them."""
     return filter_valid_ranges(drop_duplicate_readings(raw)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def training_features_of(raw: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS, min_buckets: int | None = None,
-                         partition_cols: tuple = ()) -> DataFrame:
-    """Complete training features of stored readings, cached for the fit and score passes."""
+                         partition_cols: tuple = (), required: bool = False) -> DataFrame:
+    """Complete training features of stored readings, cached for the fit and score passes.
+
+    ``required`` makes it an error that no valid reading remains, for jobs that fit a model.
+    """
     valid = valid_readings_of(raw)
     n = valid.count()
-    if n == 0:
+    if n == 0 and required:
         raise ValueError("no valid readings remain after the range filter")
     feats = derive_features(valid, partition_cols=partition_cols, rows_per_bucket=rows_per_bucket,
                             min_buckets=min_buckets, row_count=n)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coopsense.plans.common import output_dir, readings, table_path
+from coopsense.plans.common import output_dir, readings, settled, table_path
 from coopsense.sources.exports import keyed_rows, parse_readings, read_export_text, rejected_rows
 from coopsense.sources.sinks import append_readings, append_rows
 from coopsense.sources.tables import path_exists
@@ -32,9 +32,9 @@ def ingest_readings_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     """Append the export's keyed lines to a readings table and return exactly the appended rows."""
     out = output_dir(spark, "ingest_readings_csv", out_dir)
     target = f"{out}/lecturas"
-    rows = keyed_rows(parse_readings(_export_text(spark, data_dir)))
+    rows = settled(keyed_rows(parse_readings(_export_text(spark, data_dir))))
     append_readings(rows, target)
-    return spark.read.parquet(target)
+    return rows
 
 
 def new_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -52,19 +52,21 @@ def merge_into(spark: SparkSession, parsed: DataFrame, target: str) -> DataFrame
 
 
 def merge_new_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the export to the stored readings without re-storing known ids or identical lines."""
+    """Add the export to the stored readings without re-storing known ids or identical lines; a rerun adds nothing."""
     out = output_dir(spark, "merge_new_readings", out_dir)
     parsed = keyed_rows(parse_readings(_export_text(spark, data_dir)))
     rows = new_rows(parsed, readings(spark, data_dir))
     target = f"{out}/lecturas_nuevas"
+    if path_exists(spark, target):
+        rows = new_rows(rows, spark.read.parquet(target))
+    rows = settled(rows)
     append_readings(rows, target)
-    return spark.read.parquet(target)
+    return rows
 
 
 def rejected_csv_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export lines ingest drops, with their original key text and the reason; written to quarantine."""
     out = output_dir(spark, "rejected_csv_rows", out_dir)
-    rows = rejected_rows(_export_text(spark, data_dir))
-    target = f"{out}/cuarentena"
-    append_rows(rows, target)
-    return spark.read.parquet(target)
+    rows = settled(rejected_rows(_export_text(spark, data_dir)))
+    append_rows(rows, f"{out}/cuarentena")
+    return rows

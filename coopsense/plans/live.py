@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from coopsense.operators import alerts as al
 from coopsense.operators.forest import forest_from_tables
 from coopsense.operators.scaling import scaler_params
-from coopsense.plans.common import output_dir, readings, table
+from coopsense.plans.common import output_dir, readings, table, table_path
 from coopsense.schema import ALERTS_SCHEMA, CONTEXT_ROWS, PAGE_SIZE
+from coopsense.sources.tables import is_folder
 from coopsense.streaming.live import LiveScorer, land_backlog, run_stream, seed_context
 
 ALERT_OUTPUT = [f.name for f in ALERTS_SCHEMA.fields]
@@ -62,15 +63,23 @@ def _models(spark: SparkSession, data_dir: str):
     return scaler_params(table(spark, data_dir, "parametros_escalador")), forest
 
 
+#: Below every reading id.
+BEFORE_ALL = -(2**63)
+
+
 def live_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, score: bool = True,
-                start_after: int = 0, job: str = "live_stream") -> LiveScorer:
+                start_after: int = BEFORE_ALL, job: str = "live_stream") -> LiveScorer:
     """Replay the stored readings as a stream from ``start_after`` and return the scorer with its outputs."""
     out = output_dir(spark, job, out_dir)
     scaler, forest = _models(spark, data_dir) if score else (None, None)
     stored = readings(spark, data_dir)
-    initial = seed_context(stored, start_after, CONTEXT_ROWS) if start_after > 0 else None
+    initial = seed_context(stored, start_after, CONTEXT_ROWS) if start_after > BEFORE_ALL else None
     scorer = LiveScorer(spark, f"{out}/salida", scaler, forest, start_after=start_after, initial_context=initial)
-    run_stream(spark, data_dir, scorer, f"{out}/checkpoint", file_pattern="lecturas.parquet")
+    path = table_path(data_dir, "lecturas")
+    if is_folder(spark, path):
+        run_stream(spark, path, scorer, f"{out}/checkpoint")
+    else:
+        run_stream(spark, data_dir, scorer, f"{out}/checkpoint", file_pattern="lecturas.parquet")
     return scorer
 
 

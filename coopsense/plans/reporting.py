@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coopsense.operators import reports as rp
-from coopsense.plans.common import output_dir, table, table_path
+from coopsense.plans.common import output_dir, settled, table, table_path
 from coopsense.sources.sinks import append_anomalies, write_report
 from coopsense.sources.tables import read_table, require_path
 
@@ -135,10 +135,9 @@ def approx_sensor_quartiles_by_label(spark: SparkSession, data_dir: str) -> Data
 def append_flagged_anomalies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the flagged scored rows to the anomalies table and return exactly what was appended."""
     out = output_dir(spark, "append_flagged_anomalies", out_dir)
-    rows = rp.anomalies_to_publish(_scored(spark, data_dir))
-    target = f"{out}/anomalias_detectadas"
-    append_anomalies(rows, target)
-    return spark.read.parquet(target)
+    rows = settled(rp.anomalies_to_publish(_scored(spark, data_dir)))
+    append_anomalies(rows, f"{out}/anomalias_detectadas")
+    return rows
 
 
 def report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

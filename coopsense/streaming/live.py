@@ -104,17 +104,12 @@ class LiveScorer:
         return f"{self.out}/{name}/batch={batch_id}"
 
     def _write(self, df: DataFrame, name: str, batch_id: int, suffix: str = "") -> None:
-        """Write one output of a batch once.
+        """Write one output of a batch that is not committed yet.
 
-        A complete output (with ``_SUCCESS``) from an earlier attempt of this
-        batch is kept as it is; only the partial output of a failed attempt
-        is replaced.
+        Only a batch's state commits it (``process`` skips such batches), so
+        whatever a failed attempt left, complete or not, is replaced.
         """
-        path = self.path(name, batch_id) + suffix
-        if path_exists(self.spark, f"{path}/_SUCCESS"):
-            return
-        mode = "overwrite" if path_exists(self.spark, path) else "errorifexists"
-        df.write.mode(mode).parquet(path)
+        df.write.mode("overwrite").parquet(self.path(name, batch_id) + suffix)
         if self.after_write is not None:
             self.after_write(name + suffix, batch_id)
 
@@ -166,9 +161,10 @@ class LiveScorer:
         spark = self.spark
         if path_exists(spark, f"{self.path('state', batch_id)}/meta/_SUCCESS"):
             return
-        detected = self.clock()
         context, last_id, last_page = self._state(batch_id)
         new = batch.filter(F.col("id_lectura") > F.lit(last_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        if batch_id > 0:
+            self._write(batch.filter(F.col("id_lectura") <= F.lit(last_id)), "late", batch_id)
         placed, n_ids = self._id_positions(new)
         pages = -(-n_ids // self.page_size)
         size = self.page_size
@@ -183,7 +179,8 @@ class LiveScorer:
             if after:
                 part = part.filter(F.col("id_lectura") < F.lit(after[0]))
             rows = self._with_pages(part, starts, last_page + first)
-            context = self._score_pages(rows, context, last_page + first, batch_id, chunk, detected)
+            context = self._score_pages(rows, context, last_page + first, batch_id, chunk, self.clock())
+        self._empty_chunks(batch_id, -(-pages // self.chunk_pages))
         self._write(context, "state", batch_id, "/context")
         top = new.agg(F.max("id_lectura").alias("m")).first()["m"]
         meta = spark.createDataFrame(
@@ -193,6 +190,16 @@ class LiveScorer:
         if placed is not None:
             placed.unpersist()
 
+    def _empty_chunks(self, batch_id: int, first: int) -> None:
+        """Replace the chunks from ``first`` on, which only a failed attempt with smaller chunks can have left, by empty ones."""
+        for name in ("features", "scores", "alerts", "counts"):
+            chunk = first
+            while path_exists(self.spark, path := f"{self.path(name, batch_id)}/chunk={chunk}"):
+                kept = f"{self.path(name, batch_id)}/chunk=0"
+                if path_exists(self.spark, f"{kept}/_SUCCESS"):
+                    self.spark.createDataFrame([], self.spark.read.parquet(kept).schema).write.mode("overwrite").parquet(path)
+                chunk += 1
+
     def _score_pages(self, rows: DataFrame, context: DataFrame, base_page: int, batch_id: int, chunk: int,
                      detected: datetime) -> DataFrame:
         """Features, scores, alerts and counts of consecutive pages; returns the context after them."""
