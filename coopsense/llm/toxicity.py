@@ -24,7 +24,7 @@ from coopsense.session import ship_package
 WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of the word beginnings that count as features, and the longest word that does.
 BEGINNINGS, LONGEST = (4, 5, 6), 40
-#: Features of a larger share of documents say nothing about a text's tone.
+#: Features of a larger share of the other documents say nothing about a text's tone.
 COMMON = 0.3
 #: Most words whose features a worker remembers.
 REMEMBERED = 500_000
@@ -84,8 +84,8 @@ def fit(labelled: DataFrame, per_label: int = 3000, vocabulary: int = 1000, mark
     """Train on ``labelled(doc_id, text, toxic)`` with ``toxic`` 0 or 1; None without both labels.
 
     The sample is bounded by ``2 * per_label`` documents and ``vocabulary``
-    features: those whose share of toxic documents differs most from their share
-    of others. Toxic documents are graded by how many marker features they have,
+    features: those whose share of toxic documents exceeds their share of others
+    most. Toxic documents are graded by how many marker features they have,
     ten times as common in toxic documents: grade 1, and one more from each number
     in ``markers`` on.
     """
@@ -96,7 +96,7 @@ def fit(labelled: DataFrame, per_label: int = 3000, vocabulary: int = 1000, mark
         return None
     share = lambda label: F.count_if(F.col("toxic") == label) / sizes[label]
     counts = sample.select("toxic", F.explode("features").alias("word")).groupBy("word").agg(share(1).alias("toxic"), share(0).alias("other"), F.count("*").alias("n"))
-    chosen = counts.where(f"n >= 5 and n < {COMMON * sum(sizes.values())}").orderBy(F.desc(F.abs(F.col("toxic") - F.col("other"))), "word").limit(vocabulary).toPandas()
+    chosen = counts.where(f"n >= 5 and toxic > other and other < {COMMON}").orderBy(F.desc(F.col("toxic") - F.col("other")), "word").limit(vocabulary).toPandas()
     if chosen.empty:
         return None
     known = F.array(*map(F.lit, chosen["word"]))
@@ -116,7 +116,8 @@ def fit(labelled: DataFrame, per_label: int = 3000, vocabulary: int = 1000, mark
 def regress(x: np.ndarray, grades: np.ndarray, importance: np.ndarray, levels: int, steps: int, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds by proximal gradient steps with momentum; small weights become 0.
 
-    The likelihood of grade g is the difference of its two neighbouring chances.
+    Weights are never negative, so a text without hostile words is never severe,
+    however short. The likelihood of grade g is the difference of its two neighbouring chances.
     """
     weights, thresholds = np.zeros(x.shape[1]), np.arange(levels) + 1.0
     before, rate = weights.copy(), 1 / (np.linalg.norm(x, 2) ** 2 / len(x) + levels)
@@ -131,7 +132,7 @@ def regress(x: np.ndarray, grades: np.ndarray, importance: np.ndarray, levels: i
         by_edge = np.zeros_like(edges)
         by_edge[rows, grades], by_edge[rows, grades + 1] = slope[rows, grades] * pull, -slope[rows, grades + 1] * pull
         moved = ahead + rate * (by_edge.sum(axis=1).astype(np.float32) @ x)
-        before, weights = weights, np.sign(moved) * np.maximum(np.abs(moved) - rate * sparsity, 0)
+        before, weights = weights, np.maximum(moved - rate * sparsity, 0)
         thresholds = np.maximum.accumulate(thresholds - rate * by_edge[:, 1:-1].sum(axis=0) + np.arange(levels) * 1e-6)
     return weights, thresholds
 
