@@ -37,10 +37,11 @@ def word_features(word: str) -> list[str]:
 
 @dataclass
 class SeverityModel:
-    """Weight of each feature and one threshold for each grade above 0."""
+    """Weight of each feature, one threshold for each grade above 0, and the chance of grade 1 from which a text is toxic."""
 
     weights: dict[str, float]
     thresholds: np.ndarray
+    cutoff: float = 0.5
     memory: dict[str, list[str]] = field(default_factory=dict)
 
     def known_features(self, text: str | None) -> set[str]:
@@ -110,7 +111,16 @@ def fit(labelled: DataFrame, per_label: int = 3000, vocabulary: int = 1000, mark
     grades = toxic * (1 + np.searchsorted(markers, x[:, marker].sum(axis=1), "right"))
     balance = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
     weights, thresholds = regress(x, grades, np.ones(len(x)) if sizes[0] > sizes[1] else balance, len(markers) + 1, steps, sparsity)
-    return SeverityModel({w: float(weights[i]) for w, i in at.items() if weights[i]}, thresholds)
+    cutoff = calibrated(logistic(x @ weights - thresholds[0]), toxic, logistic(-thresholds[0]))
+    return SeverityModel({w: float(weights[i]) for w, i in at.items() if weights[i]}, thresholds, cutoff)
+
+
+def calibrated(chances: np.ndarray, toxic: np.ndarray, least: float, precision: float = 0.99) -> float:
+    """The lowest chance, at most 0.5 and above that of an empty text, from which on ``precision`` of the sample is toxic."""
+    order = np.argsort(-chances, kind="stable")
+    exact = np.cumsum(toxic[order]) >= precision * np.arange(1, len(order) + 1)
+    usable = chances[order][exact & (chances[order] > least + 0.02)]
+    return float(min(0.5, usable[-1])) if len(usable) else 0.5
 
 
 def regress(x: np.ndarray, grades: np.ndarray, importance: np.ndarray, levels: int, steps: int, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +148,7 @@ def regress(x: np.ndarray, grades: np.ndarray, importance: np.ndarray, levels: i
 
 
 def severity(docs: DataFrame, model: SeverityModel | None) -> DataFrame:
-    """``doc_id, severity, toxic`` of every row: the expected grade, and whether any grade above 0 is the likelier case.
+    """``doc_id, severity, toxic`` of every row: the expected grade, and whether the chance of a grade above 0 reaches the model's cutoff.
 
     A null text, and one without a known word, gets the severity of an empty text;
     without a model all is 0 and false.
@@ -151,6 +161,6 @@ def severity(docs: DataFrame, model: SeverityModel | None) -> DataFrame:
     @F.pandas_udf("severity double, toxic boolean")
     def grade(texts: pd.Series) -> pd.DataFrame:
         chances = np.array([shared.value.chances(t) for t in texts]).reshape(len(texts), -1)
-        return pd.DataFrame({"severity": chances.sum(axis=1), "toxic": chances[:, 0] > 0.5})
+        return pd.DataFrame({"severity": chances.sum(axis=1), "toxic": chances[:, 0] >= shared.value.cutoff})
 
     return docs.select("doc_id", grade("text").alias("found")).select("doc_id", "found.*")
