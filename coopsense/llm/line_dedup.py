@@ -107,9 +107,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
         texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(narrow(wanted), ["doc_id", "version"])
         return texts.select("id", F.struct("simhash", line.alias("line")).alias("item")).dropDuplicates(["id"])
 
-    near = lambda a, b: F.bit_count(F.col(f"{a}.simhash").bitwiseXOR(F.col(f"{b}.simhash"))) <= FLIPPED
+    alike = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= FLIPPED
+    near = lambda a, b: alike(f"{a}.simhash", f"{b}.simhash")
     same = lambda a, b: F.expr(f"levenshtein({a}.line, {b}.line, cast({1 - similarity} * greatest(length({a}.line), length({b}.line)) as int)) >= 0")
-    groups = linked_groups(long_lines.select(F.col("h1").alias("id"), F.explode(block_keys("simhash")).alias("key")), details, near, same)
+    groups = linked_groups(long_lines.select(F.col("h1").alias("id"), F.col("simhash").alias("mark"), F.explode(block_keys("simhash")).alias("key")), alike, details, near, same)
 
     linked = classes.join(groups.withColumnRenamed("id", "h1"), "h1")
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))

@@ -22,6 +22,8 @@ from coopsense.session import shared_dir
 BROADCAST_ROWS = 500_000
 #: Loose members of a region that one task of the salted join holds.
 SALT_ROWS = 1000
+#: Pairs that one task tests exactly. They are few bytes but much work, so their number sets the tasks.
+PAIRS_PER_TASK = 2000
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -56,29 +58,37 @@ def components(edges: DataFrame) -> DataFrame:
             further = hooks.select(F.col("root").alias("to"), F.col("to").alias("then"))
             hooks = hooks.join(further, "to", "left").select("root", F.coalesce("then", "to").alias("to"))
         hooks = written(hooks)
-        roots = written(roots.join(hooks, "root", "left").select("id", F.coalesce("to", "root").alias("root")))
+        roots = roots.join(hooks, "root", "left").select("id", F.coalesce("to", "root").alias("root"))
         for end in ("a", "b"):
             edges = edges.join(hooks.withColumnRenamed("root", end), end, "left").withColumn(end, F.coalesce("to", end)).drop("to")
         edges = written(edges.where("a <> b").distinct())
+    roots = written(roots)
     names = roots.groupBy("root").agg(F.min("id").alias("component"))
     return written(roots.join(names, "root").select("id", "component"))
 
 
-def linked_groups(keys: DataFrame, details: Callable[[DataFrame], DataFrame],
+def linked_groups(keys: DataFrame, alike: Callable[[str, str], Column], details: Callable[[DataFrame], DataFrame],
                   near: Callable[[str, str], Column], same: Callable[[str, str], Column]) -> DataFrame:
     """``(id, component)`` of all items with a link; items without one are left out.
 
-    ``keys(id, key)`` holds the block keys. ``details(ids)`` returns
+    ``keys(id, mark, key)`` holds the block keys and a number of each item, by
+    which ``alike`` rules out pairs before anything else is read. The blocks with
+    several items are few, so they are found first and the keys looked up in
+    them, which spares a second shuffle of all keys. ``details(ids)`` returns
     ``(id, item)`` for the ids that share a key with another, ``item`` being a
     struct with whatever the comparisons need. ``near`` is the cheap screen of
     two items and ``same`` the exact test; both take the names of the two items.
     """
-    ends = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    pairs = written(keys.join(ends, "key").select("id", F.explode(F.array("first", "last")).alias("end")).where("id <> end")
+    ends = narrow(keys.groupBy("key").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("mark", "id").alias("first_mark"), F.max_by("mark", "id").alias("last_mark"),
+    ).where("first < last"))
+    both = F.array(*(F.struct(F.col(end).alias("end"), F.col(f"{end}_mark").alias("end_mark")) for end in ("first", "last")))
+    pairs = written(keys.join(ends, "key").select("id", "mark", F.inline(both)).where((F.col("id") != F.col("end")) & alike("mark", "end_mark"))
                     .select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct())
     items = written(details(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
     side = lambda x: items.select(F.col("id").alias(x), F.col("item").alias(f"{x}_item"))
-    tried = written(pairs.join(side("b"), "b").join(side("a"), "a").where(near("a_item", "b_item"))
+    met = pairs.join(side("b"), "b").join(side("a"), "a").where(near("a_item", "b_item"))
+    tried = written(met.repartition(pairs.count() // PAIRS_PER_TASK + 1)
                     .select("a", "b", same("a_item", "b_item").alias("linked")))
     links = tried.where("linked").select("a", "b")
     if tried.where("not linked").isEmpty():
