@@ -152,17 +152,22 @@ def _grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
 
 def draw_pool(df: DataFrame, features: list[str], trees: int, sample_size: int, seed: int,
               id_col: str = "id_lectura", row_count: int | None = None) -> tuple[pd.DataFrame, int]:
-    """The rows all trees sample from, at most ``trees x sample_size``, and the row count."""
+    """The rows all trees sample from, at most ``trees x sample_size``, and the row count.
+
+    Rows are drawn by a hash of id and features, so rows that share an id are
+    drawn apart and partitioning does not matter. The hash filter lets pass what
+    is wanted and six standard deviations more, whatever the number of rows.
+    """
     n = row_count if row_count is not None else df.count()
     if n == 0:
         raise ValueError("no rows to fit the forest on")
     psi = min(sample_size, n)
     want = min(n, trees * psi)
-    keyed = df.select(id_col, *features).withColumn("_u", hash_uniform(F.lit(seed), F.col(id_col)))
-    fraction = min(1.0, 1.5 * want / n + 1e-3)
+    keyed = df.select(id_col, *features).withColumn("_u", hash_uniform(F.lit(seed), id_col, *features))
+    fraction = min(1.0, (want + 6 * math.sqrt(want)) / n)
     while True:
         cand = keyed.filter(F.col("_u") < F.lit(fraction)) if fraction < 1.0 else keyed
-        pool = cand.orderBy("_u", id_col).limit(want).toPandas()
+        pool = cand.orderBy("_u", id_col, *features).limit(want).toPandas()
         if len(pool) >= want or fraction >= 1.0:
             return pool, n
         fraction = min(1.0, fraction * 2)

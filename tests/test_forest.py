@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from coopsense.operators import forest as fo
 from coopsense.sources.models import load_forest, save_forest
@@ -65,6 +66,13 @@ def test_forest_ignores_partitioning(spark):
     pd.testing.assert_frame_equal(a.nodes, b.nodes)
 
 
+def test_forest_ignores_partitioning_when_ids_repeat(spark):
+    df = rows(spark, n=300).withColumn("id_lectura", F.col("id_lectura") % 5)
+    a = fo.fit_forest(df.repartition(1), ["a", "b", "c"], trees=4, max_samples=16, seed=11)
+    b = fo.fit_forest(df.repartition(7), ["a", "b", "c"], trees=4, max_samples=16, seed=11)
+    pd.testing.assert_frame_equal(a.nodes, b.nodes)
+
+
 def test_threshold_flags_contamination_share(spark):
     df = rows(spark, n=801)
     forest = fo.fit_forest(df, ["a", "b", "c"], trees=10, max_samples=128, seed=5)
