@@ -102,15 +102,15 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     long_lines = classes.where(F.col("n_words") >= FUZZY_WORDS)
 
     def details(ids: DataFrame) -> DataFrame:
-        wanted = long_lines.withColumnRenamed("h1", "id").join(ids, "id", "left_semi").select("id", "simhash", "first.*")
+        wanted = long_lines.withColumnRenamed("h1", "id").join(ids, "id", "left_semi").select("id", "first.*")
         line = normal_form(F.get(F.split("text", "\n"), F.col("line")))
         texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(narrow(wanted), ["doc_id", "version"])
-        return texts.select("id", F.struct("simhash", line.alias("line")).alias("item")).dropDuplicates(["id"])
+        return texts.select("id", F.struct(line.alias("line")).alias("item")).dropDuplicates(["id"])
 
     alike = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= FLIPPED
-    near = lambda a, b: alike(f"{a}.simhash", f"{b}.simhash")
     same = lambda a, b: F.expr(f"levenshtein({a}.line, {b}.line, cast({1 - similarity} * greatest(length({a}.line), length({b}.line)) as int)) >= 0")
-    groups = linked_groups(long_lines.select(F.col("h1").alias("id"), F.col("simhash").alias("mark"), F.explode(block_keys("simhash")).alias("key")), alike, details, near, same)
+    named = F.col("h1").alias("id")
+    groups = linked_groups(long_lines.select(named, F.explode(block_keys("simhash")).alias("key")), long_lines.select(named, F.col("simhash").alias("mark")), alike, details, same)
 
     linked = classes.join(groups.withColumnRenamed("id", "h1"), "h1")
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))

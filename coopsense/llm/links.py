@@ -2,11 +2,11 @@
 
 ``linked_groups`` serves every near-duplicate operator. Items that share a
 block key are candidates. Each is first compared with the smallest and the
-largest item of its block only, so a block of any size costs two pairs per
-item. Members that this leaves apart from the rest of their neighbourhood (a
-region) are then compared with all of it, inside one salted join that returns
-true links only. Nothing is capped, and no group is gathered in one task or on
-the driver.
+largest item of its block only, which joins most large groups at two pairs per
+item. Members that this leaves outside the largest group of their block are then
+compared with all of the block, so every two items of a block are either in one
+group already or compared. Nothing is capped, and no group is gathered in one
+task or on the driver.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from coopsense.session import shared_dir
 
 #: Rows of a narrow table that may be sent to every executor, some tens of megabytes.
 BROADCAST_ROWS = 500_000
-#: Loose members of a region that one task of the salted join holds.
-SALT_ROWS = 1000
+#: Rows of a block, on either side, that are compared with each other at once.
+CELL_ROWS = 1000
 #: Pairs that one task tests exactly. They are few bytes but much work, so their number sets the tasks.
 PAIRS_PER_TASK = 2000
 
@@ -67,50 +67,49 @@ def components(edges: DataFrame) -> DataFrame:
     return written(roots.join(names, "root").select("id", "component"))
 
 
-def linked_groups(keys: DataFrame, alike: Callable[[str, str], Column], details: Callable[[DataFrame], DataFrame],
-                  near: Callable[[str, str], Column], same: Callable[[str, str], Column]) -> DataFrame:
+def linked_groups(keys: DataFrame, marks: DataFrame, alike: Callable[[str, str], Column],
+                  details: Callable[[DataFrame], DataFrame], same: Callable[[str, str], Column]) -> DataFrame:
     """``(id, component)`` of all items with a link; items without one are left out.
 
-    ``keys(id, mark, key)`` holds the block keys and a number of each item, by
-    which ``alike`` rules out pairs before anything else is read. The blocks with
-    several items are few, so they are found first and the keys looked up in
-    them, which spares a second shuffle of all keys. ``details(ids)`` returns
-    ``(id, item)`` for the ids that share a key with another, ``item`` being a
-    struct with whatever the comparisons need. ``near`` is the cheap screen of
-    two items and ``same`` the exact test; both take the names of the two items.
+    ``keys(id, key)`` holds the block keys and ``marks(id, mark)`` a small value
+    of each item, by which ``alike`` rules out pairs before anything else is read.
+    ``details(ids)`` returns ``(id, item)`` with what the exact test ``same``
+    needs. Both tests take the names of two marks or items.
     """
-    ends = narrow(keys.groupBy("key").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.min_by("mark", "id").alias("first_mark"), F.max_by("mark", "id").alias("last_mark"),
-    ).where("first < last"))
-    both = F.array(*(F.struct(F.col(end).alias("end"), F.col(f"{end}_mark").alias("end_mark")) for end in ("first", "last")))
-    pairs = written(keys.join(ends, "key").select("id", "mark", F.inline(both)).where((F.col("id") != F.col("end")) & alike("mark", "end_mark"))
-                    .select(F.least("id", "end").alias("a"), F.greatest("id", "end").alias("b")).distinct())
-    items = written(details(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
-    side = lambda x: items.select(F.col("id").alias(x), F.col("item").alias(f"{x}_item"))
-    met = pairs.join(side("b"), "b").join(side("a"), "a").where(near("a_item", "b_item"))
-    tried = written(met.repartition(pairs.count() // PAIRS_PER_TASK + 1)
-                    .select("a", "b", same("a_item", "b_item").alias("linked")))
-    links = tried.where("linked").select("a", "b")
-    if tried.where("not linked").isEmpty():
-        return components(links)
-    return components(links.unionByName(links_of_loose_members(items, components(links), components(tried), near, same)))
-
-
-def links_of_loose_members(items: DataFrame, groups: DataFrame, regions: DataFrame,
-                           near: Callable[[str, str], Column], same: Callable[[str, str], Column]) -> DataFrame:
-    """Pairs ``(a, b)`` of groups, by their smallest ids, that a link between two of their members joins.
-
-    The group that holds a region's smallest id is its core. Members outside the
-    core are compared with the whole region; large regions are dealt over salts.
+    marks = narrow(marks)
+    ends = narrow(keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
+    side = lambda rows, value, x: rows.select(F.col("id").alias(x), F.col(value).alias(f"{x}_{value}"))
+    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        items = written(details(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+        met = pairs.join(side(items, "item", "b"), "b").join(side(items, "item", "a"), "a")
+        return written(met.repartition(pairs.count() // PAIRS_PER_TASK + 1).where(same("a_item", "b_item")).select("a", "b"))
+
+    met = keys.join(ends, "key").select("id", F.explode(F.array("first", "last")).alias("end")).where("id <> end").select(*ordered("id", "end"))
+    tried = written(met.join(side(marks, "mark", "a"), "a").join(side(marks, "mark", "b"), "b").where(alike("a_mark", "b_mark")).select("a", "b").distinct())
+    found = links(tried)
+    groups = components(found)
+    rest = written(loose_pairs(keys.join(ends.select("key"), "key"), marks, groups, alike).select(*ordered("a", "b")).distinct().join(tried, ["a", "b"], "left_anti"))
+    return groups if rest.isEmpty() else components(found.unionByName(links(rest)))
+
+
+def loose_pairs(keys: DataFrame, marks: DataFrame, groups: DataFrame, alike: Callable[[str, str], Column]) -> DataFrame:
+    """Pairs ``(a, b)`` of one block but different groups whose marks are alike.
+
+    Members outside the largest group of their block meet the whole block. Large
+    blocks are dealt over a grid of cells, so that no task holds one whole.
     """
-    placed = written(regions.withColumnRenamed("component", "region").join(groups, "id", "left")
-                     .select("id", "region", F.coalesce("component", "id").alias("group")))
-    loose = placed.where("`group` <> region").groupBy("region").agg(F.ceil(F.count("*") / SALT_ROWS).alias("salts"))
-    members = placed.join(loose, "region").join(items, "id")
-    left = members.where("`group` <> region").select(
-        "region", F.pmod(F.xxhash64("id"), F.col("salts")).alias("salt"), F.col("group").alias("a_group"), F.col("item").alias("a_item"))
-    right = members.select(
-        "region", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).alias("salt"), F.col("group").alias("b_group"), F.col("item").alias("b_item"))
-    met = left.join(right, (left.region == right.region) & (left.salt == right.salt) & (F.col("a_group") != F.col("b_group"))
-                    & near("a_item", "b_item") & same("a_item", "b_item"))
-    return met.select(F.col("a_group").alias("a"), F.col("b_group").alias("b")).distinct()
+    placed = keys.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
+    parts = placed.groupBy("key", "group").agg(F.count("*").alias("n"))
+    cells = lambda n: F.ceil(n / CELL_ROWS)
+    blocks = (parts.groupBy("key").agg(F.max(F.struct("n", "group")).alias("core"), F.sum("n").alias("n")).where("n > core.n")
+              .select("key", F.col("core.group").alias("core"), cells(F.col("n") - F.col("core.n")).alias("rows"), cells(F.col("n")).alias("columns")))
+    members = placed.join(blocks, "key").join(marks, "id")
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    named = lambda x: (F.col("id").alias(x), F.col("group").alias(f"{x}_group"), F.col("mark").alias(f"{x}_mark"))
+    left = members.where("`group` <> core").select("key", dealt("rows").alias("row"), spread("columns").alias("column"), *named("a"))
+    right = members.select("key", spread("rows").alias("row"), dealt("columns").alias("column"), *named("b"))
+    return left.join(right, (left.key == right.key) & (left.row == right.row) & (left.column == right.column)
+                     & (F.col("a_group") != F.col("b_group")) & alike("a_mark", "b_mark")).select("a", "b")

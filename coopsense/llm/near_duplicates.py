@@ -127,23 +127,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     def details(ids: DataFrame) -> DataFrame:
         texts = docs.select("doc_id", "text").join(narrow(ids.withColumnRenamed("id", "doc_id")), "doc_id", "left_semi")
-        sets = with_shingles(texts, width).dropDuplicates(["id"])
-        sketches = chosen.select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"])
-        bits = [F.col("sketch")[i].alias(f"s{i}") for i in range(BITS // 64)]
-        return sets.join(sketches, "id").select("id", F.struct(F.size("shingles").cast("long").alias("n"), *bits, "shingles").alias("item"))
+        return with_shingles(texts, width).dropDuplicates(["id"]).select("id", F.struct("shingles").alias("item"))
 
-    def alike(n: str, m: str):
-        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
-
-    def near(a: str, b: str):
+    def alike(a: str, b: str):
+        n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
         flipped = sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(BITS // 64)), F.lit(0))
-        return alike(f"{a}.n", f"{b}.n") & (flipped <= most_flipped(percent / 100 - 0.8 + SCREEN))
+        return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (flipped <= most_flipped(percent / 100 - 0.8 + SCREEN))
 
     def same(a: str, b: str):
         common = F.size(F.array_intersect(f"{a}.shingles", f"{b}.shingles"))
-        return 100 * common >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n") - common)
+        return 100 * common >= percent * (F.size(f"{a}.shingles") + F.size(f"{b}.shingles") - common)
 
-    groups = linked_groups(chosen.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("mark"), F.explode("keys").alias("key")), alike, details, near, same)
+    bits = [F.col("sketch")[i].alias(f"s{i}") for i in range(BITS // 64)]
+    marks = chosen.select(F.col("doc_id").alias("id"), F.struct(F.col("n_shingles").alias("n"), *bits).alias("mark"))
+    groups = linked_groups(chosen.select(F.col("doc_id").alias("id"), F.explode("keys").alias("key")), marks, alike, details, same)
     named = classes.join(groups, "id", "left").select("set_hash", "n_shingles", F.coalesce("component", "id").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (signed.select("doc_id", "n_shingles", "set_hash").join(named, ["set_hash", "n_shingles"], "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coopsense.llm import (language_id, line_dedup, near_duplicates, nearest_neighbours, personal_data, piece_tokenizer, preference_format,
                            quality_rules, source_mix, toxicity)
-from coopsense.llm.links import components
+from coopsense.llm.links import components, linked_groups
 
 DOCS = "doc_id long, text string, source string"
 
@@ -60,6 +60,26 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [found[i]["n_shingles"] for i in (0, 900, 902, 903)] == [117, 0, 0, 1]
 
 
+def test_pairs_unlike_the_ends_of_their_block_are_linked(spark):
+    """Items are numbers in one block; two are the same up to a difference of 1."""
+    values = {0: 500, 1: 10, 2: 11, 3: 30, 4: 31, 5: 32, 6: 70, 7: 900}
+    table = spark.createDataFrame(list(values.items()), "id long, mark long")
+    alike = lambda a, b: F.abs(F.col(a) - F.col(b)) <= 5
+    details = lambda ids: table.join(ids, "id").select("id", F.struct(F.col("mark").alias("v")).alias("item"))
+    same = lambda a, b: F.abs(F.col(f"{a}.v") - F.col(f"{b}.v")) <= 1
+    found = linked_groups(table.select("id", F.lit(1).alias("key")), table, alike, details, same)
+    assert dict(found.collect()) == {1: 1, 2: 1, 3: 3, 4: 3, 5: 3}
+
+
+def test_near_duplicates_that_share_a_passage_with_others(spark):
+    passage, texts = " ".join(prose(99, 300)), {}
+    for i in range(40):  # unlike the others but for the passage, in pairs of near copies
+        own = prose(1000 + i % 20, 180)
+        texts[i if i < 20 else 59 - i + 20] = f"{passage} {' '.join(own[:-1] + [f'end{i}'])}"
+    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], DOCS)
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, width=4).collect()} == plain_groups(texts, 4)
+
+
 def test_near_duplicates_of_an_empty_table_and_without_ids(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).isEmpty()
     rows = near_duplicates.near_duplicates(spark.createDataFrame([(None, "a b", "x"), (3, "a b", "x"), (3, "a b", "x")], DOCS)).collect()
