@@ -1,18 +1,18 @@
 """Removal of lines that repeat across documents, also with small changes.
 
 Lines are compared in normal form: ASCII letters in lower case, every digit
-alike, punctuation and white space one blank. Equal lines are one class. The
-classes of lines with ``FUZZY_WORDS`` words or more also link when their 64-bit
-SimHashes differ in at most 3 bits and their edit similarity is 0.9 or more.
-Three flipped bits leave at least three of six blocks whole, so all such pairs
-share one of the 20 keys of three blocks. One occurrence of each connected
-group stays: the first by doc_id and line.
+alike, punctuation and white space one blank. Equal lines are one class. Classes
+also link when their edit similarity is 0.9 or more. Each of ``SAMPLES`` MinHash
+samples of a line's ``SHINGLE``-byte shingles is a key that brings candidates
+together: a shingle is long enough to be rare, and edits leave some of them
+whole. Counts of letters then rule out most pairs before a text is read: one
+edit changes them by two at most. One occurrence of each connected group stays:
+the first by doc_id and line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,34 +21,62 @@ from pyspark.sql import functions as F
 
 from coopsense.llm import words
 from coopsense.llm.links import linked_groups, narrow, written
+from coopsense.llm.near_duplicates import lists
 from coopsense.session import ship_package
 
-FUZZY_WORDS = 20
-FLIPPED = 3
-#: First bit of each of the six blocks of a SimHash, and the end.
-BLOCKS = (0, 11, 22, 33, 44, 54, 64)
-
-
-def simhashes(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The SimHash of each line from the hashes of its words: per bit, what most words have."""
-    result = np.zeros(len(counts), np.uint64)
-    full = np.flatnonzero(counts)
-    starts = (np.cumsum(counts) - counts)[full]
-    stride = 1 << 16
-    first = 0
-    while first < len(full):
-        last = max(first + 1, int(np.searchsorted(starts, starts[first] + stride)))
-        begin, end = starts[first], starts[last - 1] + counts[full[last - 1]]
-        bits = np.unpackbits(found[begin:end].view(np.uint8).reshape(-1, 8), axis=1)
-        ones = np.add.reduceat(bits, starts[first:last] - begin, axis=0, dtype=np.int32)
-        most = 2 * ones > counts[full[first:last], None]
-        result[full[first:last]] = np.packbits(most, axis=1).view(np.uint64).ravel()
-        first = last
-    return result
+SHINGLE, SAMPLES = 10, 24
+#: Bytes as they are compared: punctuation and white space are blanks.
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[65:91] += 32
+PLAIN[48:58] = 48
+PLAIN[:33] = 32
+PLAIN[words.PUNCTUATION] = 32
+_rng = np.random.default_rng(11)
+_FACTOR = _rng.integers(1, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
+_SHIFT = _rng.integers(0, 2**32, SAMPLES, dtype=np.uint32)
+
+
+def line_samples(raw: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The MinHash samples of each line, and its length with its letter counts.
+
+    The counts are 16 numbers of 16 bits in four longs; all characters beyond
+    ASCII count as one letter.
+    """
+    plain = PLAIN[raw]
+    blank = plain == 32
+    keep = ~(blank & np.append(blank[1:], True))
+    at = np.concatenate([[0], np.cumsum(keep)])[cuts]
+    plain = plain[keep]
+    size = np.diff(at)
+    line = np.repeat(np.arange(len(size)), size)
+    first = (plain & 0xC0) != 0x80  # bytes that begin a character
+    letter = np.where(plain < 128, plain & 15, 0)
+    spoken = first & (plain != 32)
+    counts = np.bincount(line[spoken] * 16 + letter[spoken], minlength=16 * len(size)).reshape(-1, 16)
+    length = np.bincount(line[first], minlength=len(size))
+    marks = np.concatenate([length[:, None], np.minimum(counts, 65535).astype(np.uint16).view(np.int64)], axis=1)
+
+    data = np.concatenate([plain, np.zeros(SHINGLE, np.uint8)]).tobytes()
+    part = lambda start: np.ndarray((len(plain),), np.uint64, data, start, (1,))
+    shingles = (words.mixed(words.mixed(part(0)) + part(SHINGLE - 8)) >> np.uint64(32)).astype(np.uint32)
+    samples = np.zeros((len(size), SAMPLES), np.uint32)
+    full = np.flatnonzero(size)
+    begins, ends = at[full], np.maximum(at[full] + 1, at[full + 1] - SHINGLE + 1)
+    start = 0
+    while start < len(full):
+        stop = max(start + 1, int(np.searchsorted(begins, begins[start] + (1 << 16))))
+        base = begins[start]
+        x = shingles[base:ends[stop - 1] + 1]
+        x = np.append(x, np.uint32(0)) if len(x) == ends[stop - 1] - base else x
+        places = np.stack([begins[start:stop], ends[start:stop]], axis=1).ravel() - base
+        for k in range(SAMPLES):
+            samples[full[start:stop], k] = np.minimum.reduceat(x * _FACTOR[k] + _SHIFT[k], places)[::2]
+        start = stop
+    return samples, marks
 
 
 def lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, version, line, n_words, h1, h2, simhash)`` of each line that has a word."""
+    """``(doc_id, version, line, h1, h2, samples, mark)`` of each line that has a word."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -65,20 +93,15 @@ def lines(docs: DataFrame) -> DataFrame:
                 line = np.arange(len(text)) - np.searchsorted(cuts, offsets)[text] + (raw[offsets[text]] == 10)
                 keep = counts > 0
                 rows = pa.array(text[keep] + at)
+                samples, marks = line_samples(raw, cuts)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(line[keep].astype(np.int32)), pa.array(counts[keep].astype(np.int32)),
-                     *(pa.array(x[keep].view(np.int64)) for x in (*both, simhashes(found, counts)))],
-                    ["doc_id", "version", "line", "n_words", "h1", "h2", "simhash"])
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(line[keep].astype(np.int32)),
+                     *(pa.array(x[keep].view(np.int64)) for x in both), lists(samples[keep].view(np.int32)), lists(marks[keep])],
+                    ["doc_id", "version", "line", "h1", "h2", "samples", "mark"])
                 at += len(part)
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").where("doc_id is not null and text <> ''").mapInArrow(
-        read, "doc_id long, version long, line int, n_words int, h1 long, h2 long, simhash long")
-
-
-def block_keys(simhash: str) -> Column:
-    """The keys of three whole blocks out of six."""
-    part = lambda i: F.shiftrightunsigned(simhash, BLOCKS[i]).bitwiseAND((1 << BLOCKS[i + 1] - BLOCKS[i]) - 1)
-    return F.array(*(F.xxhash64(F.lit(n), *(part(i) for i in chosen)) for n, chosen in enumerate(combinations(range(6), 3))))
+        read, "doc_id long, version long, line int, h1 long, h2 long, samples array<int>, mark array<long>")
 
 
 def normal_form(line: Column) -> Column:
@@ -98,19 +121,24 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     found = written(lines(docs))
     place = F.struct("doc_id", "version", "line")
     classes = written(found.groupBy("h1", "h2").agg(
-        F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("repeats"), F.min("simhash").alias("simhash"), F.max("n_words").alias("n_words")))
-    long_lines = classes.where(F.col("n_words") >= FUZZY_WORDS)
+        F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("repeats"), F.first("samples").alias("samples"), F.first("mark").alias("mark")))
 
     def details(ids: DataFrame) -> DataFrame:
-        wanted = long_lines.withColumnRenamed("h1", "id").join(ids, "id", "left_semi").select("id", "first.*")
+        wanted = classes.withColumnRenamed("h1", "id").join(ids, "id", "left_semi").select("id", "first.*")
         line = normal_form(F.get(F.split("text", "\n"), F.col("line")))
         texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(narrow(wanted), ["doc_id", "version"])
         return texts.select("id", F.struct(line.alias("line")).alias("item")).dropDuplicates(["id"])
 
-    alike = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= FLIPPED
+    def alike(a: str, b: str) -> Column:
+        letter = lambda x, i: F.shiftrightunsigned(F.col(f"{x}.m{1 + i // 4}"), 16 * (i % 4)).bitwiseAND(65535)
+        changed = sum((F.abs(letter(a, i) - letter(b, i)) for i in range(16)), F.lit(0))
+        return changed <= 2 * (1 + (1 - similarity) * F.greatest(f"{a}.m0", f"{b}.m0"))
+
     same = lambda a, b: F.expr(f"levenshtein({a}.line, {b}.line, cast({1 - similarity} * greatest(length({a}.line), length({b}.line)) as int)) >= 0")
     named = F.col("h1").alias("id")
-    groups = linked_groups(long_lines.select(named, F.explode(block_keys("simhash")).alias("key")), long_lines.select(named, F.col("simhash").alias("mark")), alike, details, same)
+    keys = classes.select(named, F.posexplode("samples").alias("n", "sample")).select("id", (F.col("sample").cast("long") * SAMPLES + F.col("n")).alias("key"))
+    marks = classes.select(named, F.struct(*(F.col("mark")[i].alias(f"m{i}") for i in range(5))).alias("mark"))
+    groups = linked_groups(keys, marks, alike, details, same)
 
     linked = classes.join(groups.withColumnRenamed("id", "h1"), "h1")
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))

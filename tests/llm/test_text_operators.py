@@ -95,6 +95,21 @@ def test_lines_are_kept_once(spark):
     assert line_dedup.dedup_lines(spark.createDataFrame([], DOCS)).isEmpty()
 
 
+def test_edited_lines_of_any_length_are_found(spark):
+    """Every second line replaces words of the one before, up to a tenth of its characters."""
+    rng, rows = random.Random(8), []
+    for n in [5, 8, 12, 20, 35, 50, 100, 200] * 12:
+        line = [w + "x" for w in prose(len(rows), n)]
+        left, copy = len(" ".join(line)) // 10 - 1, list(line)
+        for at in rng.sample(range(n), n):
+            change = min(left, len(line[at]), 5)
+            copy[at], left = "z" * change + line[at][change:], left - change
+        rows += [(len(rows), " ".join(line), "a"), (len(rows) + 1, " ".join(copy), "a")]
+    found = {r["doc_id"]: r["lines_removed"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert sum(found[i] for i in range(0, len(rows), 2)) == 0
+    assert sum(found[i] for i in range(1, len(rows), 2)) >= 0.95 * len(rows) / 2
+
+
 def test_languages_are_learned_and_texts_without_letters_have_none(spark):
     rows = [(i, " ".join(prose(i, 60, "abcde" if i % 2 else "vwxyz")), "one" if i % 2 else "two") for i in range(80)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
