@@ -3,6 +3,8 @@
 Fast pseudo-rotations (random signs and a Hadamard transform, three times) turn
 unit vectors; the nearest signed axis is the hash. Every vector is stored in one
 bucket of each table, and a query probes the buckets of its next best axes too.
+How many it probes is measured: a sample of the queries is compared with all
+vectors, and the probes are raised until they reach the neighbours found there.
 Candidates are reranked by their exact cosine, bucket by bucket, so no pair ever
 leaves a task unless it is among a query's best.
 """
@@ -20,7 +22,10 @@ from pyspark.sql.window import Window
 from coopsense.llm.links import narrow, written
 from coopsense.session import ship_package
 
+#: Hash tables, and the buckets that a query probes in each at least.
 TABLES, PROBES = 12, 12
+#: Queries that are compared with all vectors, and the share of their neighbours that the probes must reach.
+SAMPLE, REACHED = 200, 0.97
 #: Vectors that a bucket is meant to hold on average, and those that one task compares at most.
 BUCKET_ROWS, BLOCK_ROWS = 500, 4000
 
@@ -46,14 +51,14 @@ def rotated(units: np.ndarray, table: int, turn: int) -> np.ndarray:
     return x
 
 
-def buckets(units: np.ndarray, table: int, second_axes: int, probes: int) -> np.ndarray:
-    """The ``probes`` best buckets of each row in one table, best first.
+def buckets(units: np.ndarray, table: int, second_axes: int, probes: int | None) -> np.ndarray:
+    """The ``probes`` best buckets of each row in one table, best first; all for None.
 
     A bucket is a signed axis of the first rotation and, where ``second_axes`` is
     not 0, one of as many axes of a second rotation. The loss of an axis is how
     far its coordinate is below the best one.
     """
-    def ranked(x: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    def ranked(x: np.ndarray, most: int | None) -> tuple[np.ndarray, np.ndarray]:
         both = np.concatenate([x, -x], axis=1)
         order = np.argsort(-both, axis=1, kind="stable")[:, :most]
         value = np.take_along_axis(both, order, axis=1)
@@ -68,6 +73,27 @@ def buckets(units: np.ndarray, table: int, second_axes: int, probes: int) -> np.
     return axis
 
 
+def unit_rows(vectors: pd.Series) -> np.ndarray:
+    """Vectors of one length as rows of length 1."""
+    x = np.stack(vectors).astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def probes_needed(pairs: pd.DataFrame, tables: int, second_axes: int) -> int:
+    """The probes with which the share ``REACHED`` of ``pairs(query_vector, vector)`` would be found."""
+    ranks = []
+    for _, part in pairs.groupby(pairs["vector"].map(len)):
+        q, x = unit_rows(part["query_vector"]), unit_rows(part["vector"])
+        best = np.full(len(part), np.iinfo(np.int64).max)
+        for t in range(tables):
+            for i in range(0, len(part), 256):
+                order = buckets(q[i:i + 256], t, second_axes, None)
+                best[i:i + 256] = np.minimum(best[i:i + 256], (order == buckets(x[i:i + 256], t, second_axes, 1)).argmax(axis=1))
+        ranks.append(best)
+    return 1 + int(np.quantile(np.concatenate(ranks), REACHED, method="higher")) if ranks else 1
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: finite components, not all zero."""
     whole = F.forall(vector, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
@@ -107,7 +133,8 @@ def neighbours(table: DataFrame, asks: Column, k: int = 5, id_column: str = "vec
     to the smaller id. Rows whose id or vector is null, and vectors that are zero
     or hold a null or non-finite component, take no part. Vectors meet only others
     of the same length. Whole copies of a row count once. Equal vectors are hashed
-    and compared once, whatever their number; a query for which the buckets hold
+    and compared once, whatever their number. ``probes`` is the least number of
+    buckets to probe in each table. A query for which the buckets hold
     fewer than ``k`` others is compared with all vectors, in blocks.
     """
     spark = table.sparkSession
@@ -129,9 +156,7 @@ def neighbours(table: DataFrame, asks: Column, k: int = 5, id_column: str = "vec
         def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for size, part in batch.groupby(batch["vector"].map(len)):
-                    x = np.stack(part["vector"]).astype(np.float64)
-                    x /= np.abs(x).max(axis=1, keepdims=True)
-                    x /= np.linalg.norm(x, axis=1, keepdims=True)
+                    x = unit_rows(part["vector"])
                     for t in range(tables):
                         b = buckets(x, t, second, most)
                         repeated = part.loc[part.index.repeat(b.shape[1]), ["id", "vector"]]
@@ -140,6 +165,21 @@ def neighbours(table: DataFrame, asks: Column, k: int = 5, id_column: str = "vec
         kind = rows.schema["vector"].dataType.simpleString()
         return rows.select("id", "vector").mapInPandas(place, f"id long, vector {kind}, size int, tab int, bucket long")
 
+    parts = max(1, -(-count // BLOCK_ROWS))
+    everyone = classes.select("id", "vector", F.size("vector").alias("size"))
+
+    def scanned(ids: DataFrame) -> DataFrame:
+        """The nearest of all vectors to each of ``ids``."""
+        stored = everyone.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(parts)), "asks": F.lit(False)})
+        asking = everyone.join(ids, "id", "left_semi").withColumns({"block": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))), "asks": F.lit(True)})
+        return best_in_blocks(stored.unionByName(asking), ["size", "block"], k + 1)
+
+    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "id")
+    sample = written(wanted.orderBy(F.xxhash64("id"), "id").limit(SAMPLE))
+    known = scanned(sample).withColumn("n", F.row_number().over(nearest)).where((F.col("n") <= k + 1) & (F.col("query") != F.col("id")))
+    pairs = known.join(everyone.select("id", "vector"), "id").join(everyone.select(F.col("id").alias("query"), F.col("vector").alias("query_vector")), "query")
+    probes = max(probes, probes_needed(pairs.select("query_vector", "vector").toPandas(), tables, second))
+
     key = ["size", "tab", "bucket"]
     stored = written(hashed(classes, 1))
     full = narrow(stored.groupBy(*key).count().where(F.col("count") > BLOCK_ROWS).select(*key, F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")))
@@ -154,13 +194,8 @@ def neighbours(table: DataFrame, asks: Column, k: int = 5, id_column: str = "vec
     reached = wanted.join(found.withColumnRenamed("id", "other").join(sizes.withColumnRenamed("id", "other"), "other").groupBy(F.col("query").alias("id")).agg(F.sum("members").alias("n")), "id", "left")
     short = written(reached.where(F.coalesce("n", F.lit(0)) <= k).select("id"))
     if not short.isEmpty():
-        parts = -(-count // BLOCK_ROWS)
-        rest = classes.select("id", "vector", F.size("vector").alias("size"))
-        everyone = rest.withColumns({"block": F.pmod(F.xxhash64("id"), F.lit(parts)), "asks": F.lit(False)})
-        asking = rest.join(short, "id", "left_semi").withColumns({"block": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))), "asks": F.lit(True)})
-        found = found.unionByName(best_in_blocks(everyone.unionByName(asking), ["size", "block"], k + 1)).distinct()
+        found = found.unionByName(scanned(short)).distinct()
 
-    nearest = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     best = found.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1)
     members = best.join(classes.select("id", "members"), "id").select("query", "score", F.explode("members").alias("vec_id"))
     rank = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -141,6 +141,16 @@ def test_neighbours_match_a_full_scan(spark):
     assert [r["vec_id"] for r in nearest_neighbours.neighbours(few, F.col("vec_id") == 0).orderBy("rank").collect()] == [2, 1]
 
 
+def test_neighbours_are_found_with_second_axes(spark, monkeypatch):
+    monkeypatch.setattr(nearest_neighbours, "BUCKET_ROWS", 4)
+    x = np.random.default_rng(4).normal(size=(3000, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours.neighbours(rows, F.col("vec_id") % 30 == 0, tables=3).toPandas().groupby("query_id")["vec_id"].agg(set)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    hits = [len(found[q] & set(np.argsort(-(x @ x[q]))[1:6])) for q in range(0, 3000, 30)]
+    assert np.mean(hits) / 5 >= 0.9
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join(prose(i, 5 + i % 40)), ["big", "small", None, "none"][0 if i < 200 else 1 if i < 210 else 2]) for i in range(260)] + [(999, None, "none"), (0, "w", "big")]
     docs = spark.createDataFrame(rows, DOCS)
