@@ -109,7 +109,7 @@ def normal_form(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.translate(F.lower(line), "123456789", "000000000"), r"[\x00-\x20\p{Punct}]+", " "))
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
+def dedup_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     """``docs`` without the lines that an earlier document, or an earlier line of the same one, has.
 
     Returns all columns and rows of ``docs``, with ``text`` shortened, and the
@@ -132,9 +132,9 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.9) -> DataFrame:
     def alike(a: str, b: str) -> Column:
         letter = lambda x, i: F.shiftrightunsigned(F.col(f"{x}.m{1 + i // 4}"), 16 * (i % 4)).bitwiseAND(65535)
         changed = sum((F.abs(letter(a, i) - letter(b, i)) for i in range(16)), F.lit(0))
-        return changed <= 2 * (1 + (1 - similarity) * F.greatest(f"{a}.m0", f"{b}.m0"))
+        return changed <= 2 * (1 + (100 - percent) / 100 * F.greatest(f"{a}.m0", f"{b}.m0"))
 
-    same = lambda a, b: F.expr(f"levenshtein({a}.line, {b}.line, cast({1 - similarity} * greatest(length({a}.line), length({b}.line)) as int)) >= 0")
+    same = lambda a, b: F.expr(f"levenshtein({a}.line, {b}.line, cast({100 - percent} * greatest(length({a}.line), length({b}.line)) div 100 as int)) >= 0")
     named = F.col("h1").alias("id")
     keys = classes.select(named, F.posexplode("samples").alias("n", "sample")).select("id", (F.col("sample").cast("long") * SAMPLES + F.col("n")).alias("key"))
     marks = classes.select(named, F.struct(*(F.col("mark")[i].alias(f"m{i}") for i in range(5))).alias("mark"))

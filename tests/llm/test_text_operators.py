@@ -110,6 +110,12 @@ def test_edited_lines_of_any_length_are_found(spark):
     assert sum(found[i] for i in range(1, len(rows), 2)) >= 0.95 * len(rows) / 2
 
 
+def test_lines_at_exactly_the_least_similarity_are_found(spark):
+    line = "".join(prose(3, 60))[:100]
+    rows = [(1, line, "a"), (2, "z" * 10 + line[10:], "a"), (3, "y" * 11 + line[11:], "a")]
+    assert [r["lines_removed"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).orderBy("doc_id").collect()] == [0, 1, 0]
+
+
 def test_languages_are_learned_and_texts_without_letters_have_none(spark):
     rows = [(i, " ".join(prose(i, 60, "abcde" if i % 2 else "vwxyz")), "one" if i % 2 else "two") for i in range(80)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
