@@ -230,3 +230,13 @@ def test_personal_data_matches_plain_patterns(spark):
         assert [tuple(s) for s in row["checked"]] == [(k, m.start(), m.end()) for k, (p, ok) in plain.items() for m in re.finditer(p, text) if ok(m[0])]
     hidden = docs.limit(0).unionByName(spark.createDataFrame([(1, "to me@x.co now")], docs.schema))
     assert hidden.select(personal_data.redact(F.col("text"), personal_data.checked_spans(F.col("text")))).first()[0] == "to [email] now"
+
+
+def test_phone_numbers_in_national_form_are_selected(spark):
+    """Numbers and tokens here are invented."""
+    rng = random.Random(6)
+    number = lambda: f"({rng.randint(200, 999)}) {rng.randint(200, 999)}-{rng.randint(1000, 9999)}"
+    texts = [f"{' '.join(prose(i, 6))} +1 {number()} {' '.join(prose(i + 500, 4))} token ab{rng.randint(10**8, 10**9)}cd end" for i in range(300)]
+    texts += ["please ring (741) 555-3069 today", "token ab123456789cd end", "on 2024-05-17 we met"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id >= 300").orderBy("doc_id").collect()
+    assert [[tuple(s) for s in r["selected"]] for r in found] == [[("other", 12, 26)], [], []]
