@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coopsense.llm import language_id, line_dedup, near_duplicates, nearest_neighbours, personal_data, piece_tokenizer, quality_rules, source_mix, toxicity
+from coopsense.llm import language_id, line_dedup, near_duplicates, nearest_neighbours, personal_data, piece_tokenizer, quality_rules, sharding, source_mix, token_alignment, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,20 @@ def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that others have already."""
     return line_dedup.dedup_lines(table(spark, data_dir, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common its links are in the corpus."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligner = token_alignment.load(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    found = token_alignment.align(table(spark, data_dir, "documents"), aligner).select("*", groups).drop("groups")
+    return token_alignment.with_link_counts(found, aligner).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document; all shards hold the sources in the same proportions."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.sharded(docs).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source")
