@@ -35,8 +35,8 @@ PART = re.compile(r"[ \n][^\S\x1c-\x1f]*+(?:[\S\x1c-\x1f]++(?:[^\S\x1c-\x1f \n][
 #: A piece that goes across the start of a part.
 ACROSS = re.compile(r"[\S\x1c-\x1f][ \n]|^ \n")
 BLANK = "▁"
-#: Bytes of distinct parts that a worker remembers before it starts anew.
-REMEMBERED = 32 << 20
+#: Distinct parts that a worker remembers before it starts anew (some 300 bytes each), and bytes of text aligned at once.
+REMEMBERED, AT_ONCE = 300_000, 1 << 20
 #: Most id pairs whose counts are sent to every worker (16 bytes each).
 FREQUENT = 1_000_000
 
@@ -104,12 +104,13 @@ class TokenAligner:
             texts_a[i] = bytes(alphabet[c] for c in entry) if alphabet.keys() >= set(entry) else entry.encode()
         texts_b = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace(BLANK, " ").encode() for i in range(b.get_piece_size())]
         self.divisible = not any(ACROSS.search(t.decode(errors="ignore")) for t in texts_b)
+        self.widths = [np.array(list(map(len, texts)), np.int64) for texts in (texts_a, texts_b)]
         return texts_a, texts_b
 
     def encode(self, parts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of parts that begin with white space. B puts a blank first by itself."""
         a, b = self.encoders
-        ids_a = [e.ids for e in a.encode_batch(parts, add_special_tokens=False)]
+        ids_a = [e.ids for e in a.encode_batch_fast(parts, add_special_tokens=False)]
         ids_b = b.encode([p[1:] if p[0] == " " else p for p in parts], num_threads=1)
         blank = b.piece_to_id(BLANK)
         return ids_a, [[blank] if p == " " else ids[1:] if p[0] != " " and ids[:1] == [blank] else ids for p, ids in zip(parts, ids_b, strict=True)]
@@ -118,24 +119,23 @@ class TokenAligner:
         """Start with no known parts."""
         self.codes: dict[str, int] = {}
         self.listed: list[str] = []
-        self.held = 0
         #: By part: tokens of A, tokens of B, groups, links, links within groups, and whether the tokens' bytes differ from the text.
         self.figures = np.zeros((0, 6), np.int64)
         self.links: Matrix = np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def learn(self, parts: list[str]) -> None:
         """Align distinct new parts, all in one pair of matrices."""
-        texts_a, texts_b = self.tokens
-        ids_a, ids_b = self.encode(parts)
-        differ = np.array([b"".join(map(texts_a.__getitem__, a)) != (text := p.encode()) or b"".join(map(texts_b.__getitem__, b)) != text
-                           for p, a, b in zip(parts, ids_a, ids_b, strict=True)], bool)
-        ids_a, ids_b = ([[] if d else ids for d, ids in zip(differ, side, strict=True)] for side in (ids_a, ids_b))
-        lengths = np.array([0 if d else len(p.encode()) for d, p in zip(differ, parts, strict=True)], np.int64)
+        texts_b = self.tokens[1]
+        ids, data = self.encode(parts), [p.encode() for p in parts]
+        lengths = np.fromiter(map(len, data), np.int64, len(data))
+        differ = np.zeros(len(parts), bool)
+        for side, texts in zip(ids, self.tokens, strict=True):
+            if b"".join(texts[i] for part in side for i in part) != b"".join(data):
+                differ |= np.fromiter((b"".join(map(texts.__getitem__, part)) != text for part, text in zip(side, data, strict=True)), bool, len(data))
+        lengths[differ] = 0
         part_ends, size = np.cumsum(lengths), int(lengths.sum())
-        flat, ends = [], []
-        for side, texts in ((ids_a, texts_a), (ids_b, texts_b)):
-            flat.append(np.array([i for ids in side for i in ids], np.int64))
-            ends.append(np.cumsum([len(texts[i]) for i in flat[-1].tolist()], dtype=np.int64))
+        flat = [np.fromiter((i for part, d in zip(side, differ.tolist(), strict=True) if not d for i in part), np.int64) for side in ids]
+        ends = [np.cumsum(widths[side]) for side, widths in zip(flat, self.widths, strict=True)]
         a, b = ((np.concatenate([[0], e]).astype(np.int64), np.arange(size)) for e in ends)
 
         token_a, token_b, _ = product(a, transposed(b, size), max(1, len(flat[1])))
@@ -155,13 +155,12 @@ class TokenAligner:
         groups = [f"{','.join(words_a[at_a[g]:at_a[g + 1]])}|{','.join(words_b[at_b[g]:at_b[g + 1]])}" for g in range(len(cuts))]
         self.listed += [";".join(groups[at_group[p]:at_group[p + 1]]) for p in range(len(parts))]
         self.codes |= zip(parts, range(len(self.codes), len(self.codes) + len(parts)), strict=True)
-        self.held += int(lengths.sum())
         self.figures = np.concatenate([self.figures, np.stack(new, axis=1)])
         self.links = np.concatenate([self.links[0], self.links[0][-1] + np.cumsum(new[3])]), np.concatenate([self.links[1], pairs])
 
     def align(self, texts: list[str | None]) -> pa.RecordBatch:
         """One row a text: its figures, its groups, and how many of its links hold which pair of ids."""
-        if not hasattr(self, "codes") or self.held > REMEMBERED:
+        if not hasattr(self, "codes") or len(self.codes) > REMEMBERED:
             self.forget()
         _ = self.tokens
         cut = PART.findall if self.divisible else lambda text: [text]
@@ -214,7 +213,7 @@ def align(docs: DataFrame, aligner: TokenAligner) -> DataFrame:
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
-            for texts in chunks(batch.column(1)):
+            for texts in chunks(batch.column(1), AT_ONCE):
                 found = shared.value.align(texts.to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), *found.columns], ["doc_id", *found.schema.names])
                 done += len(texts)
