@@ -14,6 +14,10 @@ ALERT_COLUMNS = ["id", "id_lectura", "hora", "modulo", "temperatura", "humedad",
                  "anomaly_score", "detectado_en"]
 
 
+#: Cells in which a range of ids is counted.
+ID_CELLS = 1024
+
+
 def high_water_mark(df: DataFrame, col: str = "id_lectura") -> int:
     """Largest non-null value of ``col``, or 0 for an empty table."""
     value = df.agg(F.max(col)).first()[0]
@@ -30,43 +34,52 @@ def pending_readings(readings: DataFrame, cursor: int) -> DataFrame:
     return readings.filter(F.col("id_lectura") > F.lit(int(cursor)))
 
 
-def _nth_distinct_id(ids: DataFrame, k: int, ascending: bool) -> int | None:
-    """The k-th distinct id in the given direction, or the last one if fewer exist.
+def nth_distinct_id(readings: DataFrame, cursor: int, n: int, above: bool = True) -> int | None:
+    """The ``n``-th distinct id above ``cursor`` (or at and below it, downwards); the last one if there are fewer.
 
-    A top-``m`` of ids (kept per task, then merged) usually holds ``k`` distinct
-    ids when ``m = 2k``; repeated ids make it retry with a larger ``m``, and a
-    final exact pass over distinct ids covers any remaining case.
+    Ids are counted in a window next to the cursor, in at most ``ID_CELLS``
+    equal cells, then again inside the cell that holds the ``n``-th. The window
+    grows while it holds too few. So a scan reads only that range of ids, and
+    the driver receives one count per cell.
     """
-    order = F.asc("id_lectura") if ascending else F.desc("id_lectura")
-    m = 2 * k
-    for _ in range(4):
-        got = [r[0] for r in ids.orderBy(order).limit(m).collect()]
-        distinct = sorted(set(got), reverse=not ascending)
-        if len(distinct) >= k:
-            return distinct[k - 1]
-        if len(got) < m:
-            return distinct[-1] if distinct else None
-        m *= 4
-    top = ids.distinct().orderBy(order).limit(k).collect()
-    return top[-1][0] if top else None
+    key, sign, wanted = F.col("id_lectura"), 1 if above else -1, n
+    ahead = readings.select(key).filter(key > F.lit(cursor) if above else key <= F.lit(cursor))
+    near, span = (cursor + 1 if above else cursor), 2 * n
+    while True:
+        far = max(-2**63, min(2**63 - 1, near + sign * (span - 1)))
+        width = -(-span // ID_CELLS)
+        cells = (ahead.filter(key.between(min(near, far), max(near, far)))
+                 .groupBy(F.expr(f"(id_lectura - ({near}L)) * {sign} div {width}L").alias("cell"))
+                 .agg(F.count_distinct(key).alias("n"), (F.max(key) if above else F.min(key)).alias("last")).orderBy("cell").collect())
+        if sum(r["n"] for r in cells) < wanted:
+            beyond = ahead.filter(key > F.lit(far) if above else key < F.lit(far)).agg(F.min(key) if above else F.max(key)).first()[0]
+            if beyond is None:
+                return cells[-1]["last"] if cells else None
+            near, span = (near, span * 16) if cells else (beyond, span)
+            continue
+        for r in cells:
+            if r["n"] >= wanted:
+                break
+            wanted -= r["n"]
+        if r["n"] == wanted:
+            return r["last"]
+        near, span = near + sign * r["cell"] * width, width
 
 
 def next_page(readings: DataFrame, cursor: int, page_size: int = PAGE_SIZE) -> DataFrame:
     """Rows of the ``page_size`` smallest distinct ids above the cursor, repeats included."""
-    above = readings.filter(F.col("id_lectura") > F.lit(int(cursor)))
-    last = _nth_distinct_id(above.select("id_lectura"), page_size, ascending=True)
+    last = nth_distinct_id(readings, cursor, page_size)
     if last is None:
-        return above.limit(0)
-    return above.filter(F.col("id_lectura") <= F.lit(int(last)))
+        return readings.limit(0)
+    return readings.filter((F.col("id_lectura") > F.lit(int(cursor))) & (F.col("id_lectura") <= F.lit(int(last))))
 
 
 def context_before(readings: DataFrame, cursor: int, rows: int = CONTEXT_ROWS) -> DataFrame:
     """Rows of the ``rows`` largest distinct ids at or below the cursor, repeats included."""
-    below = readings.filter(F.col("id_lectura") <= F.lit(int(cursor)))
-    first = _nth_distinct_id(below.select("id_lectura"), rows, ascending=False)
+    first = nth_distinct_id(readings, cursor, rows, above=False)
     if first is None:
-        return below.limit(0)
-    return below.filter(F.col("id_lectura") >= F.lit(int(first)))
+        return readings.limit(0)
+    return readings.filter((F.col("id_lectura") <= F.lit(int(cursor))) & (F.col("id_lectura") >= F.lit(int(first))))
 
 
 def dedupe_alerts(alerts: DataFrame) -> DataFrame:

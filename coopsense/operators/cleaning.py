@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopsense.functions.features import is_missing
-from coopsense.operators.ordering import DEFAULT_BUCKET_ROWS, add_sequence_bucket
+from coopsense.operators.ordering import add_sequence_bucket
 from coopsense.schema import READING_COLUMNS, SENSORS, UNUSED_SENSORS, VALID_RANGES
 
 
@@ -134,22 +134,18 @@ def resent_readings(df: DataFrame) -> DataFrame:
             .filter(F.col("ids") >= 2))
 
 
-def late_arrivals(df: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
-                  min_buckets: int | None = None) -> DataFrame:
-    """Readings measured before the latest time among all smaller ids.
+def late_arrivals(df: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Distinct readings measured before the latest time among all smaller ids.
 
     ``previo`` is a running maximum of ``hora`` along the id order, taken over
     strictly smaller ids. Rows are first reduced to one row per id (its latest
     time), so an id stored many times never weighs on one task. The ids are
     bucketed by range; each bucket's maximum is a small table whose prefix
-    maxima seed the running maximum inside the bucket. Rows then pick up the
-    ``previo`` of their id by a join.
+    maxima seed the running maximum inside the bucket. Only readings then found
+    late are freed from repeats.
     """
-    base = df.select("id_lectura", "modulo", "hora")
-    per_id = base.groupBy("id_lectura").agg(F.max("hora").alias("_hmax"))
-    ids = F.col("id_lectura")
-    bucketed, _ = add_sequence_bucket(per_id, ids.cast("double"), ids, rows_per_bucket, min_buckets)
-    bucketed = bucketed.persist()
+    per_id = df.groupBy("id_lectura").agg(F.max("hora").alias("_hmax"))
+    bucketed = add_sequence_bucket(per_id, ["id_lectura"], buckets)
     per_bucket = bucketed.groupBy("_bucket").agg(F.max("_hmax").alias("_bmax"))
     seeds = per_bucket.withColumn(
         "_seed", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
@@ -159,8 +155,8 @@ def late_arrivals(df: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
               .join(F.broadcast(seeds), "_bucket")
               .select("id_lectura", F.greatest("_within", "_seed").alias("previo"))
               .filter(F.col("previo").isNotNull()))
-    return (base.join(previo, "id_lectura")
-            .filter(F.col("hora") < F.col("previo"))
+    late = df.join(previo, "id_lectura").filter(F.col("hora") < F.col("previo"))
+    return (late.dropDuplicates()
             .select("id_lectura", "modulo", "hora", "previo",
                     F.timestamp_diff("SECOND", F.col("hora"), F.col("previo")).cast("bigint").alias("retraso_s")))
 

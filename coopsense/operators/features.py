@@ -18,13 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopsense.functions.features import finite_or_null, heat_index, hour_of_day, is_finite, is_missing
-from coopsense.operators.ordering import (
-    BUCKET,
-    DEFAULT_BUCKET_ROWS,
-    add_sequence_bucket,
-    time_key,
-    with_preceding_rows,
-)
+from coopsense.operators.ordering import BUCKET, add_sequence_bucket, with_preceding_rows
 from coopsense.schema import FEATURES, SENSORS, SEQUENCE_ORDER
 
 # Rows before the current one that a rolling mean or a delta can see.
@@ -34,25 +28,20 @@ FEATURE_ROW_COLUMNS = ["id_lectura", "modulo", "hora"] + SENSORS + FEATURES[5:]
 
 
 def derive_features(valid: DataFrame, partition_cols: list[str] | tuple = (), first_delta: float | None = None,
-                    rows_per_bucket: int = DEFAULT_BUCKET_ROWS, min_buckets: int | None = None,
-                    order: list[str] | None = None, keep: list[str] | tuple = (),
-                    row_count: int | None = None) -> DataFrame:
+                    buckets: int | None = None, order: list[str] | None = None, keep: list[str] | tuple = (),
+                    repeats: bool = False) -> DataFrame:
     """Add the six derived features to valid readings, before any row is dropped.
 
     ``first_delta`` fills the deltas of a sequence's first row (live scoring uses
     0); by default they stay null. ``keep`` names extra columns to carry along.
-    When every group fits in one bucket, the window runs over the groups
-    directly; otherwise groups are split into time buckets with context.
+    A group may span several buckets, and a bucket may hold many groups.
+    ``repeats`` says that ``valid`` may hold equal rows, as live pages do.
     """
     order = list(order or SEQUENCE_ORDER)
     groups = list(partition_cols)
     base = valid.select(*dict.fromkeys(FEATURE_ROW_COLUMNS[:8] + groups + list(keep)))
-    if groups and _largest_group(base, groups) <= rows_per_bucket:
-        with_context = base.withColumn(BUCKET, F.lit(0).cast("bigint")).withColumn("_context", F.lit(False))
-    else:
-        bucketed, _ = add_sequence_bucket(base, time_key("hora"), F.col("id_lectura"), rows_per_bucket,
-                                          min_buckets, row_count=row_count)
-        with_context = with_preceding_rows(bucketed, order, LOOKBACK, groups)
+    bucketed = add_sequence_bucket(base, [*groups, *order], buckets, repeats)
+    with_context = with_preceding_rows(bucketed, order, LOOKBACK, groups)
 
     w = Window.partitionBy(*groups, BUCKET).orderBy(*order)
     frame = w.rowsBetween(-LOOKBACK, 0)
@@ -77,12 +66,6 @@ def derive_features(valid: DataFrame, partition_cols: list[str] | tuple = (), fi
     return out.select(*FEATURE_ROW_COLUMNS, *extra)
 
 
-def _largest_group(df: DataFrame, groups: list[str]) -> int:
-    """Rows in the largest group; groups that fit one task need no splitting."""
-    top = df.groupBy(*groups).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
 def null_infinities(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Infinite feature values become null."""
     columns = columns or FEATURES

@@ -2,111 +2,38 @@
 
 The readings form one sequence ordered by time (and id to break ties). A plain
 ``Window.orderBy`` without ``partitionBy`` would pull every row into one task.
-Instead rows get a *bucket* number that never decreases along the order:
+Instead Spark range-partitions the rows along the order, and each row keeps the
+number of its range as its *bucket*. Windows then run per bucket, with the few
+rows they need from earlier buckets supplied by :func:`with_preceding_rows`, and
+positions are ranks inside a bucket plus the counts of earlier buckets.
 
-1. approximate quantiles of the time column give bucket boundaries, frozen as
-   literals and applied with a binary search (``Bucketizer``);
-2. a single timestamp that holds more rows than a bucket should is isolated
-   in its own bucket and split further by id quantiles, so a hot time cannot
-   overload a task;
-3. each bucket can then be processed in parallel, with the few rows it needs
-   from earlier buckets supplied by :func:`with_preceding_rows`.
-
-Only bucket boundaries (a few numbers per bucket) and per-bucket counts ever
-reach the driver.
+Nothing about the order passes through the driver but Spark's own range bounds.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coopsense.functions.features import epoch_micros
-
-# Rows a bucket should hold; a bucket is sorted inside one task.
-DEFAULT_BUCKET_ROWS = 250_000
-# Upper bound on buckets, which keeps the boundary and count tables small.
-MAX_BUCKETS = 200_000
-
 BUCKET = "_bucket"
 
 
-def time_key(c) -> Column:
-    """Seconds since 1970 as a double, monotone in a zone-less timestamp."""
-    return epoch_micros(c).cast("double") / F.lit(1e6)
-
-
-def _bucket_count(n: int, rows_per_bucket: int, min_buckets: int) -> int:
-    wanted = max(min_buckets, math.ceil(n / max(1, rows_per_bucket)))
-    return int(max(1, min(MAX_BUCKETS, wanted, n)))
-
+def add_sequence_bucket(df: DataFrame, order: list, buckets: int | None = None, repeats: bool = False) -> DataFrame:
+    """``df`` with ``_bucket``, which never decreases along ``order``; cached, so that every use sees the same ranges.
 
-def default_min_buckets(df: DataFrame) -> int:
-    """Enough buckets to keep every core busy: four per default task slot."""
-    return 4 * max(1, df.sparkSession.sparkContext.defaultParallelism)
-
-
-def add_sequence_bucket(df: DataFrame, key: Column, tie: Column, rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
-                        min_buckets: int | None = None, row_count: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``_bucket`` (bigint), non-decreasing in the pair ``(key, tie)``.
-
-    ``key`` is a double (the time), ``tie`` a bigint (the id). Returns the frame
-    and the number of first-level buckets. Buckets hold about
-    ``rows_per_bucket`` rows, and there are at least ``min_buckets`` of them
-    (by default four per task slot); a key value holding more than a bucket
-    is split by quantiles of ``tie``.
+    There are as many buckets as shuffle partitions unless ``buckets`` says
+    otherwise. With ``repeats``, rows that are equal in ``order`` may be dealt to
+    several buckets, so one heavily repeated row does not weigh on one task. They
+    are told apart by where they are stored, so ``df`` should come from a stored
+    table, and ``order`` should tell all different rows apart.
     """
-    n = row_count if row_count is not None else df.count()
-    if min_buckets is None:
-        min_buckets = default_min_buckets(df)
-    buckets = _bucket_count(n, rows_per_bucket, min_buckets)
-    if buckets <= 1:
-        return df.withColumn(BUCKET, F.lit(0).cast("bigint")), 1
-
-    keyed = df.withColumn("_key", key).withColumn("_tie", tie)
-    probs = [i / buckets for i in range(1, buckets)]
-    raw = keyed.approxQuantile("_key", probs, min(0.001, 0.25 / buckets))
-    raw = [v for v in raw if v is not None and not math.isnan(v)]
-    hot = sorted({v for i, v in enumerate(raw) if i > 0 and raw[i - 1] == v})
-    cuts = set(raw)
-    for h in hot:
-        cuts.add(h)
-        cuts.add(math.nextafter(h, math.inf))
-    splits = [-math.inf] + sorted(c for c in cuts if math.isfinite(c)) + [math.inf]
-    if len(splits) < 3:
-        return keyed.drop("_key", "_tie").withColumn(BUCKET, F.lit(0).cast("bigint")), 1
-
-    bucketizer = Bucketizer(splits=splits, inputCol="_key", outputCol="_b1", handleInvalid="keep")
-    out = bucketizer.transform(keyed).withColumn("_b1", F.col("_b1").cast("bigint"))
-
-    fan = 1
-    if hot:
-        spark = df.sparkSession
-        hot_df = spark.createDataFrame([(float(h),) for h in hot], "_key double")
-        hot_stats = (keyed.join(F.broadcast(hot_df), "_key")
-                     .groupBy("_key")
-                     .agg(F.count("*").alias("_n"),
-                          F.percentile_approx("_tie", [i / 1000 for i in range(1, 1000)], 10000).alias("_q"))
-                     .collect())
-        rows = []
-        for r in hot_stats:
-            parts = _bucket_count(r["_n"], rows_per_bucket, 1)
-            qs = r["_q"]
-            cut = sorted({qs[min(len(qs) - 1, int(len(qs) * j / parts))] for j in range(1, parts)})
-            fan = max(fan, len(cut) + 1)
-            rows.append((float(r["_key"]), [int(x) for x in cut]))
-        hot_splits = spark.createDataFrame(rows, "_key double, _cuts array<bigint>")
-        hot_splits = bucketizer.transform(hot_splits).select(F.col("_b1").cast("bigint").alias("_b1"), "_cuts")
-        out = (out.join(F.broadcast(hot_splits), "_b1", "left")
-               .withColumn("_b2", F.coalesce(F.size(F.filter("_cuts", lambda s: s <= F.col("_tie"))), F.lit(0)))
-               .drop("_cuts"))
+    count = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if repeats:
+        ranges = df.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(count, *order, "_copy").drop("_copy")
     else:
-        out = out.withColumn("_b2", F.lit(0))
-    out = out.withColumn(BUCKET, F.col("_b1") * F.lit(fan) + F.col("_b2").cast("bigint"))
-    return out.drop("_key", "_tie", "_b1", "_b2"), len(splits) - 1
+        ranges = df.repartitionByRange(count, *order)
+    return ranges.withColumn(BUCKET, F.spark_partition_id().cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def with_preceding_rows(df: DataFrame, order: list[str], k: int, group_cols: list[str] | tuple = (),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from coopsense.functions.features import hour_of_day, is_missing
 from coopsense.functions.parsing import parse_decimal, parse_integer, parse_label, parse_timestamp
-from coopsense.operators.ordering import DEFAULT_BUCKET_ROWS, add_sequence_bucket, sequence_positions, time_key
-from coopsense.operators.quantiles import EXACT_GROUP_LIMIT, approx_quantiles, exact_quantiles
+from coopsense.operators.ordering import add_sequence_bucket, sequence_positions
+from coopsense.operators.quantiles import approx_quantiles, exact_quantiles
 from coopsense.schema import (
     FEATURES,
     FIRST_ANOMALIES,
@@ -94,19 +94,12 @@ def _long_sensors(scored: DataFrame, sensors: list[str], extra: list[str] = ())
 
 def _describe_groups(long: DataFrame, groups: list[str], value: str) -> DataFrame:
     """Count, mean, median, sample deviation, min and max of ``value`` per group.
-
-    When every group fits the exact single pass, one grouped aggregation
-    computes all six; otherwise the median comes from bracketed exact quantiles.
     """
     spark = long.sparkSession
     present = ~is_missing(value)
     v = F.when(present, F.col(value))
     moments = [F.count_if(present).cast("bigint").alias("cuenta"), F.avg(v).alias("media"),
                F.stddev_samp(v).alias("desviacion"), F.min(v).alias("minimo"), F.max(v).alias("maximo")]
-    largest = long.groupBy(*groups).agg(F.count_if(present).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if largest <= EXACT_GROUP_LIMIT:
-        out = long.groupBy(*groups).agg(*moments, F.percentile(v, 0.5).alias("mediana"))
-        return out.select(*groups, "cuenta", "media", "mediana", "desviacion", "minimo", "maximo")
     stats = long.groupBy(*groups).agg(*moments)
     med = exact_quantiles(long, groups, value, [0.5])
     schema = long.select(*groups).schema
@@ -269,22 +262,20 @@ def top_anomalies_per_module(scored: DataFrame, k: int = 5) -> DataFrame:
             .select("modulo", "rango", "id_lectura", "hora", "anomaly_score"))
 
 
-def downsample_series(scored: DataFrame, target: int = SERIES_TARGET,
-                      rows_per_bucket: int = DEFAULT_BUCKET_ROWS, min_buckets: int | None = None) -> DataFrame:
+def downsample_series(scored: DataFrame, target: int = SERIES_TARGET, buckets: int | None = None) -> DataFrame:
     """Time-ordered rows thinned to every ``n // target``-th position when above ``target``.
 
-    Positions come from bucketed ranks plus earlier bucket counts, so no single
-    task orders the whole series.
+    Positions come from ranks within ranges of the order plus the counts of
+    earlier ranges, so no single task orders the whole series.
     """
     rows = scored.filter(F.col("hora").isNotNull()).select("id_lectura", "hora", *SENSORS, "anomalia",
                                                            *[c for c in ["modulo", "anomaly_score"]
                                                              if c in scored.columns])
-    n = rows.count()
-    step = n // target if n > target else 1
-    bucketed, _ = add_sequence_bucket(rows, time_key("hora"), F.col("id_lectura"), rows_per_bucket, min_buckets,
-                                      row_count=n)
     order = [F.asc("hora"), F.asc("id_lectura")] + [F.asc_nulls_last(c) for c in REST
                                                     if c != "hora" and c in rows.columns]
+    bucketed = add_sequence_bucket(rows, order, buckets, repeats=True)
+    n = bucketed.count()
+    step = n // target if n > target else 1
     placed = sequence_positions(bucketed, order)
     if step > 1:
         placed = placed.filter(F.col("posicion") % F.lit(step) == 0)

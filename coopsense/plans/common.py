@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coopsense.operators.cleaning import drop_duplicate_readings, filter_valid_ranges
 from coopsense.operators.features import complete_features, derive_features
-from coopsense.operators.ordering import DEFAULT_BUCKET_ROWS
 from coopsense.session import shared_dir, work_dir
 from coopsense.sources.tables import read_readings, read_table
 
@@ -39,16 +38,12 @@ def valid_readings_of(raw: DataFrame) -> DataFrame:
     return filter_valid_ranges(drop_duplicate_readings(raw)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def training_features_of(raw: DataFrame, rows_per_bucket: int = DEFAULT_BUCKET_ROWS, min_buckets: int | None = None,
-                         partition_cols: tuple = (), required: bool = False) -> DataFrame:
+def training_features_of(raw: DataFrame, partition_cols: tuple = (), required: bool = False) -> DataFrame:
     """Complete training features of stored readings, cached for the fit and score passes.
 
     ``required`` makes it an error that no valid reading remains, for jobs that fit a model.
     """
     valid = valid_readings_of(raw)
-    n = valid.count()
-    if n == 0 and required:
+    if required and valid.isEmpty():
         raise ValueError("no valid readings remain after the range filter")
-    feats = derive_features(valid, partition_cols=partition_cols, rows_per_bucket=rows_per_bucket,
-                            min_buckets=min_buckets, row_count=n)
-    return complete_features(feats).persist(StorageLevel.MEMORY_AND_DISK)
+    return complete_features(derive_features(valid, partition_cols=partition_cols)).persist(StorageLevel.MEMORY_AND_DISK)

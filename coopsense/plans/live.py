@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from coopsense.operators import alerts as al
 from coopsense.operators.forest import forest_from_tables
 from coopsense.operators.scaling import scaler_params
-from coopsense.plans.common import output_dir, readings, table, table_path
+from coopsense.plans.common import output_dir, readings, table
 from coopsense.schema import ALERTS_SCHEMA, CONTEXT_ROWS, PAGE_SIZE
-from coopsense.sources.tables import is_folder
-from coopsense.streaming.live import LiveScorer, land_backlog, run_stream, seed_context
+from coopsense.sources.sinks import append_alerts
+from coopsense.streaming.live import LOT_PAGES, LiveScorer, follow_readings, land_backlog, run_stream, seed_context
 
 ALERT_OUTPUT = [f.name for f in ALERTS_SCHEMA.fields]
 
@@ -68,18 +68,15 @@ BEFORE_ALL = -(2**63)
 
 
 def live_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, score: bool = True,
-                start_after: int = BEFORE_ALL, job: str = "live_stream") -> LiveScorer:
-    """Replay the stored readings as a stream from ``start_after`` and return the scorer with its outputs."""
+                start_after: int = BEFORE_ALL, job: str = "live_stream", pages: int = LOT_PAGES,
+                alerts_target: str | None = None) -> LiveScorer:
+    """Stream the stored readings from ``start_after`` on, ``pages`` pages a micro-batch, and return the scorer with its outputs."""
     out = output_dir(spark, job, out_dir)
     scaler, forest = _models(spark, data_dir) if score else (None, None)
-    stored = readings(spark, data_dir)
-    initial = seed_context(stored, start_after, CONTEXT_ROWS) if start_after > BEFORE_ALL else None
-    scorer = LiveScorer(spark, f"{out}/salida", scaler, forest, start_after=start_after, initial_context=initial)
-    path = table_path(data_dir, "lecturas")
-    if is_folder(spark, path):
-        run_stream(spark, path, scorer, f"{out}/checkpoint")
-    else:
-        run_stream(spark, data_dir, scorer, f"{out}/checkpoint", file_pattern="lecturas.parquet")
+    initial = seed_context(readings(spark, data_dir), start_after, CONTEXT_ROWS) if start_after > BEFORE_ALL else None
+    scorer = LiveScorer(spark, f"{out}/salida", scaler, forest, start_after=start_after, initial_context=initial,
+                        alerts_target=alerts_target)
+    follow_readings(spark, lambda: readings(spark, data_dir), scorer, out, pages)
     return scorer
 
 
@@ -107,6 +104,29 @@ def monitor_live_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     return scorer.read("alerts").select(*ALERT_OUTPUT)
 
 
+def extend_alerts(spark: SparkSession, data_dir: str, alerts_table: str, out_dir: str | None = None,
+                  pages: int = LOT_PAGES) -> None:
+    """Score the readings above the largest id in ``alerts_table`` and append the flagged ones to it.
+
+    The table is the only memory between runs.
+    """
+    start = al.high_water_mark(spark.read.parquet(alerts_table))
+    live_stream(spark, data_dir, out_dir, start_after=start, job="extend_alerts", pages=pages, alerts_target=alerts_table)
+
+
+def extend_alerts_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a shared alerts table up to date over two live runs, each starting after the alerts already in it.
+
+    The shared table starts as a copy of the stored alerts.
+    """
+    out = output_dir(spark, "extend_alerts_table", out_dir)
+    shared = f"{out}/alertas_tiempo_real"
+    append_alerts(table(spark, data_dir, "alertas_tiempo_real").select(*ALERT_OUTPUT), shared)
+    for run in (1, 2):
+        extend_alerts(spark, data_dir, shared, f"{out}/corrida_{run}")
+    return spark.read.parquet(shared)
+
+
 def resume_monitor_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop and restart the monitor, with one crashed page on the way, without losing or repeating alerts.
 

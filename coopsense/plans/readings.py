@@ -69,7 +69,7 @@ def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrived after later-measured ones, with the delay in seconds."""
-    return cleaning.late_arrivals(cleaning.drop_duplicate_readings(readings(spark, data_dir)))
+    return cleaning.late_arrivals(readings(spark, data_dir))
 
 
 def invalid_share_by_module(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ distributed batch jobs:
   more than a chunk's page tails and the driver never holds more than a
   chunk's page boundaries.
 
+A stored table is followed in lots (:func:`follow_readings`): each micro-batch
+holds the next pages by their range of ids.
+
 Outputs (features, scores, alerts, per-page counts) are written under
 ``<name>/batch=N/chunk=C``. A batch whose state is complete is skipped when replayed;
 a failed batch is retried whole: outputs it completed are kept and partial
@@ -31,18 +34,20 @@ streaming checkpoint records which micro-batches committed.
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Callable
 from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from coopsense.operators.alerts import nth_distinct_id
 from coopsense.operators.cleaning import filter_valid_ranges
 from coopsense.operators.features import complete_features, derive_features
 from coopsense.operators.forest import Forest, score_rows
-from coopsense.operators.ordering import DEFAULT_BUCKET_ROWS, add_sequence_bucket, sequence_positions, with_preceding_rows
+from coopsense.operators.ordering import add_sequence_bucket, sequence_positions, with_preceding_rows
 from coopsense.operators.scaling import standardized_columns
 from coopsense.schema import ALERTS_SCHEMA, CONTEXT_ROWS, PAGE_SIZE, READINGS_SCHEMA, SENSORS
 from coopsense.sources.sinks import append_alerts
@@ -51,6 +56,8 @@ from coopsense.sources.tables import path_exists, read_table
 VALID_COLUMNS = ["id_lectura", "modulo", "hora"] + SENSORS
 # Pages scored together in one pass; bounds the page tails ranked in one task.
 CHUNK_PAGES = 2000
+# Pages landed at once for the stream; a micro-batch holds no more.
+LOT_PAGES = 200
 # Order of the carried context: newest ids first.
 CONTEXT_ORDER = ["id_lectura", "hora", "modulo"] + SENSORS
 
@@ -81,7 +88,7 @@ class LiveScorer:
 
     def __init__(self, spark: SparkSession, out_dir: str, scaler: dict | None = None, forest: Forest | None = None,
                  start_after: int = 0, initial_context: DataFrame | None = None, page_size: int = PAGE_SIZE,
-                 context_rows: int = CONTEXT_ROWS, rows_per_bucket: int = DEFAULT_BUCKET_ROWS,
+                 context_rows: int = CONTEXT_ROWS,
                  clock: Callable[[], datetime] | None = None,
                  after_write: Callable[[str, int], None] | None = None, chunk_pages: int = CHUNK_PAGES,
                  alerts_target: str | None = None, alerts_options: dict | None = None):
@@ -92,8 +99,7 @@ class LiveScorer:
         self.start_after = int(start_after)
         self.page_size = int(page_size)
         self.context_rows = int(context_rows)
-        self.rows_per_bucket = rows_per_bucket
-        self.clock = clock or datetime.now
+        self.clock = clock
         self.initial_context = initial_context
         self.after_write = after_write
         self.chunk_pages = int(chunk_pages)
@@ -126,19 +132,13 @@ class LiveScorer:
             context = spark.createDataFrame([], READINGS_SCHEMA).select(*VALID_COLUMNS)
         return context, self.start_after, 0
 
-    def _id_positions(self, new: DataFrame) -> tuple[DataFrame | None, int]:
+    def _id_positions(self, new: DataFrame) -> tuple[DataFrame, int]:
         """Distinct ids of the batch with their 0-based rank, cached; and their count."""
-        ids = new.select("id_lectura").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-        n = ids.count()
-        if n == 0:
-            ids.unpersist()
-            return None, 0
-        key = F.col("id_lectura")
-        bucketed, _ = add_sequence_bucket(ids, key.cast("double"), key, self.rows_per_bucket, row_count=n)
+        bucketed = add_sequence_bucket(new.select("id_lectura").distinct(), ["id_lectura"])
         placed = sequence_positions(bucketed, ["id_lectura"]).select("id_lectura", "posicion") \
             .persist(StorageLevel.MEMORY_AND_DISK)
-        placed.count()
-        ids.unpersist()
+        n = placed.count()
+        bucketed.unpersist()
         return placed, n
 
     def _with_pages(self, new: DataFrame, starts: list[int], last_page: int) -> DataFrame:
@@ -179,7 +179,7 @@ class LiveScorer:
             if after:
                 part = part.filter(F.col("id_lectura") < F.lit(after[0]))
             rows = self._with_pages(part, starts, last_page + first)
-            context = self._score_pages(rows, context, last_page + first, batch_id, chunk, self.clock())
+            context = self._score_pages(rows, context, last_page + first, batch_id, chunk)
         self._empty_chunks(batch_id, -(-pages // self.chunk_pages))
         self._write(context, "state", batch_id, "/context")
         top = new.agg(F.max("id_lectura").alias("m")).first()["m"]
@@ -187,8 +187,7 @@ class LiveScorer:
             [(int(top) if top is not None else last_id, last_page + pages)], "last_id bigint, last_page bigint")
         self._write(meta.coalesce(1), "state", batch_id, "/meta")
         new.unpersist()
-        if placed is not None:
-            placed.unpersist()
+        placed.unpersist()
 
     def _empty_chunks(self, batch_id: int, first: int) -> None:
         """Replace the chunks from ``first`` on, which only a failed attempt with smaller chunks can have left, by empty ones."""
@@ -200,8 +199,7 @@ class LiveScorer:
                     self.spark.createDataFrame([], self.spark.read.parquet(kept).schema).write.mode("overwrite").parquet(path)
                 chunk += 1
 
-    def _score_pages(self, rows: DataFrame, context: DataFrame, base_page: int, batch_id: int, chunk: int,
-                     detected: datetime) -> DataFrame:
+    def _score_pages(self, rows: DataFrame, context: DataFrame, base_page: int, batch_id: int, chunk: int) -> DataFrame:
         """Features, scores, alerts and counts of consecutive pages; returns the context after them."""
         spark = self.spark
         suffix = f"/chunk={chunk}"
@@ -211,8 +209,7 @@ class LiveScorer:
         pool = valid.unionByName(carried)
         seq = with_preceding_rows(pool, CONTEXT_ORDER, self.context_rows, (), "pagina", flag="_hist")
         seq = seq.filter(~(F.col("_state") & ~F.col("_hist"))).persist(StorageLevel.MEMORY_AND_DISK)
-        feats = derive_features(seq, partition_cols=["pagina"], first_delta=0.0, keep=["_hist"],
-                                rows_per_bucket=self.rows_per_bucket)
+        feats = derive_features(seq, partition_cols=["pagina"], first_delta=0.0, keep=["_hist"], repeats=True)
         feats = complete_features(feats.filter(~F.col("_hist")).drop("_hist")).persist(StorageLevel.MEMORY_AND_DISK)
         self._write(feats, "features", batch_id, suffix)
 
@@ -223,9 +220,9 @@ class LiveScorer:
         if self.forest is not None and self.scaler is not None:
             zcols = standardized_columns(self.scaler, self.forest.features)
             keep = ["id_lectura", "modulo", "hora"] + SENSORS + ["pagina"]
-            scores = score_rows(feats, self.forest, zcols, keep=keep).persist(StorageLevel.MEMORY_AND_DISK)
+            scores = score_rows(feats, self.forest, zcols, keep=keep).withColumn("_at", self._now()).persist(StorageLevel.MEMORY_AND_DISK)
             self._write(scores.select(*keep, "anomalia", "anomaly_score"), "scores", batch_id, suffix)
-            stamp = F.lit(detected.isoformat(sep=" ")).cast("timestamp_ntz")
+            stamp = F.max("_at").over(Window.partitionBy("pagina"))
             alerts = scores.filter(F.col("anomalia") == 1).select(
                 "id_lectura", "hora", F.col("modulo").cast("string").alias("modulo"), *SENSORS, "anomaly_score",
                 stamp.alias("detectado_en"), "pagina")
@@ -251,6 +248,12 @@ class LiveScorer:
             df.unpersist()
         return spark.createDataFrame(newest, schema)
 
+    def _now(self) -> Column:
+        """The wall-clock time at which a row is scored (Spark's own functions give the query's start), or the given clock's."""
+        if self.clock is not None:
+            return F.lit(self.clock().isoformat(sep=" ")).cast("timestamp_ntz")
+        return F.java_method(F.lit("java.time.LocalDateTime"), F.lit("now")).cast("timestamp_ntz")
+
     def _publish_alerts(self, alerts: DataFrame) -> None:
         """Append a chunk's alerts to the alert table, skipping readings it already holds.
 
@@ -272,7 +275,13 @@ class LiveScorer:
         append_alerts(alerts.select(*[f.name for f in ALERTS_SCHEMA.fields]), target, table, **options)
 
     def read(self, name: str) -> DataFrame:
-        """All micro-batches' rows of one output (features, scores, alerts, counts)."""
+        """All micro-batches' rows of one output (features, scores, alerts, counts); none when no reading came."""
+        if not path_exists(self.spark, f"{self.out}/{name}"):
+            blank = LiveScorer(self.spark, f"{self.out}/sin_lecturas", self.scaler, self.forest)
+            if not path_exists(self.spark, blank.path(name, 0)):
+                empty = self.spark.createDataFrame([], READINGS_SCHEMA)
+                blank._score_pages(empty.withColumn("pagina", F.lit(0).cast("bigint")), empty.select(*VALID_COLUMNS), 0, 0, 0)
+            return blank.read(name)
         return self.spark.read.parquet(f"{self.out}/{name}").drop("batch", "chunk")
 
 
@@ -314,25 +323,48 @@ def land_backlog(readings: DataFrame, after_id: int, folder: str, lot: int, page
     """Land the readings above ``after_id`` as one lot of files for the stream.
 
     With ``pages``, only the rows of the next ``pages`` pages (of
-    ``page_size`` distinct ids) are landed, as one id-sorted file, so a stream
-    may take one file per micro-batch. Without ``pages`` the lot may span many
-    files and must be consumed whole (no ``maxFilesPerTrigger``). Returns the
-    largest id landed (``after_id`` when nothing was).
+    ``page_size`` distinct ids) are landed, read by their range of ids. A lot is
+    written in parallel and consumed whole, so let the stream run only between
+    lots. Returns the largest id landed (``after_id`` when nothing was).
     """
-    backlog = readings.filter(F.col("id_lectura") > F.lit(int(after_id)))
-    if pages:
-        ids = backlog.select("id_lectura").distinct()
-        n = ids.count()
-        if n > pages * page_size:
-            key = F.col("id_lectura")
-            bucketed, _ = add_sequence_bucket(ids, key.cast("double"), key, DEFAULT_BUCKET_ROWS, row_count=n)
-            placed = sequence_positions(bucketed, ["id_lectura"])
-            last = placed.filter(F.col("posicion") == pages * page_size - 1).first()["id_lectura"]
-            backlog = backlog.filter(F.col("id_lectura") <= F.lit(int(last)))
-    top = backlog.agg(F.max("id_lectura")).first()[0]
-    if top is None:
+    key = F.col("id_lectura")
+    backlog = readings.filter(key > F.lit(int(after_id)))
+    last = nth_distinct_id(readings, int(after_id), pages * page_size) if pages else backlog.agg(F.max(key)).first()[0]
+    if last is None:
         return int(after_id)
-    if pages:
-        backlog = backlog.coalesce(1).sortWithinPartitions("id_lectura")
-    backlog.write.mode("errorifexists").parquet(f"{folder.rstrip('/')}/lote_{lot:06d}")
-    return int(top)
+    backlog.filter(key <= F.lit(int(last))).write.mode("errorifexists").parquet(lot_path(folder, lot))
+    return int(last)
+
+
+def lot_path(folder: str, lot: int) -> str:
+    return f"{folder.rstrip('/')}/lote_{lot:06d}"
+
+
+def follow_readings(spark: SparkSession, stored: Callable[[], DataFrame], scorer: LiveScorer, folder: str,
+                    pages: int = LOT_PAGES, interval: float | None = None) -> None:
+    """Score the readings of a stored table in micro-batches of at most ``pages`` pages, in id order.
+
+    Each turn lands the next range of ids as a lot and lets the stream consume
+    it, whether the table is one file or many. ``stored`` reads the table anew,
+    so readings stored meanwhile are seen. Returns when none is left, or, with
+    ``interval``, waits that many seconds and looks again for ever. A run
+    resumes from ``folder``, which holds lots and checkpoint.
+    """
+    landing, lot, last = f"{folder}/landing", 0, scorer.start_after
+    run = lambda: run_stream(spark, f"{landing}/lote_*", scorer, f"{folder}/checkpoint")
+    while path_exists(spark, lot_path(landing, lot + 1)):
+        lot += 1
+    if lot:
+        if not path_exists(spark, f"{lot_path(landing, lot)}/_SUCCESS"):
+            raise RuntimeError(f"{lot_path(landing, lot)} was not landed completely; continue in a new folder")
+        last = spark.read.parquet(lot_path(landing, lot)).agg(F.max("id_lectura")).first()[0]
+        run()
+    while True:
+        landed = land_backlog(stored(), last, landing, lot + 1, pages, scorer.page_size)
+        if landed > last:
+            lot, last = lot + 1, landed
+            run()
+        elif interval is None:
+            return
+        else:
+            time.sleep(interval)

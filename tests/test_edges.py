@@ -21,7 +21,8 @@ def readings(spark, rows):
 def test_no_valid_reading_fails(spark):
     df = readings(spark, [(1, 1, T0, 90.0, 50.0, None, 1.0, 1.0, 1.0)])
     with pytest.raises(ValueError, match="valid"):
-        training_features_of(df)
+        training_features_of(df, required=True)
+    assert training_features_of(df).count() == 0
 
 
 def test_single_valid_reading_leaves_no_training_row(spark):

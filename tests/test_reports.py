@@ -58,7 +58,7 @@ def test_downsample_keeps_every_step(spark, n, kept):
         F.date_format(F.timestamp_seconds(F.col("id") * 10), "yyyy-MM-dd HH:mm:ss").alias("hora"),
         *[F.lit(1.0).alias(c) for c in ["temperatura", "humedad", "co", "co2", "nh3"]],
         F.lit("0").alias("anomalia"), F.lit(0.1).alias("anomaly_score"))
-    out = rp.downsample_series(rp.load_scored_results(base), rows_per_bucket=20000)
+    out = rp.downsample_series(rp.load_scored_results(base), buckets=7)
     assert out.count() == kept
     assert out.agg(F.min("posicion")).first()[0] == 0
 

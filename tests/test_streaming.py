@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from coopsense.operators import forest as fo
+from coopsense.operators.alerts import nth_distinct_id
 from coopsense.schema import FEATURES, READINGS_SCHEMA
-from coopsense.streaming.live import LiveScorer, land_backlog, run_stream
+from coopsense.streaming.live import LiveScorer, follow_readings, land_backlog, run_stream
 from test_features import WORKED, at
 
 EXPECTED_LIVE = {1: (20, 400, 0, 0), 2: (21, 410, 2, 20), 4: (22, 410, 2, -10), 5: (20.25, 420, -9, 40),
@@ -88,17 +89,16 @@ def test_restart_and_retry_add_no_duplicate_alerts(spark, tmp_path):
         if name.startswith("alerts") and batch_id == 1:
             raise RuntimeError("made-up failure while writing a page")
 
+    source, out, cp = str(tmp_path / "in_b" / "lote_*"), str(tmp_path / "b"), str(tmp_path / "cp_b")
     first = land_backlog(stored, 0, str(tmp_path / "in_b"), lot=1, pages=1)
+    run_stream(spark, source, LiveScorer(spark, out, scaler, forest, after_write=crash), cp)
     second = land_backlog(stored, first, str(tmp_path / "in_b"), lot=2, pages=1)
-    source = str(tmp_path / "in_b" / "lote_*")
-    out, cp = str(tmp_path / "b"), str(tmp_path / "cp_b")
     with pytest.raises(StreamingQueryException):
-        run_stream(spark, source, LiveScorer(spark, out, scaler, forest, after_write=crash), cp,
-                   max_files_per_trigger=1)
-    run_stream(spark, source, LiveScorer(spark, out, scaler, forest), cp, max_files_per_trigger=1)
+        run_stream(spark, source, LiveScorer(spark, out, scaler, forest, after_write=crash), cp)
+    run_stream(spark, source, LiveScorer(spark, out, scaler, forest), cp)
     land_backlog(stored, second, str(tmp_path / "in_b"), lot=3, pages=1)
     resumed = LiveScorer(spark, out, scaler, forest)
-    run_stream(spark, source, resumed, cp, max_files_per_trigger=1)
+    run_stream(spark, source, resumed, cp)
     got = resumed.read("alerts").drop("detectado_en").toPandas()
     key = ["id_lectura", "anomaly_score"]
     pd.testing.assert_frame_equal(got.sort_values(key).reset_index(drop=True)[expected.columns],
@@ -157,3 +157,46 @@ def test_chunked_pages_equal_one_pass(spark, tmp_path):
     ca, cb = (outputs[c][1].sort_values("pagina").reset_index(drop=True) for c in (1, 2000))
     assert list(ca["pagina"]) == list(range(1, 10))
     pd.testing.assert_frame_equal(ca, cb[ca.columns])
+
+
+@pytest.mark.parametrize("files", [1, 7])
+def test_bounded_batches_equal_one_and_read_each_id_once(spark, tmp_path, files):
+    """One page a micro-batch, from one file or many, with readings stored while the run goes on."""
+    scaler, forest = model(spark)
+    stored = readings(spark, n=5200)
+    table = str(tmp_path / "lecturas")
+    stored.filter("id_lectura <= 4000").repartition(files).write.parquet(table)
+    added = []
+
+    def add_later(name, batch_id):
+        if name.startswith("state") and not added:
+            added.append(stored.filter("id_lectura > 4000").write.mode("append").parquet(table))
+
+    paged = LiveScorer(spark, str(tmp_path / "paged"), scaler, forest, page_size=1000, after_write=add_later)
+    follow_readings(spark, lambda: spark.read.parquet(table), paged, str(tmp_path / "run"), pages=1)
+    whole = LiveScorer(spark, str(tmp_path / "whole"), scaler, forest, page_size=1000)
+    follow_readings(spark, lambda: stored, whole, str(tmp_path / "run2"))
+    assert [r["leidas"] for r in paged.read("counts").orderBy("pagina").collect()] == [1000] * 5 + [200]
+    assert spark.read.parquet(str(tmp_path / "paged" / "state" / "batch=*" / "meta")).count() == 6
+    key = ["id_lectura", "anomaly_score"]
+    a, b = (s.read("scores").toPandas().sort_values(key).reset_index(drop=True) for s in (paged, whole))
+    pd.testing.assert_frame_equal(a, b[a.columns])
+
+
+def test_nothing_to_read_gives_empty_outputs(spark, tmp_path):
+    scaler, forest = model(spark)
+    scorer = LiveScorer(spark, str(tmp_path / "out"), scaler, forest, start_after=100)
+    follow_readings(spark, lambda: readings(spark, n=100), scorer, str(tmp_path / "run"))
+    assert scorer.read("alerts").count() == scorer.read("counts").count() == 0
+    assert "detectado_en" in scorer.read("alerts").columns
+
+
+@pytest.mark.parametrize("above", [True, False])
+def test_nth_distinct_id_equals_sorting(spark, above):
+    """Dense, repeated, sparse and far-apart ids."""
+    ids = [*range(1, 400), *range(50, 90), 10_000, *range(2**40, 2**40 + 3000, 7), 2**62]
+    df = spark.createDataFrame([(i,) for i in ids], "id_lectura long")
+    for cursor in (-2**63, 0, 120, 10_000, 2**40 + 5, 2**62):
+        ahead = sorted({i for i in ids if (i > cursor) == above}, reverse=not above)
+        for n in (1, 60, 500, 5000):
+            assert nth_distinct_id(df, cursor, n, above) == (ahead[min(n, len(ahead)) - 1] if ahead else None), (cursor, n)

@@ -65,3 +65,18 @@ def test_report_tables_hold_each_report(spark, sf001):
     assert listed["02_estadisticas_variables"] == 2 * len(SENSORS)
     assert listed["05_anomalias_por_modulo"] == reporting.anomalies_by_module(spark, sf001).count()
     assert listed["07_variables_mas_alejadas"] == 11
+
+
+def test_shared_alerts_table_grows_only_upwards(spark, sf0001, tmp_path):
+    """Alerts of each run lie above all earlier ones; the stored alerts stay; a second run alerts nothing twice."""
+    stored = spark.read.parquet(f"{sf0001}/alertas_tiempo_real.parquet").drop("id")
+    found = live.extend_alerts_table(spark, sf0001, str(tmp_path / "x"))
+    assert found.columns == stored.columns
+    top = stored.agg({"id_lectura": "max"}).first()[0]
+    assert found.filter(f"id_lectura <= {top}").exceptAll(stored).count() == 0 == stored.exceptAll(found).count()
+    new = found.filter(f"id_lectura > {top}").toPandas()
+    expected = live.monitor_live_alerts(spark, sf0001).toPandas()
+    first = spark.read.parquet(str(tmp_path / "x" / "corrida_1" / "salida" / "alerts")).toPandas()
+    assert sorted(first["id_lectura"]) == sorted(expected["id_lectura"])
+    later = new[~new["id_lectura"].isin(first["id_lectura"])]
+    assert len(new) == len(first) + len(later) and (len(later) == 0 or later["id_lectura"].min() > first["id_lectura"].max())
