@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coopsense.functions.features import seconds_between
 from coopsense.functions.parsing import parse_whole_number
 from coopsense.operators.quantiles import exact_quantiles
-from coopsense.schema import CONTEXT_ROWS, PAGE_SIZE
+from coopsense.schema import CONTEXT_ROWS, PAGE_SIZE, SENSORS
 
 ALERT_COLUMNS = ["id", "id_lectura", "hora", "modulo", "temperatura", "humedad", "co", "co2", "nh3",
                  "anomaly_score", "detectado_en"]
@@ -119,3 +119,26 @@ def alert_detection_delay(alerts: DataFrame) -> DataFrame:
     out = moments.join(F.broadcast(mdf), moments["modulo"].eqNullSafe(mdf["modulo"]), "left")
     return (out.select(moments["modulo"], "lecturas", "retraso_medio", "retraso_mediano", "retraso_max")
             .orderBy("modulo"))
+
+
+def flagged_ids(scores: DataFrame) -> DataFrame:
+    """Each reading that some stored score flags, with its lowest non-null flagged score."""
+    return (scores.filter(F.col("anomalia") == 1).groupBy("id_lectura")
+            .agg(F.min(F.nanvl("anomaly_score", F.lit(None))).alias("peor_score")))
+
+
+def missed_alerts(readings: DataFrame, scores: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Distinct readings that batch scoring flagged and live scoring passed without an alert, with their lowest score."""
+    cursor = high_water_mark(alerts)
+    missed = (flagged_ids(scores.filter(F.col("id_lectura") <= F.lit(cursor)))
+              .join(alerts.select("id_lectura").filter(F.col("id_lectura").isNotNull()), "id_lectura", "left_anti"))
+    rows = readings.filter(F.col("id_lectura") <= F.lit(cursor)).join(missed, "id_lectura").dropDuplicates()
+    return rows.select("id_lectura", "modulo", "hora", *SENSORS, "peor_score")
+
+
+def alert_precision_by_module(alerts: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per module: alerted readings, those that the scored history flags too, and their share."""
+    confirmed = flagged_ids(scores).select("id_lectura", F.lit(1).alias("_ok"))
+    return (dedupe_alerts(alerts).select("id_lectura", alert_module().alias("modulo")).join(confirmed, "id_lectura", "left")
+            .groupBy("modulo").agg(F.count("*").alias("lecturas"), F.count("_ok").alias("confirmadas"))
+            .withColumn("precision", F.col("confirmadas") / F.col("lecturas")).orderBy("modulo"))

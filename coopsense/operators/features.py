@@ -87,3 +87,22 @@ def feature_null_profile(features: DataFrame) -> DataFrame:
     wide = cleaned.agg(*[F.count_if(is_missing(c)).cast("bigint").alias(c) for c in FEATURES])
     rows = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("nulos")) for c in FEATURES]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def history_around(valid: DataFrame, new: DataFrame, rows: int = LOOKBACK) -> DataFrame:
+    """The distinct stored readings that the features of ``new`` can see.
+
+    Those from the first to the last time of ``new``, and the ``rows`` readings
+    before; these are sought in ever longer stretches, so older history is not read.
+    """
+    first, last = new.agg(F.min("hora"), F.max("hora")).first()
+    if first is None:
+        return valid.limit(0)
+    during = valid.filter(F.col("hora").between(F.lit(first), F.lit(last))).dropDuplicates()
+    earlier, hours = valid.filter(F.col("hora") < F.lit(first)), 1
+    order = [F.col(c).desc() for c in SEQUENCE_ORDER]
+    while True:
+        near = earlier.filter(F.col("hora") >= F.lit(first) - F.expr(f"interval {hours} hours")).dropDuplicates().orderBy(*order).limit(rows)
+        if near.count() == rows or hours > 10**6:
+            return during.unionByName(near)
+        hours *= 16

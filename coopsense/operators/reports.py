@@ -44,13 +44,12 @@ def load_scored_results(raw: DataFrame) -> DataFrame:
     if "anomalia" not in raw.columns:
         raise ValueError("scored results need an 'anomalia' column")
     types = dict(raw.dtypes)
-    hora = parse_timestamp("hora") if types.get("hora") == "string" else F.col("hora").cast("timestamp_ntz")
     cols = []
     for c in SCORED_COLUMNS:
         if c == "anomalia":
             cols.append(parse_label("anomalia").alias("anomalia"))
-        elif c == "hora":
-            cols.append(hora.alias("hora"))
+        elif c == "hora" and c in raw.columns:
+            cols.append((parse_timestamp(c) if types[c] == "string" else F.col(c).cast("timestamp_ntz")).alias(c))
         elif c in raw.columns and types[c] == "string":
             if c == "id_lectura":
                 cols.append(parse_integer(c, "bigint").alias(c))
@@ -233,8 +232,8 @@ def box_outliers(scored: DataFrame, sensors: list[str] | None = None, stats: Dat
 
 def top_anomalies(scored: DataFrame, k: int = TOP_ANOMALIES) -> DataFrame:
     """The ``k`` flagged rows with the lowest score, ranked, all columns."""
-    order = [F.asc_nulls_last("anomaly_score"), F.asc("id_lectura")] + [F.asc_nulls_last(c) for c in REST
-                                                                       if c != "anomaly_score"]
+    order = [F.asc_nulls_last("anomaly_score")] + [F.asc_nulls_last(c) for c in ["id_lectura", *REST]
+                                                   if c != "anomaly_score" and c in scored.columns]
     top = flagged(scored).orderBy(*order).limit(k)
     cols = [c for c in SCORED_COLUMNS if c in scored.columns]
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rango"), *cols)
@@ -296,3 +295,12 @@ def anomalies_to_publish(scored: DataFrame) -> DataFrame:
     """The flagged rows in the anomalies table layout; the module is stored as text."""
     return flagged(scored).select("hora", F.col("modulo").cast("string").alias("modulo"), *SENSORS,
                                   F.col("anomalia").cast("int").alias("anomalia"), "anomaly_score")
+
+
+def explain_flagged(zscores: DataFrame, scored: DataFrame, features: list[str] | None = None) -> DataFrame:
+    """For each flagged row of z-scores, the feature furthest from normal and its signed z-score; the first one on a tie."""
+    features = features or FEATURES
+    rows = zscores.join(flagged(scored).select("id_lectura").distinct(), "id_lectura", "left_semi")
+    sizes = F.array(*[F.when(~is_missing(c), F.struct(F.abs(F.col(c)).alias("size"), F.lit(-i).alias("first"), F.lit(c).alias("variable"), F.col(c).alias("zscore")))
+                      for i, c in enumerate(features)])
+    return rows.select("id_lectura", F.array_max(sizes).alias("top")).select("id_lectura", "top.variable", "top.zscore")

@@ -39,8 +39,7 @@ def ingest_readings_csv(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def new_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Export rows whose id is not stored yet, identical rows kept once."""
-    known = stored.select("id_lectura").filter("id_lectura IS NOT NULL").distinct()
-    return parsed.join(known, "id_lectura", "left_anti").dropDuplicates()
+    return parsed.join(stored.select("id_lectura"), "id_lectura", "left_anti").dropDuplicates()
 
 
 def merge_into(spark: SparkSession, parsed: DataFrame, target: str) -> DataFrame:

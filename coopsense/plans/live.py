@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coopsense.operators import alerts as al
+from coopsense.operators import alerts as al, spells
 from coopsense.operators.forest import forest_from_tables
 from coopsense.operators.scaling import scaler_params
 from coopsense.plans.common import output_dir, readings, table
+from coopsense.plans.ingest import merge_new_readings
 from coopsense.schema import ALERTS_SCHEMA, CONTEXT_ROWS, PAGE_SIZE
-from coopsense.sources.sinks import append_alerts
+from coopsense.sources.sinks import append_alerts, append_readings
+from coopsense.sources.tables import read_readings
 from coopsense.streaming.live import LOT_PAGES, LiveScorer, follow_readings, land_backlog, run_stream, seed_context
 
 ALERT_OUTPUT = [f.name for f in ALERTS_SCHEMA.fields]
@@ -69,14 +72,20 @@ BEFORE_ALL = -(2**63)
 
 def live_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, score: bool = True,
                 start_after: int = BEFORE_ALL, job: str = "live_stream", pages: int = LOT_PAGES,
-                alerts_target: str | None = None) -> LiveScorer:
-    """Stream the stored readings from ``start_after`` on, ``pages`` pages a micro-batch, and return the scorer with its outputs."""
+                alerts_target: str | None = None, stored: Callable[[], DataFrame] | None = None,
+                again: Callable[[], bool] | None = None) -> LiveScorer:
+    """Stream the stored readings from ``start_after`` on, ``pages`` pages a micro-batch, and return the scorer with its outputs.
+
+    ``stored`` reads another table of readings than that of ``data_dir``; for
+    ``again`` see :func:`coopsense.streaming.follow_readings`.
+    """
     out = output_dir(spark, job, out_dir)
     scaler, forest = _models(spark, data_dir) if score else (None, None)
-    initial = seed_context(readings(spark, data_dir), start_after, CONTEXT_ROWS) if start_after > BEFORE_ALL else None
+    stored = stored or (lambda: readings(spark, data_dir))
+    initial = seed_context(stored(), start_after, CONTEXT_ROWS) if start_after > BEFORE_ALL else None
     scorer = LiveScorer(spark, f"{out}/salida", scaler, forest, start_after=start_after, initial_context=initial,
                         alerts_target=alerts_target)
-    follow_readings(spark, lambda: readings(spark, data_dir), scorer, out, pages)
+    follow_readings(spark, stored, scorer, out, pages, again)
     return scorer
 
 
@@ -127,6 +136,46 @@ def extend_alerts_table(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(shared)
 
 
+def monitor_during_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep one live run going while an export is added to the stored readings; its new readings raise alerts too.
+
+    Works on a copy of the stored readings. Once the run has caught up, the
+    export's new rows are appended to the copy and the run goes on with them.
+    """
+    out = output_dir(spark, "monitor_during_ingest", out_dir)
+    copy = f"{out}/lecturas"
+    append_readings(readings(spark, data_dir), copy)
+    waiting = [True]
+
+    def ingest_once() -> bool:
+        if not waiting:
+            return False
+        waiting.pop()
+        append_readings(merge_new_readings(spark, data_dir, f"{out}/ingesta"), copy)
+        return True
+
+    scorer = live_stream(spark, data_dir, out, start_after=_cursor(spark, data_dir), again=ingest_once,
+                         stored=lambda: read_readings(spark, copy))
+    return scorer.read("alerts").select(*ALERT_OUTPUT)
+
+
+def missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that batch scoring flagged and live scoring passed without an alert."""
+    return al.missed_alerts(readings(spark, data_dir), table(spark, data_dir, "puntuaciones_lecturas"),
+                            table(spark, data_dir, "alertas_tiempo_real"))
+
+
+def alert_precision_by_module(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of alerted readings per module that the scored history flags too."""
+    return al.alert_precision_by_module(table(spark, data_dir, "alertas_tiempo_real"),
+                                        table(spark, data_dir, "puntuaciones_lecturas"))
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of one module that follow each other within an hour, as one incident."""
+    return spells.alert_incidents(table(spark, data_dir, "alertas_tiempo_real"))
+
+
 def resume_monitor_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stop and restart the monitor, with one crashed page on the way, without losing or repeating alerts.
 

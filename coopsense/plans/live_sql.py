@@ -73,3 +73,22 @@ rp AS (SELECT pagina, min(id_lectura) AS primer_id, max(id_lectura) AS ultimo_id
 sp AS (SELECT pagina, count(*) AS puntuadas, sum(anomalia) AS anomalias FROM ls GROUP BY 1)
 SELECT rp.pagina, primer_id, ultimo_id, leidas, coalesce(puntuadas, 0) AS puntuadas, coalesce(anomalias, 0) AS anomalias
 FROM rp LEFT JOIN sp USING (pagina) ORDER BY rp.pagina"""
+
+_FLAGGED = """fl AS (SELECT id_lectura, min(CASE WHEN NOT isnan(anomaly_score) THEN anomaly_score END) AS peor_score
+  FROM puntuaciones_lecturas WHERE anomalia = 1 GROUP BY 1)"""
+
+MISSED_ALERTS = f"""WITH {_FLAGGED}
+SELECT r.id_lectura, modulo, hora, {SENSOR_LIST}, peor_score FROM (SELECT DISTINCT * FROM lecturas) r JOIN fl ON r.id_lectura = fl.id_lectura
+WHERE r.id_lectura <= {CURSOR} AND r.id_lectura NOT IN (SELECT id_lectura FROM alertas_tiempo_real WHERE id_lectura IS NOT NULL)"""
+
+ALERT_PRECISION_BY_MODULE = f"""WITH {_DEDUPED}, {_FLAGGED}
+SELECT {_MODULE} AS modulo, count(*) AS lecturas, count(fl.id_lectura) AS confirmadas, count(fl.id_lectura) / count(*) AS precision
+FROM dd LEFT JOIN fl ON dd.id_lectura = fl.id_lectura GROUP BY 1"""
+
+ALERT_INCIDENTS = f"""WITH {_DEDUPED}, a AS (SELECT {_MODULE} AS m, hora, id_lectura, anomaly_score FROM dd WHERE hora IS NOT NULL),
+s AS (SELECT *, CASE WHEN hora - lag(hora) OVER w <= INTERVAL 60 MINUTE THEN 0 ELSE 1 END AS nuevo FROM a
+  WINDOW w AS (PARTITION BY m ORDER BY hora, id_lectura)),
+n AS (SELECT *, sum(nuevo) OVER (PARTITION BY m ORDER BY hora, id_lectura ROWS UNBOUNDED PRECEDING) AS incidente FROM s)
+SELECT m AS modulo, min(hora) AS inicio, max(hora) AS fin, count(*) AS lecturas,
+  min(CASE WHEN NOT isnan(anomaly_score) THEN anomaly_score END) AS peor_score
+FROM n GROUP BY m, incidente"""

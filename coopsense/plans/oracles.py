@@ -20,6 +20,13 @@ ORACLE_SQL = {
     "module_partitioned_features": readings_sql.MODULE_PARTITIONED_FEATURES,
     "invalid_share_by_module": readings_sql.INVALID_SHARE_BY_MODULE,
     "hourly_sensor_profile": readings_sql.HOURLY_SENSOR_PROFILE,
+    "module_outages": readings_sql.MODULE_OUTAGES,
+    "score_csv_export": training_sql.SCORE_CSV_EXPORT,
+    "feature_drift_by_day": training_sql.FEATURE_DRIFT_BY_DAY,
+    "explain_flagged_readings": reporting_sql.EXPLAIN_FLAGGED_READINGS,
+    "missed_alerts": live_sql.MISSED_ALERTS,
+    "alert_precision_by_module": live_sql.ALERT_PRECISION_BY_MODULE,
+    "alert_incidents": live_sql.ALERT_INCIDENTS,
     "fit_scaler": training_sql.FIT_SCALER,
     "prepare_training_features": training_sql.PREPARE_TRAINING_FEATURES,
     "standardize_with_saved_scaler": training_sql.STANDARDIZE_WITH_SAVED_SCALER,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coopsense.operators import cleaning
+from coopsense.operators import cleaning, spells
 from coopsense.operators.features import derive_features, feature_null_profile as _feature_nulls
 from coopsense.operators.profiles import hourly_sensor_profile as _hourly_profile
 from coopsense.plans.common import readings, training_features_of, valid_readings_of
@@ -80,3 +80,8 @@ def invalid_share_by_module(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean of each sensor per hour of day over the valid readings."""
     return _hourly_profile(valid_readings(spark, data_dir))
+
+
+def module_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of more than an hour in which a module sent no reading."""
+    return spells.module_outages(readings(spark, data_dir))

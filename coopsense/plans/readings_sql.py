@@ -75,3 +75,8 @@ HOURLY_SENSOR_PROFILE = f"""WITH {VALID_CTE}
 SELECT CAST(hour(hora) AS INTEGER) AS hora_dia, count(*) AS lecturas, """ + ", ".join(
     f"avg(CASE WHEN isfinite({s}) THEN {s} END) AS {s}" for s in SENSORS) + """
 FROM v GROUP BY 1 ORDER BY 1"""
+
+MODULE_OUTAGES = """WITH t AS (SELECT DISTINCT modulo, hora FROM lecturas),
+n AS (SELECT modulo, hora AS desde, lead(hora) OVER (PARTITION BY modulo ORDER BY hora) AS siguiente FROM t),
+o AS (SELECT modulo, desde, coalesce(siguiente, (SELECT max(hora) FROM lecturas)) AS hasta, siguiente IS NULL AS abierta FROM n)
+SELECT * FROM o WHERE hasta - desde > INTERVAL 60 MINUTE"""

@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coopsense.operators import reports as rp
+from coopsense.operators.forest import forest_from_tables, score_rows
 from coopsense.plans.common import output_dir, settled, table, table_path
-from coopsense.sources.sinks import append_anomalies, write_report
+from coopsense.schema import FEATURES, SENSORS
+from coopsense.sources.sinks import append_anomalies, write_report, write_table
 from coopsense.sources.tables import read_table, require_path
 
 REPORT_TABLES = [
@@ -32,6 +34,7 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     out = output_dir(spark, "report", out_dir)
+    df = df.persist()  # a few rows, written and returned
     write_report(df, out, name)
     return df
 
@@ -140,31 +143,61 @@ def append_flagged_anomalies(spark: SparkSession, data_dir: str, out_dir: str |
     return rows
 
 
+#: What each report is made from: the columns that the scored table must have, one of them at least where it says "any".
+REPORTS = {
+    REPORT_TABLES[0]: (all, ["anomalia"], rp.anomaly_summary),
+    REPORT_TABLES[1]: (any, SENSORS, rp.sensor_stats_by_label),
+    REPORT_TABLES[2]: (all, ["anomaly_score"], rp.top_anomalies),
+    REPORT_TABLES[3]: (all, ["anomaly_score"], rp.score_stats_by_label),
+    REPORT_TABLES[4]: (all, ["modulo"], rp.anomalies_by_module),
+    REPORT_TABLES[5]: (all, ["hora"], rp.anomalies_by_hour),
+}
+
+
 def report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven report tables for the stored scored history and list them with their row counts."""
     out = output_dir(spark, "report_tables", out_dir)
     written = report(spark, table_path(data_dir, "resultados_anomalias"), table_path(data_dir, "datos_normalizados"),
                      out)
-    rows = [(name, spark.read.option("header", "true").csv(path).count()) for name, path in sorted(written.items())]
+    rows = [(name, _rows_written(spark, path)) for name, path in sorted(written.items())]
     return spark.createDataFrame(rows, "tabla string, filas bigint")
 
 
+def _rows_written(spark: SparkSession, path: str) -> int:
+    return spark.read.option("header", "true").csv(path).count()
+
+
 def report(spark: SparkSession, scored_path: str, zscores_path: str | None, out_dir: str,
            fmt: str = "parquet") -> dict[str, str]:
-    """Write the seven report tables for a scored history (and its z-scores, when given)."""
+    """Write the reports that the columns of a scored history (and its z-scores, when given) allow; returns their paths by name."""
     scored = scored_results(spark, scored_path, fmt).persist()
-    tables = {
-        REPORT_TABLES[0]: rp.anomaly_summary(scored),
-        REPORT_TABLES[1]: rp.sensor_stats_by_label(scored),
-        REPORT_TABLES[2]: rp.top_anomalies(scored),
-        REPORT_TABLES[3]: rp.score_stats_by_label(scored),
-        REPORT_TABLES[4]: rp.anomalies_by_module(scored),
-        REPORT_TABLES[5]: rp.anomalies_by_hour(scored),
-    }
+    tables = {name: make(scored) for name, (enough, needed, make) in REPORTS.items() if enough(c in scored.columns for c in needed)}
     if zscores_path:
         options = {"header": "true", "inferSchema": "true"} if fmt == "csv" else {}
         z = read_table(spark, zscores_path, fmt, **options)
-        tables[REPORT_TABLES[6]] = rp.feature_deviation(z, scored)
+        features = [c for c in FEATURES if c in z.columns]
+        if features and "id_lectura" in z.columns and "id_lectura" in scored.columns:
+            tables[REPORT_TABLES[6]] = rp.feature_deviation(z, scored, features)
     written = {name: write_report(df, out_dir, name) for name, df in tables.items()}
     scored.unpersist()
     return written
+
+
+def report_scored_zscores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the stored z-scores with the saved forest and write every report that their columns allow.
+
+    Lists all seven reports: whether each was written, and its rows.
+    """
+    out = output_dir(spark, "report_scored_zscores", out_dir)
+    forest = forest_from_tables(table(spark, data_dir, "bosque_nodos"), table(spark, data_dir, "bosque_meta"))
+    z = table(spark, data_dir, "datos_normalizados")
+    scored = f"{out}/resultados"
+    write_table(score_rows(z, forest, keep=z.columns).drop("longitud_media", "raw_score"), scored)
+    written = report(spark, scored, scored, out)
+    rows = [(name, name in written, _rows_written(spark, written[name]) if name in written else None) for name in REPORT_TABLES]
+    return spark.createDataFrame(rows, "informe string, escrito boolean, filas bigint")
+
+
+def explain_flagged_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature furthest from normal of each flagged reading."""
+    return rp.explain_flagged(table(spark, data_dir, "datos_normalizados"), _scored(spark, data_dir))

@@ -108,3 +108,10 @@ WHERE posicion % (CASE WHEN n > 30000 THEN n // 30000 ELSE 1 END) = 0"""
 
 APPEND_FLAGGED_ANOMALIES = f"""WITH {SCORED_CTE}
 SELECT hora, CAST(modulo AS VARCHAR) AS modulo, {SENSOR_LIST}, anomalia, anomaly_score FROM sr WHERE anomalia = 1"""
+
+_SIZES = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE abs({c}) END" for c in FEATURES)
+
+EXPLAIN_FLAGGED_READINGS = f"""WITH {SCORED_CTE},
+z AS (SELECT *, [{_SIZES}] AS s FROM datos_normalizados WHERE id_lectura IN (SELECT id_lectura FROM sr WHERE anomalia = 1)),
+p AS (SELECT *, list_position(s, list_max(s)) AS i FROM z)
+SELECT id_lectura, [{', '.join(f"'{c}'" for c in FEATURES)}][i] AS variable, [{', '.join(FEATURES)}][i] AS zscore FROM p"""

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the scaler, z-score and stored-forest jobs."""
 
+from coopsense.plans.ingest_sql import MERGE_NEW_READINGS
 from coopsense.plans.sql_parts import SENSOR_LIST, TRAINING_CTE, forest_scores_cte, saved_z
 from coopsense.schema import FEATURES
 
@@ -39,3 +40,11 @@ tz AS (SELECT _row, {saved_z('tr')} FROM tr),
 SELECT tr.id_lectura, tr.modulo, tr.hora, {', '.join('tr.' + s for s in SENSOR_LIST.split(', '))},
        CASE WHEN fs.anomaly_score < 0 THEN 1 ELSE 0 END AS anomalia, fs.anomaly_score
 FROM tr JOIN fs ON fs._k = tr._row"""
+
+SCORE_CSV_EXPORT = SCORE_HISTORY_WITH_SAVED_MODEL.replace("WITH RECURSIVE ", f"""WITH RECURSIVE nuevas AS ({MERGE_NEW_READINGS}),
+todas AS (SELECT * FROM lecturas UNION ALL SELECT * FROM nuevas),
+""", 1).replace("SELECT DISTINCT * FROM lecturas)", "SELECT DISTINCT * FROM todas)") + """
+WHERE tr.id_lectura IN (SELECT id_lectura FROM nuevas)"""
+
+FEATURE_DRIFT_BY_DAY = f"WITH {TRAINING_CTE}, z AS (SELECT CAST(hora AS DATE) AS fecha, {saved_z('tf')} FROM tf)\n" + "\nUNION ALL ".join(
+    f"SELECT fecha, '{c}' AS feature, count(*) AS filas, avg({c}) AS media, stddev_pop({c}) AS desviacion FROM z GROUP BY 1" for c in FEATURES)

@@ -8,6 +8,9 @@ without Python per row.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,27 +23,37 @@ from coopsense.sources.tables import require_path
 KEYS = ["id_lectura", "modulo", "hora"]
 
 
-def _header(spark: SparkSession, path: str, fmt: str, encoding: str) -> list[str]:
-    if fmt == "csv":
-        first = spark.read.option("encoding", encoding).text(path).first()
-        if first is None:
-            raise ValueError(f"export {path} is empty")
-        line = first[0].lstrip("﻿")
-        return [name.strip().strip('"') for name in line.split(",")]
-    return spark.read.format(fmt).load(path).columns
+def _names(line: str) -> list[str]:
+    return [name.strip().strip('"') for name in line.lstrip("\ufeff").split(",")]
+
+
+def _files_by_header(spark: SparkSession, path: str, encoding: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files below ``path``, by the column names of their first line."""
+    lines = spark.read.option("encoding", encoding).text(path)
+    starts = (lines.select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+              .where("_metadata.file_block_start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")).collect())
+    if not starts:
+        raise ValueError(f"export {path} is empty")
+    found: dict[tuple[str, ...], list[str]] = {}
+    for r in sorted(starts):
+        found.setdefault(tuple(_names(r["header"])), []).append(unquote(r["file"]))
+    return found
 
 
 def read_export_text(spark: SparkSession, path: str, fmt: str = "csv", encoding: str = "UTF-8") -> DataFrame:
-    """Every line of an export as text columns, names trimmed and lower-cased."""
+    """Every line of an export as text columns, names trimmed and lower-cased.
+
+    ``path`` may be a folder of CSV files whose columns differ in order: each
+    file is read by its own header, and a column that it lacks is null.
+    """
     require_path(spark, path)
-    names = _header(spark, path, fmt, encoding)
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("encoding", encoding).option("mode", "PERMISSIVE") \
-            .option("nullValue", None).option("emptyValue", "").option("maxCharsPerColumn", "-1")
-    raw = reader.format(fmt).load(path)
-    return normalize_columns(raw)
+    text = lambda names: T.StructType([T.StructField(n, T.StringType()) for n in names])
+    if fmt != "csv":
+        return normalize_columns(spark.read.schema(text(spark.read.format(fmt).load(path).columns)).format(fmt).load(path))
+    reader = spark.read.option("header", "true").option("encoding", encoding).option("mode", "PERMISSIVE") \
+        .option("nullValue", None).option("emptyValue", "").option("maxCharsPerColumn", "-1")
+    parts = [normalize_columns(reader.schema(text(names)).csv(files)) for names, files in _files_by_header(spark, path, encoding).items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def parse_readings(text: DataFrame) -> DataFrame:

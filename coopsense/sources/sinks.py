@@ -51,8 +51,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", sort_by: list[st
     out.write.mode("errorifexists").format(fmt).option("header", "true").save(path)
 
 
+#: U+FEFF, which spreadsheets take as the sign of UTF-8 when a file starts with it.
+BYTE_ORDER_MARK = "\ufeff"
+
+
 def write_report(df: DataFrame, folder: str, name: str) -> str:
-    """Write one small report table as a single CSV file with a header; an existing path is an error."""
+    """Write one small report table as a single CSV file with a byte-order mark and a header; an existing path is an error."""
     path = f"{folder.rstrip('/')}/{name}"
-    df.coalesce(1).write.mode("errorifexists").option("header", "true").option("encoding", "UTF-8").csv(path)
+    marked = df.withColumnRenamed(df.columns[0], BYTE_ORDER_MARK + df.columns[0])
+    marked.coalesce(1).write.mode("errorifexists").option("header", "true").option("encoding", "UTF-8").csv(path)
     return path

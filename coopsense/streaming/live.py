@@ -341,14 +341,15 @@ def lot_path(folder: str, lot: int) -> str:
 
 
 def follow_readings(spark: SparkSession, stored: Callable[[], DataFrame], scorer: LiveScorer, folder: str,
-                    pages: int = LOT_PAGES, interval: float | None = None) -> None:
+                    pages: int = LOT_PAGES, again: Callable[[], bool] | None = None) -> None:
     """Score the readings of a stored table in micro-batches of at most ``pages`` pages, in id order.
 
     Each turn lands the next range of ids as a lot and lets the stream consume
     it, whether the table is one file or many. ``stored`` reads the table anew,
-    so readings stored meanwhile are seen. Returns when none is left, or, with
-    ``interval``, waits that many seconds and looks again for ever. A run
-    resumes from ``folder``, which holds lots and checkpoint.
+    so readings stored meanwhile are seen. When none is left, ``again`` decides
+    whether to look once more (:func:`every` waits and goes on for ever); by
+    default the run ends. It resumes from ``folder``, which holds lots and
+    checkpoint.
     """
     landing, lot, last = f"{folder}/landing", 0, scorer.start_after
     run = lambda: run_stream(spark, f"{landing}/lote_*", scorer, f"{folder}/checkpoint")
@@ -364,7 +365,10 @@ def follow_readings(spark: SparkSession, stored: Callable[[], DataFrame], scorer
         if landed > last:
             lot, last = lot + 1, landed
             run()
-        elif interval is None:
+        elif again is None or not again():
             return
-        else:
-            time.sleep(interval)
+
+
+def every(seconds: float) -> Callable[[], bool]:
+    """Look for new readings again after a pause, without end."""
+    return lambda: time.sleep(seconds) is None

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["lecturas", "lecturas_crudas", "alertas_tiempo_real", "resultados_anomalias", "datos_normalizados",
+TABLES = ["lecturas", "puntuaciones_lecturas", "lecturas_crudas", "alertas_tiempo_real", "resultados_anomalias", "datos_normalizados",
           "parametros_escalador", "bosque_nodos", "bosque_meta"]
 
 

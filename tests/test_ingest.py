@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from coopsense.plans.ingest import ingest, merge_into
-from coopsense.sources.exports import read_export_text, read_readings_export, rejected_rows
+from coopsense.sources.exports import parse_readings, read_export_text, read_readings_export, rejected_rows
 
 # A made-up export with padded names, an extra column and faulty values.
 EXPORT = """id_lectura, Modulo ,HORA,Temperatura,Humedad,O2,CO,CO2,NH3,firmware
@@ -55,3 +55,14 @@ def test_merge_is_idempotent(spark, tmp_path):
     assert merge_into(spark, parsed, target).count() == 2
     assert merge_into(spark, parsed, target).count() == 0
     assert spark.read.parquet(target).count() == 2
+
+
+def test_folder_of_files_with_different_column_orders(spark, tmp_path):
+    """Each file is read by its own header; names differ in case and blanks, one file lacks a column."""
+    (tmp_path / "lote 1").mkdir()
+    (tmp_path / "lote 1" / "a.csv").write_text("id_lectura,modulo,hora,temperatura,humedad,o2,co,co2,nh3\n1,2,2026-02-02 10:00:00,20,50,,1,400,3\n")
+    (tmp_path / "lote 1" / "b.csv").write_text("\ufeffNH3, co2 ,CO,o2,humedad,temperatura,HORA,Modulo,id_lectura\n3,400,1,,50,20,2026-02-02 10:00:00,2,2\n")
+    (tmp_path / "lote 1" / "c.csv").write_text("id_lectura,modulo,hora,temperatura,humedad,o2,co,co2\n3,2,2026-02-02 10:00:00,20,50,,1,400\n")
+    rows = parse_readings(read_export_text(spark, str(tmp_path / "lote 1"))).orderBy("id_lectura").collect()
+    assert [r["id_lectura"] for r in rows] == [1, 2, 3]
+    assert tuple(rows[0])[1:] == tuple(rows[1])[1:] and rows[2]["nh3"] is None and rows[0]["nh3"] == 3

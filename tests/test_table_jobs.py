@@ -80,3 +80,33 @@ def test_shared_alerts_table_grows_only_upwards(spark, sf0001, tmp_path):
     assert sorted(first["id_lectura"]) == sorted(expected["id_lectura"])
     later = new[~new["id_lectura"].isin(first["id_lectura"])]
     assert len(new) == len(first) + len(later) and (len(later) == 0 or later["id_lectura"].min() > first["id_lectura"].max())
+
+
+def test_run_goes_on_with_readings_stored_meanwhile(spark, sf0001):
+    """The alerts from before equal a plain run's; the later ones are for readings that only the export has."""
+    found = live.monitor_during_ingest(spark, sf0001).drop("detectado_en").toPandas()
+    plain = live.monitor_live_alerts(spark, sf0001).drop("detectado_en").toPandas()
+    stored = set(spark.read.parquet(f"{sf0001}/lecturas.parquet").toPandas()["id_lectura"])
+    key = ["id_lectura", "anomaly_score"]
+    before = found[found["id_lectura"].isin(stored)].sort_values(key).reset_index(drop=True)
+    pd.testing.assert_frame_equal(before, plain.sort_values(key).reset_index(drop=True))
+
+
+def test_retrained_model_is_compared_on_every_training_row(spark, sf0001, tmp_path):
+    got = {(r[0], r[1]): r[2] for r in training.compare_retrained_model(spark, sf0001, str(tmp_path / "m")).collect()}
+    scored = training.score_history_with_saved_model(spark, sf0001).toPandas()
+    n = len(scored)
+    assert sorted(got) == [(0, 0), (0, 1), (1, 0), (1, 1)] and sum(got.values()) == n
+    assert got[1, 0] + got[1, 1] == scored["anomalia"].sum()
+    assert got[0, 1] + got[1, 1] == math.ceil(0.005 * (n - 1))
+    assert spark.read.parquet(str(tmp_path / "m" / "parametros_escalador")).count() == 11
+
+
+def test_reports_follow_the_columns(spark, sf0001, tmp_path):
+    got = {r["informe"]: (r["escrito"], r["filas"]) for r in reporting.report_scored_zscores(spark, sf0001, str(tmp_path / "r")).collect()}
+    assert got.pop("03_top_50_anomalias")[0]
+    labels = got["04_estadisticas_score"][1]
+    assert got == {"01_resumen_general": (True, 4), "02_estadisticas_variables": (True, 5 * labels), "04_estadisticas_score": (True, labels),
+                   "05_anomalias_por_modulo": (False, None), "06_anomalias_por_hora": (False, None), "07_variables_mas_alejadas": (True, 11)}
+    files = list((tmp_path / "r" / "01_resumen_general").glob("part-*.csv"))
+    assert [f.read_bytes()[:10] for f in files] == [b"\xef\xbb\xbfmetrica"]
