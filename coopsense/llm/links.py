@@ -1,9 +1,10 @@
 """Connected groups of similar items, found without comparing all pairs of a group.
 
 ``linked_groups`` serves every near-duplicate operator. Items that share a
-block key are candidates. Each is first compared with the smallest and the
-largest item of its block only, which joins most large groups at two pairs per
-item. Members that this leaves outside the largest group of their block are then
+block key are candidates. Each is first compared with two items of its block
+only: the one that shares most keys with others, which is close to the centre of
+any group of copies, and the smallest. That joins most large groups at two pairs
+per item. Members that this leaves outside the largest group of their block are then
 compared with all of the block, so every two items of a block are either in one
 group already or compared. Nothing is capped, and no group is gathered in one
 task or on the driver.
@@ -77,7 +78,10 @@ def linked_groups(keys: DataFrame, marks: DataFrame, alike: Callable[[str, str],
     needs. Both tests take the names of two marks or items.
     """
     marks = narrow(marks)
-    ends = narrow(keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last"))
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    met_by = keys.join(shared, "key").groupBy("id").agg(F.sum("n").alias("n"))
+    ends = narrow(keys.join(shared.select("key"), "key").join(met_by, "id").groupBy("key")
+                  .agg(F.min("id").alias("first"), F.max(F.struct("n", "id")).getField("id").alias("centre")))
     side = lambda rows, value, x: rows.select(F.col("id").alias(x), F.col(value).alias(f"{x}_{value}"))
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
 
@@ -86,30 +90,37 @@ def linked_groups(keys: DataFrame, marks: DataFrame, alike: Callable[[str, str],
         met = pairs.join(side(items, "item", "b"), "b").join(side(items, "item", "a"), "a")
         return written(met.repartition(pairs.count() // PAIRS_PER_TASK + 1).where(same("a_item", "b_item")).select("a", "b"))
 
-    met = keys.join(ends, "key").select("id", F.explode(F.array("first", "last")).alias("end")).where("id <> end").select(*ordered("id", "end"))
+    met = keys.join(ends, "key").select("id", F.explode(F.array("first", "centre")).alias("end")).where("id <> end").select(*ordered("id", "end"))
     tried = written(met.join(side(marks, "mark", "a"), "a").join(side(marks, "mark", "b"), "b").where(alike("a_mark", "b_mark")).select("a", "b").distinct())
     found = links(tried)
     groups = components(found)
-    rest = written(loose_pairs(keys.join(ends.select("key"), "key"), marks, groups, alike).select(*ordered("a", "b")).distinct().join(tried, ["a", "b"], "left_anti"))
-    return groups if rest.isEmpty() else components(found.unionByName(links(rest)))
+    rest = loose_links(keys.join(ends.select("key"), "key"), marks, groups, alike, details, same)
+    return groups if rest.isEmpty() else components(found.unionByName(rest))
 
 
-def loose_pairs(keys: DataFrame, marks: DataFrame, groups: DataFrame, alike: Callable[[str, str], Column]) -> DataFrame:
-    """Pairs ``(a, b)`` of one block but different groups whose marks are alike.
+def loose_links(keys: DataFrame, marks: DataFrame, groups: DataFrame, alike: Callable[[str, str], Column],
+                details: Callable[[DataFrame], DataFrame], same: Callable[[str, str], Column]) -> DataFrame:
+    """Links ``(a, b)`` between items of one block but different groups.
 
     Members outside the largest group of their block meet the whole block. Large
-    blocks are dealt over a grid of cells, so that no task holds one whole.
+    blocks are dealt over a grid of cells, so that no task holds one whole. Items
+    travel to the cells and are tested there, each pair in the first block that
+    both share, so a pair becomes a row only if it is a link.
     """
     placed = keys.join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("group"))
     parts = placed.groupBy("key", "group").agg(F.count("*").alias("n"))
     cells = lambda n: F.ceil(n / CELL_ROWS)
     blocks = (parts.groupBy("key").agg(F.max(F.struct("n", "group")).alias("core"), F.sum("n").alias("n")).where("n > core.n")
               .select("key", F.col("core.group").alias("core"), cells(F.col("n") - F.col("core.n")).alias("rows"), cells(F.col("n")).alias("columns")))
-    members = placed.join(blocks, "key").join(marks, "id")
+    members = written(placed.join(blocks, "key"))
+    items = members.groupBy("id").agg(F.collect_list("key").alias("keys")).join(marks, "id").join(written(details(members.select("id").distinct())), "id")
+    members = members.join(written(items), "id")
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
     spread = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
-    named = lambda x: (F.col("id").alias(x), F.col("group").alias(f"{x}_group"), F.col("mark").alias(f"{x}_mark"))
+    named = lambda x: [F.col(c).alias(f"{x}_{c}") for c in ("id", "group", "mark", "item", "keys")]
     left = members.where("`group` <> core").select("key", dealt("rows").alias("row"), spread("columns").alias("column"), *named("a"))
-    right = members.select("key", spread("rows").alias("row"), dealt("columns").alias("column"), *named("b"))
-    return left.join(right, (left.key == right.key) & (left.row == right.row) & (left.column == right.column)
-                     & (F.col("a_group") != F.col("b_group")) & alike("a_mark", "b_mark")).select("a", "b")
+    right = members.select("key", spread("rows").alias("row"), dealt("columns").alias("column"), (F.col("group") == F.col("core")).alias("central"), *named("b"))
+    first_shared = F.array_min(F.array_intersect("a_keys", "b_keys")) == left.key
+    met = left.join(right, (left.key == right.key) & (left.row == right.row) & (left.column == right.column) & (F.col("a_group") != F.col("b_group"))
+                    & (F.col("central") | (F.col("a_id") < F.col("b_id"))) & alike("a_mark", "b_mark") & first_shared & same("a_item", "b_item"))
+    return written(met.select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")))
