@@ -42,8 +42,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected severity of toxic language in every document, learned from the labelled ones."""
     docs = table(spark, data_dir, "documents")
-    labels = table(spark, data_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
-    return toxicity.severity(docs, toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id").where(~held_out())))
+    return toxicity.severity(docs, toxicity.fit(docs, table(spark, data_dir, "labels").where(~held_out())))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ from coopsense.llm.links import written
 from coopsense.session import ship_package
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Lengths of the word beginnings that count as features, and the longest word that does.
-BEGINNINGS, LONGEST = (4, 5, 6), 40
+#: Lengths of the word beginnings that count as features.
+BEGINNINGS = (4, 5, 6)
 #: Features of a larger share of the other documents say nothing about a text's tone.
 COMMON = 0.3
 #: Most words whose features a worker remembers.
@@ -32,7 +32,7 @@ REMEMBERED = 500_000
 
 def word_features(word: str) -> list[str]:
     """A word and its beginnings, each marked with a star."""
-    return [word[:LONGEST], *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)]
+    return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)]
 
 
 @dataclass
@@ -66,23 +66,29 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def sample_words(labelled: DataFrame, per_label: int) -> DataFrame:
-    """``(toxic, features)`` of at most ``per_label`` documents of each label, chosen by a hash of their ids."""
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = labelled.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
-    chosen = written(ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n"))
+def sample_words(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """``(toxic, features)`` of at most ``per_label`` documents of each label, chosen by a hash of their ids.
+
+    The ids are thinned by that hash to about twice as many first, so few rows are ranked and few texts read.
+    """
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    ids = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
+    share = {r["toxic"]: 2 * per_label / r["count"] for r in ids.groupBy("toxic").count().collect()}
+    thin = F.when(F.col("toxic") == 1, share.get(1, 0.0)).otherwise(share.get(0, 0.0))
+    order = Window.partitionBy("toxic").orderBy(hashed, "doc_id")
+    chosen = written(ids.where(hashed < thin * (1 << 30)).withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n"))
 
     @F.pandas_udf("array<string>")
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted({f for w in set(WORD.findall((t or "").lower())) for f in word_features(w)}))
 
-    texts = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return written(texts.select("toxic", features("text").alias("features")))
 
 
-def fit(labelled: DataFrame, per_label: int = 3000, vocabulary: int = 1000, markers: tuple[int, ...] = (8, 16),
+def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, vocabulary: int = 1000, markers: tuple[int, ...] = (8, 16),
         steps: int = 500, sparsity: float = 0.0003) -> SeverityModel | None:
-    """Train on ``labelled(doc_id, text, toxic)`` with ``toxic`` 0 or 1; None without both labels.
+    """Train on the texts of ``docs`` that ``labels(doc_id, toxic)`` calls 0 or 1; None without both labels.
 
     The sample is bounded by ``2 * per_label`` documents and ``vocabulary``
     features: those whose share of toxic documents exceeds their share of others
@@ -90,8 +96,8 @@ def fit(labelled: DataFrame, per_label: int = 3000, vocabulary: int = 1000, mark
     ten times as common in toxic documents: grade 1, and one more from each number
     in ``markers`` on.
     """
-    ship_package(labelled.sparkSession)
-    sample = sample_words(labelled, per_label)
+    ship_package(docs.sparkSession)
+    sample = sample_words(docs, labels, per_label)
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
@@ -109,8 +115,7 @@ def fit(labelled: DataFrame, per_label: int = 3000, vocabulary: int = 1000, mark
     marker = (chosen["toxic"] > 10 * (chosen["other"] + 1 / sizes[0])).to_numpy()
     toxic = rows["toxic"].to_numpy()
     grades = toxic * (1 + np.searchsorted(markers, x[:, marker].sum(axis=1), "right"))
-    balance = np.where(toxic == 1, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean()))
-    weights, thresholds = regress(x, grades, np.ones(len(x)) if sizes[0] > sizes[1] else balance, len(markers) + 1, steps, sparsity)
+    weights, thresholds = regress(x, grades, len(markers) + 1, steps, sparsity)
     cutoff = calibrated(logistic(x @ weights - thresholds[0]), toxic, logistic(-thresholds[0]))
     return SeverityModel({w: float(weights[i]) for w, i in at.items() if weights[i]}, thresholds, cutoff)
 
@@ -123,7 +128,7 @@ def calibrated(chances: np.ndarray, toxic: np.ndarray, least: float, precision:
     return float(min(0.5, usable[-1])) if len(usable) else 0.5
 
 
-def regress(x: np.ndarray, grades: np.ndarray, importance: np.ndarray, levels: int, steps: int, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
+def regress(x: np.ndarray, grades: np.ndarray, levels: int, steps: int, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds by proximal gradient steps with momentum; small weights become 0.
 
     Weights are never negative, so a text without hostile words is never severe,
@@ -138,7 +143,7 @@ def regress(x: np.ndarray, grades: np.ndarray, importance: np.ndarray, levels: i
         edges = np.concatenate([np.ones((len(x), 1)), chance, np.zeros((len(x), 1))], axis=1)
         slope = edges * (1 - edges)
         likely = np.maximum(edges[rows, grades] - edges[rows, grades + 1], 1e-9)
-        pull = importance / len(x) / likely
+        pull = 1 / len(x) / likely
         by_edge = np.zeros_like(edges)
         by_edge[rows, grades], by_edge[rows, grades + 1] = slope[rows, grades] * pull, -slope[rows, grades + 1] * pull
         moved = ahead + rate * (by_edge.sum(axis=1).astype(np.float32) @ x)
