@@ -3,12 +3,14 @@
 An Aho-Corasick automaton over all pieces finds, in one pass over the text, every
 piece that ends at each position; a Viterbi step relaxes the best score there.
 Characters that no piece covers become byte pieces, so decoding gives back the
-exact text. No piece holds a blank after another character, so texts are cut
+exact text. The best sum need not be the segmentation that a BPE model's own
+merges give. No piece holds a blank after another character, so texts are cut
 before blanks and each distinct part is encoded once per worker.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Iterator
@@ -31,6 +33,20 @@ INNER = re.compile("(?<=[a-zA-Z\u00c0-\u024f])(?=[,.!?;:|\n])|(?<=\n)")
 REMEMBERED, LONGEST = 1_000_000, 48
 
 
+def log_chances(scores: list[float]) -> list[float]:
+    """Scores that add up over a text.
+
+    Unigram models hold log-probabilities already. BPE models hold merge ranks
+    (0, -1, -2, ...), which say nothing in sums: two early merges beat one late
+    one of the whole word. Pieces are merged in order of frequency, so by
+    Zipf's law the piece of rank r has a chance in proportion to 1 / (r + 1).
+    """
+    if any(s > 0 or s != int(s) for s in scores):
+        return scores
+    total = math.log(sum(1 / (r + 1) for r in range(len(scores))))
+    return [-math.log(1 - s) - total for s in scores]
+
+
 class PieceTokenizer:
     """Pieces and scores of one model file; built anew in each worker from the file's bytes."""
 
@@ -47,7 +63,7 @@ class PieceTokenizer:
         import sentencepiece
 
         p = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-        self.scores = [p.get_score(i) for i in range(p.get_piece_size())]
+        self.scores = log_chances([p.get_score(i) for i in range(p.get_piece_size())])
         return ["" if p.is_control(i) or p.is_unknown(i) or p.is_unused(i) else int(p.id_to_piece(i)[3:5], 16) if p.is_byte(i)
                 else p.id_to_piece(i).replace(BLANK, " ") for i in range(p.get_piece_size())]
 
