@@ -113,14 +113,20 @@ def best_in_blocks(rows: DataFrame, blocks: list[str], keep: int) -> DataFrame:
         largest = np.abs(vectors).max(axis=1, keepdims=True)
         vectors = vectors / np.exp2(np.floor(np.log2(largest)))  # exact, and keeps squares finite
         lengths = np.sqrt((vectors * vectors).sum(axis=1))
-        q, c = np.flatnonzero(asks), np.flatnonzero(~asks)
-        close = (vectors[q] / lengths[q, None]) @ (vectors[c] / lengths[c, None]).T
-        wide = min(len(c), 2 * keep)
-        top = c[np.argpartition(-close, wide - 1, axis=1)[:, :wide]]
-        score = (vectors[q][:, None, :] * vectors[top]).sum(axis=2) / (lengths[q][:, None] * lengths[top])
-        order = np.lexsort((ids[top], -score), axis=1)[:, :keep]
-        return pd.DataFrame({"query": np.repeat(ids[q], order.shape[1]), "id": ids[np.take_along_axis(top, order, axis=1)].ravel(),
-                             "score": np.take_along_axis(score, order, axis=1).ravel()})
+        units, c, found = vectors / lengths[:, None], np.flatnonzero(~asks), []
+        for q in np.array_split(np.flatnonzero(asks), -(-int(asks.sum()) // 256)):
+            close = units[q] @ units[c].T
+            last = min(len(c), keep) - 1
+            least = -np.partition(-close, last, axis=1)[:, last]
+            row, column = np.nonzero(close >= least[:, None] - 1e-9)  # with all that tie with the last one kept
+            x, y = q[row], c[column]
+            parts = [slice(i, i + 65536) for i in range(0, len(x), 65536)]
+            score = np.concatenate([np.einsum("ij,ij->i", vectors[x[p]], vectors[y[p]]) for p in parts]) / (lengths[x] * lengths[y])
+            order = np.lexsort((ids[y], -score, row))
+            place = np.arange(len(order)) - np.searchsorted(row, row)  # rows keep their places, as they sort first
+            order = order[place < keep]
+            found.append(pd.DataFrame({"query": ids[x[order]], "id": ids[y[order]], "score": score[order]}))
+        return pd.concat(found)
 
     return rows.groupBy(*blocks).applyInPandas(compare, "query long, id long, score double").distinct()
 

@@ -147,6 +147,14 @@ def test_neighbours_match_a_full_scan(spark):
     assert [r["vec_id"] for r in nearest_neighbours.neighbours(few, F.col("vec_id") == 0).orderBy("rank").collect()] == [2, 1]
 
 
+def test_ties_of_scaled_copies_go_to_the_smaller_ids(spark):
+    """Forty copies of one vector, each a power of two times as long, so that all cosines are equal."""
+    v = np.random.default_rng(5).normal(size=8)
+    rows = spark.createDataFrame([(i, (v * 2.0 ** (i % 9)).tolist()) for i in range(41)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours.neighbours(rows, F.col("vec_id").isin(0, 40)).orderBy("query_id", "rank").collect()
+    assert [r["vec_id"] for r in found] == [1, 2, 3, 4, 5, 0, 1, 2, 3, 4]
+
+
 def test_neighbours_are_found_with_second_axes(spark, monkeypatch):
     monkeypatch.setattr(nearest_neighbours, "BUCKET_ROWS", 4)
     x = np.random.default_rng(4).normal(size=(3000, 64))
@@ -173,7 +181,8 @@ def test_mix_meets_its_targets(spark):
 
 def test_severity_grows_with_hostile_words(spark):
     rows = [(i, " ".join(prose(i, 30) + (["grumblefoo", "sneerbar"][:1 + i % 2] if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(300)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled.drop("toxic"), labelled.drop("text"))
     tests = [(1, " ".join(prose(7000, 50))), (2, "grumblefoos, " + " ".join(prose(7001, 50))), (3, "Grumblefoo sneerbar"), (4, None)]
     found = toxicity.severity(spark.createDataFrame(tests, "doc_id long, text string"), model).orderBy("doc_id").collect()
     assert [r["toxic"] for r in found] == [False, True, True, False]
@@ -201,6 +210,30 @@ def test_pieces_give_back_every_text(spark):
     assert [r["text"] for r in piece_tokenizer.decode(encoded, tokenizer).orderBy("doc_id").collect()] == texts
 
 
+def best_sum(tokenizer, text):
+    """The highest total score of any segmentation, piece by piece from each place."""
+    pieces = {p: s for p, s in zip(tokenizer.pieces, tokenizer.scores, strict=True) if isinstance(p, str) and p}
+    best = [0.0] + [-np.inf] * len(text)
+    for start in range(len(text)):
+        for end in range(start + 1, min(len(text), start + 20) + 1):
+            if text[start:end] in pieces:
+                best[end] = max(best[end], best[start] + pieces[text[start:end]])
+    return best[-1]
+
+
+def test_pieces_have_the_best_sum_and_are_as_few_as_the_models_own(spark):
+    import sentencepiece
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    tokenizer, own = piece_tokenizer.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["The library is open to everyone who reads books, and the children learned quickly.", "Der Hund lief über die Straße.",
+             "El niño compró pan en la tienda de la esquina.", "unbelievably counterproductive re-evaluations of 1234 things"]
+    ids = [tokenizer.encode(t).tolist() for t in texts]
+    for text, found in zip(texts, ids, strict=True):
+        assert sum(tokenizer.scores[i] for i in found) == pytest.approx(best_sum(tokenizer, " " + text))
+    assert sum(map(len, ids)) == pytest.approx(sum(len(own.encode(t)) for t in texts), rel=0.03)
+
+
 def test_preferences_share_their_prompt(spark):
     u, a, b = ("user", "hi <|end|>"), ("assistant", "yes"), ("assistant", "no")
     rows = [(1, [u, a], [u, b]), (2, [u, a], [u, a]), (3, [u], [u, a]), (4, None, [a]), (5, [(None, None), a], [(None, None), b])]
