@@ -1,5 +1,5 @@
 """Live scoring of new readings with Structured Streaming."""
 
-from coopsense.streaming.live import LiveScorer, land_backlog, run_stream, seed_context
+from coopsense.streaming.live import LiveScorer, every, follow_readings, land_backlog, run_stream, seed_context
 
-__all__ = ["LiveScorer", "land_backlog", "run_stream", "seed_context"]
+__all__ = ["LiveScorer", "every", "follow_readings", "land_backlog", "run_stream", "seed_context"]
