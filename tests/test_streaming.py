@@ -195,7 +195,7 @@ def test_nothing_to_read_gives_empty_outputs(spark, tmp_path):
 def test_nth_distinct_id_equals_sorting(spark, above):
     """Dense, repeated, sparse and far-apart ids."""
     ids = [*range(1, 400), *range(50, 90), 10_000, *range(2**40, 2**40 + 3000, 7), 2**62]
-    df = spark.createDataFrame([(i,) for i in ids], "id_lectura long")
+    df = spark.createDataFrame([(i,) for i in ids], "id_lectura long").coalesce(1).cache()
     for cursor in (-2**63, 0, 120, 10_000, 2**40 + 5, 2**62):
         ahead = sorted({i for i in ids if (i > cursor) == above}, reverse=not above)
         for n in (1, 60, 500, 5000):
