@@ -41,12 +41,6 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"file not found: {path}")
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder of part files rather than one file."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster file system."""
     try:

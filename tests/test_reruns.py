@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from coopsense.plans import ingest, live, readings, reporting
-from coopsense.streaming import LiveScorer, run_stream
+from coopsense.streaming import LiveScorer
 
 
 @pytest.mark.parametrize("job", [ingest.ingest_readings_csv, ingest.rejected_csv_rows, reporting.append_flagged_anomalies])
