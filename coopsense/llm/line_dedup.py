@@ -2,12 +2,18 @@
 
 Lines are compared in normal form: ASCII letters in lower case, every digit
 alike, punctuation and white space one blank. Equal lines are one class. Classes
-also link when their edit similarity is 0.9 or more. Each of ``SAMPLES`` MinHash
-samples of a line's ``SHINGLE``-byte shingles is a key that brings candidates
-together: a shingle is long enough to be rare, and edits leave some of them
-whole. Counts of letters then rule out most pairs before a text is read: one
-edit changes them by two at most. One occurrence of each connected group stays:
-the first by doc_id and line.
+also link when their edit similarity is 0.9 or more:
+
+* Each line has up to ``KEYS`` keys: the smallest hash among its ``SHINGLE``-byte
+  shingles in each of as many bins. A key also holds where in the line the shingle
+  stands and how long the line is, both roughly, so that common phrases do not
+  bring all lines together.
+* Lines that share a key meet where the key is dealt to, and the distance of their
+  SimHashes decides whether their texts are read and compared.
+* Keys of very many lines, or of many similar ones, are left to ``linked_groups``,
+  which never forms all pairs of a group.
+
+One occurrence of each connected group stays: the first by doc_id and line.
 """
 
 from __future__ import annotations
@@ -20,27 +26,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coopsense.llm import words
-from coopsense.llm.links import linked_groups, narrow, written
-from coopsense.llm.near_duplicates import lists
+from coopsense.llm.links import components, exact_links, linked_groups, narrow, written
 from coopsense.session import ship_package
 
-SHINGLE, SAMPLES = 10, 24
+SHINGLE, KEYS = 8, 12
+#: Parts of a line that a key tells apart, and the ratio of lengths that it does.
+PARTS, RATIO = 12, 1.25
+#: Signed counts of 4-byte shingles that a SimHash is made from, and its bits.
+COUNTS, BITS = 512, 120
+#: Lines with one key that are compared with each other where they meet, and similar earlier ones that one may have there.
+BLOCK_LINES, PARTNERS = 1000, 16
+#: Keys that one task compares, at 28 bytes each, and those that a task gathers before it deals them out.
+TASK_KEYS, HELD_KEYS = 2_000_000, 1_000_000
 #: Bytes as they are compared: punctuation and white space are blanks.
 PLAIN = np.arange(256, dtype=np.uint8)
 PLAIN[65:91] += 32
 PLAIN[48:58] = 48
 PLAIN[:33] = 32
 PLAIN[words.PUNCTUATION] = 32
-_rng = np.random.default_rng(11)
-_FACTOR = _rng.integers(1, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
-_SHIFT = _rng.integers(0, 2**32, SAMPLES, dtype=np.uint32)
+_VOTES = np.random.default_rng(11).standard_normal((COUNTS, BITS)).astype(np.float32)
+_NONE = np.uint64(2**64 - 1)
+_KEY = np.dtype([("key", "<u4"), ("id", "<i8"), ("print", "<u8", 2)])
 
 
-def line_samples(raw: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The MinHash samples of each line, and its length with its letter counts.
+def line_keys(raw: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each line (``_NONE`` for an empty bin) and its fingerprint, two longs.
 
-    The counts are 16 numbers of 16 bits in four longs; all characters beyond
-    ASCII count as one letter.
+    A fingerprint is a SimHash of ``BITS`` bits and, in the last byte, how many
+    bits a similar line may differ in. That bound is measured: of lines with a
+    tenth of their letters changed, about 1 in 100 lie further apart.
     """
     plain = PLAIN[raw]
     blank = plain == 32
@@ -48,60 +62,166 @@ def line_samples(raw: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndar
     at = np.concatenate([[0], np.cumsum(keep)])[cuts]
     plain = plain[keep]
     size = np.diff(at)
-    line = np.repeat(np.arange(len(size)), size)
-    first = (plain & 0xC0) != 0x80  # bytes that begin a character
-    letter = np.where(plain < 128, plain & 15, 0)
-    spoken = first & (plain != 32)
-    counts = np.bincount(line[spoken] * 16 + letter[spoken], minlength=16 * len(size)).reshape(-1, 16)
-    length = np.bincount(line[first], minlength=len(size))
-    marks = np.concatenate([length[:, None], np.minimum(counts, 65535).astype(np.uint16).view(np.int64)], axis=1)
-
-    data = np.concatenate([plain, np.zeros(SHINGLE, np.uint8)]).tobytes()
-    part = lambda start: np.ndarray((len(plain),), np.uint64, data, start, (1,))
-    shingles = (words.mixed(words.mixed(part(0)) + part(SHINGLE - 8)) >> np.uint64(32)).astype(np.uint32)
-    samples = np.zeros((len(size), SAMPLES), np.uint32)
-    full = np.flatnonzero(size)
-    begins, ends = at[full], np.maximum(at[full] + 1, at[full + 1] - SHINGLE + 1)
+    data = np.concatenate([plain, np.zeros(8, np.uint8)]).tobytes()
+    eight = np.ndarray((len(plain),), np.uint64, data, 0, (1,))
+    keys, prints = np.full((len(size), KEYS), _NONE), np.zeros((len(size), 16), np.uint8)
     start = 0
-    while start < len(full):
-        stop = max(start + 1, int(np.searchsorted(begins, begins[start] + (1 << 16))))
-        base = begins[start]
-        x = shingles[base:ends[stop - 1] + 1]
-        x = np.append(x, np.uint32(0)) if len(x) == ends[stop - 1] - base else x
-        places = np.stack([begins[start:stop], ends[start:stop]], axis=1).ravel() - base
-        for k in range(SAMPLES):
-            samples[full[start:stop], k] = np.minimum.reduceat(x * _FACTOR[k] + _SHIFT[k], places)[::2]
+    while start < len(size):
+        stop = min(len(size), start + 4096, max(start + 1, int(np.searchsorted(at, at[start] + (1 << 20)))))
+        n, long, base = stop - start, size[start:stop], at[start]
+        line = np.repeat(np.arange(n), long)
+        place = np.arange(len(line)) - (at[start:stop] - base)[line]
+        part = eight[base:at[stop]]
+
+        vote = ((part & np.uint64(0xFFFFFFFF)) * words._BASE >> np.uint64(54)).astype(np.int64)  # a count and its sign
+        votes = np.bincount(line * (2 * COUNTS) + vote, minlength=n * 2 * COUNTS).reshape(n, COUNTS, 2)
+        votes = votes[:, :, 0] - votes[:, :, 1]
+        votes = (np.sign(votes) * np.sqrt(np.abs(votes))).astype(np.float32)  # else one repeated letter outvotes a line
+        prints[start:stop, :15] = np.packbits(votes @ _VOTES > 0, axis=1)
+        prints[start:stop, 15] = np.maximum(30, 45 - 1.2 * np.log2(np.maximum(long, 40) / 40))
+
+        whole = (place + SHINGLE <= long[line]) | (place == 0)
+        line, place, shingle = line[whole], place[whole], words.mixed(part[whole])
+        share = (shingle >> np.uint64(40)) / 2.0**24  # shifts the borders between parts, for each shingle its own way
+        where = (place * (PARTS / np.maximum(long, 1))[line] + share).astype(np.uint64)
+        least = np.full(n * KEYS, _NONE)
+        slot = ((shingle & np.uint64(0xFFFFFFFF)) * np.uint64(KEYS) >> np.uint64(32)).astype(np.int64)
+        np.minimum.at(least, line * KEYS + slot, words.mixed(shingle + where))
+        least = least.reshape(n, KEYS)
+        length = np.floor(np.log(np.maximum(long, 1))[:, None] / np.log(RATIO) + np.arange(KEYS) / KEYS).astype(np.uint64)
+        keys[start:stop] = np.where(least == _NONE, _NONE, words.mixed(least + length))
         start = stop
-    return samples, marks
+    return keys, prints.view(np.uint64)
+
+
+def read_lines(texts: pa.Array) -> Iterator[tuple]:
+    """For each part of ``texts``: its bytes, its cuts into lines, and text, number, and two hashes of each line with a word.
+
+    Last comes which of the lines have a word.
+    """
+    at = 0
+    for part in words.chunks(texts):
+        raw, offsets = words.text_bytes(part)
+        if len(raw):
+            cuts = np.union1d(np.flatnonzero(raw == 10), offsets)  # a line's break opens the next one
+            found, counts = words.word_hashes(raw, cuts, loose=True)
+            ends = np.cumsum(counts)
+            order = words.powers(int(counts.max(initial=0)) + 1)[0]
+            place = np.arange(len(found)) - np.repeat(ends - counts, counts)
+            sums = np.concatenate([np.zeros((2, 1), np.uint64), np.cumsum([found * order[place], words.mixed(found) * order[place]], axis=1)], axis=1)
+            both = words.mixed(sums[:, ends] - sums[:, ends - counts]).view(np.int64)
+            text = np.searchsorted(offsets, cuts[:-1], "right") - 1
+            line = np.arange(len(text)) - np.searchsorted(cuts, offsets)[text] + (raw[offsets[text]] == 10)
+            keep = counts > 0
+            yield raw, cuts, text[keep] + at, line[keep], both[:, keep], keep
+        at += len(part)
 
 
 def lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, version, line, h1, h2, samples, mark)`` of each line that has a word."""
+    """``(doc_id, version, line, h1, h2)`` of each line that has a word."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for part in words.chunks(batch.column(2)):
-                raw, offsets = words.text_bytes(part)
-                cuts = np.union1d(np.flatnonzero(raw == 10), offsets)  # a line's break opens the next one
-                found, counts = words.word_hashes(raw, cuts, loose=True)
-                ends = np.cumsum(counts)
-                order = words.powers(int(counts.max(initial=0)) + 1)[0]
-                place = np.arange(len(found)) - np.repeat(ends - counts, counts)
-                sums = np.concatenate([np.zeros((2, 1), np.uint64), np.cumsum([found * order[place], words.mixed(found) * order[place]], axis=1)], axis=1)
-                both = words.mixed(sums[:, ends] - sums[:, ends - counts])
-                text = np.searchsorted(offsets, cuts[:-1], "right") - 1
-                line = np.arange(len(text)) - np.searchsorted(cuts, offsets)[text] + (raw[offsets[text]] == 10)
-                keep = counts > 0
-                rows = pa.array(text[keep] + at)
-                samples, marks = line_samples(raw, cuts)
+            for _, _, text, line, both, _ in read_lines(batch.column(2)):
+                rows = pa.array(text)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(line[keep].astype(np.int32)),
-                     *(pa.array(x[keep].view(np.int64)) for x in both), lists(samples[keep].view(np.int32)), lists(marks[keep])],
-                    ["doc_id", "version", "line", "h1", "h2", "samples", "mark"])
-                at += len(part)
+                    [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(line.astype(np.int32)), *map(pa.array, both)],
+                    ["doc_id", "version", "line", "h1", "h2"])
 
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").where("doc_id is not null and text <> ''").mapInArrow(
-        read, "doc_id long, version long, line int, h1 long, h2 long, samples array<int>, mark array<long>")
+        read, "doc_id long, version long, line int, h1 long, h2 long")
+
+
+def meetings(docs: DataFrame, n_lines: int) -> DataFrame:
+    """``(a, b, key, f1, f2)``: pairs of lines with similar fingerprints, and members of dense keys.
+
+    A pair has no ``key``. A member of a key that is left to ``linked_groups`` has
+    no ``b``, but its fingerprint. Lines are named by their first hash. A task that
+    deals out more than ``BLOCK_LINES`` lines with one key sends all but the first
+    of them to any task, marked as dense, so no task receives a common key whole.
+    """
+    homes = n_lines * KEYS // TASK_KEYS + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for raw, cuts, _, _, both, keep in read_lines(batch.column(0)):
+                keys, prints = line_keys(raw, cuts)
+                held.append((both[0], keys[keep], prints[keep]))
+                size += KEYS * len(both[0])
+                if size > HELD_KEYS:
+                    yield from packed(held)
+                    held, size = [], 0
+        if held:
+            yield from packed(held)
+
+    def packed(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        ids, keys, prints = (np.concatenate(x) for x in zip(*held))
+        ids, first = np.unique(ids, return_index=True)
+        line, column = np.nonzero(keys[first] != _NONE)
+        key = keys[first][line, column]
+        order = np.argsort(key, kind="stable")
+        key, line = key[order], line[order]
+        begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))[:len(key)]
+        count = np.diff(np.append(begins, len(key)))
+        common = np.repeat(count > BLOCK_LINES, count)
+        home = ((key >> np.uint64(32)) % np.uint64(homes)).astype(np.int32)
+        rows = np.zeros(len(key), _KEY)
+        rows["key"], rows["id"], rows["print"] = key & np.uint64(0xFFFFFFFF), ids[line], prints[first][line]
+        # A common key's first line tells its home that the key is dense; the home column then names the key's home.
+        witness = np.zeros(len(key), bool)
+        witness[begins] = True
+        target = np.where(common & ~witness, (ids[line] % homes).astype(np.int32), home)
+        group = np.lexsort([common, home, target])
+        marks = np.stack([target, home, common.astype(np.int32)])[:, group]
+        cuts = np.flatnonzero(np.append(True, (marks[:, 1:] != marks[:, :-1]).any(axis=0)))[:len(key)]
+        data = rows[group]
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(m[cuts]) for m in marks[:2]), pa.array(marks[2][cuts] > 0),
+             pa.array([x.tobytes() for x in np.split(data, cuts[1:])] if len(key) else [], pa.binary())], ["target", "home", "dense", "rows"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        homes_of, dense, rows = [], [], []
+        for batch in batches:
+            for home, common, data in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3))):
+                rows.append(np.frombuffer(data, _KEY))
+                homes_of.append(np.full(len(rows[-1]), home, np.int64))
+                dense.append(np.full(len(rows[-1]), common))
+        if rows:
+            rows, dense = np.concatenate(rows), np.concatenate(dense)
+            yield from compared(np.concatenate(homes_of) << 32 | rows["key"].astype(np.int64), rows["id"], rows["print"], dense)
+
+    def compared(key: np.ndarray, ids: np.ndarray, prints: np.ndarray, dense: np.ndarray) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort([ids, key])
+        order = order[np.append(True, (np.diff(key[order]) != 0) | (np.diff(ids[order]) != 0))]
+        key, ids, prints, dense = key[order], ids[order], prints[order], dense[order]
+        begins = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        count = np.diff(np.append(begins, len(key)))
+        block = np.repeat(np.arange(len(begins)), count)
+        crowded = np.logical_or.reduceat(dense, begins) | (count > BLOCK_LINES)
+        reach = prints.view(np.uint8).reshape(-1, 16)[:, 15]
+        bits = prints & np.array([_NONE, _NONE >> np.uint64(8)])
+        partners, pairs = np.zeros(len(key), np.int32), []
+        left, step = np.flatnonzero(~crowded[block]), 1
+        while len(left):
+            left = left[left + step < len(key)]
+            left = left[block[left + step] == block[left]]
+            apart = np.bitwise_count(bits[left] ^ bits[left + step]).sum(axis=1)
+            near = left[apart <= np.maximum(reach[left], reach[left + step])]
+            partners[near + step] += 1
+            pairs.append(np.stack([near, near + step]))
+            step += 1
+        crowded |= np.maximum.reduceat(partners, begins) > PARTNERS
+        pairs = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
+        pairs = np.unique(ids[pairs[:, ~crowded[block[pairs[0]]]]], axis=1)
+        members = np.flatnonzero(crowded[block])
+        names = ["a", "b", "key", "f1", "f2"]
+        none = pa.nulls(pairs.shape[1], pa.int64())
+        yield pa.RecordBatch.from_arrays([*map(pa.array, pairs), none, none, none], names)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[members]), pa.nulls(len(members), pa.int64()), pa.array(key[members]),
+                                          *map(pa.array, prints[members].view(np.int64).T)], names)
+
+    dealt = docs.select("text").where("doc_id is not null and text <> ''").mapInArrow(deal, "target int, home int, dense boolean, rows binary")
+    return dealt.repartitionById(homes, "target").mapInArrow(meet, "a long, b long, key long, f1 long, f2 long")
 
 
 def normal_form(line: Column) -> Column:
@@ -113,32 +233,36 @@ def dedup_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     """``docs`` without the lines that an earlier document, or an earlier line of the same one, has.
 
     Returns all columns and rows of ``docs``, with ``text`` shortened, and the
-    number of lines taken out as ``lines_removed``. Lines without a word stay.
+    number of lines taken out as ``lines_removed`` (in place of a column of that name). Lines without a word stay.
     Rows with a null text or doc_id stay as they are. Rows that repeat a
     document whole are one document, and all keep what it keeps.
     """
     ship_package(docs.sparkSession)
     found = written(lines(docs))
     place = F.struct("doc_id", "version", "line")
-    classes = written(found.groupBy("h1", "h2").agg(
-        F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("repeats"), F.first("samples").alias("samples"), F.first("mark").alias("mark")))
+    classes = written(found.groupBy("h1", "h2").agg(F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("repeats")))
 
     def details(ids: DataFrame) -> DataFrame:
         wanted = classes.withColumnRenamed("h1", "id").join(ids, "id", "left_semi").select("id", "first.*")
-        line = normal_form(F.get(F.split("text", "\n"), F.col("line")))
-        texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(narrow(wanted), ["doc_id", "version"])
-        return texts.select("id", F.struct(line.alias("line")).alias("item")).dropDuplicates(["id"])
+        wanted = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("id", "line")).alias("wanted"))
+        texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(wanted, ["doc_id", "version"])
+        cut = texts.select("wanted", F.split("text", "\n").alias("lines"))
+        each = cut.select(F.explode(F.transform("wanted", lambda w: F.struct(w.id.alias("id"), F.get("lines", w.line).alias("line")))).alias("x"))
+        return each.select("x.id", F.struct(normal_form(F.col("x.line")).alias("line")).alias("item")).dropDuplicates(["id"])
 
     def alike(a: str, b: str) -> Column:
-        letter = lambda x, i: F.shiftrightunsigned(F.col(f"{x}.m{1 + i // 4}"), 16 * (i % 4)).bitwiseAND(65535)
-        changed = sum((F.abs(letter(a, i) - letter(b, i)) for i in range(16)), F.lit(0))
-        return changed <= 2 * (1 + (100 - percent) / 100 * F.greatest(f"{a}.m0", f"{b}.m0"))
+        reach = lambda x: F.shiftrightunsigned(f"{x}.f2", 56)
+        apart = F.bit_count(F.col(f"{a}.f1").bitwiseXOR(F.col(f"{b}.f1"))) + F.bit_count(F.shiftleft(F.col(f"{a}.f2").bitwiseXOR(F.col(f"{b}.f2")), 8))
+        return apart <= F.greatest(reach(a), reach(b))
 
     same = lambda a, b: F.expr(f"levenshtein({a}.line, {b}.line, cast({100 - percent} * greatest(length({a}.line), length({b}.line)) div 100 as int)) >= 0")
-    named = F.col("h1").alias("id")
-    keys = classes.select(named, F.posexplode("samples").alias("n", "sample")).select("id", (F.col("sample").cast("long") * SAMPLES + F.col("n")).alias("key"))
-    marks = classes.select(named, F.struct(*(F.col("mark")[i].alias(f"m{i}") for i in range(5))).alias("mark"))
-    groups = linked_groups(keys, marks, alike, details, same)
+    met = written(meetings(docs, found.count()))
+    dense = met.where("b is null")
+    marks = dense.select(F.col("a").alias("id"), F.struct("f1", "f2").alias("mark")).dropDuplicates(["id"])
+    crowds = linked_groups(dense.select(F.col("a").alias("id"), "key"), marks, alike, details, same)
+    pairs = met.where("b is not null").select("a", "b").distinct()
+    links = exact_links(pairs, details, same).unionByName(crowds.select(F.col("id").alias("a"), F.col("component").alias("b")))
+    groups = components(links)
 
     linked = classes.join(groups.withColumnRenamed("id", "h1"), "h1")
     heads = linked.groupBy("component").agg(F.min("first").alias("head"))
@@ -147,7 +271,11 @@ def dedup_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     extra = found.join(doubtful, ["h1", "h2"]).where(place != F.col("head"))
     removed = written(extra.groupBy("doc_id", "version").agg(F.collect_set("line").alias("removed")))
     total = removed.agg(F.sum(F.size("removed"))).first()[0] or 0
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("removed", i)), "\n")
-    return (docs.withColumn("version", F.xxhash64("text")).join(narrow(removed, total), ["doc_id", "version"], "left")
-            .select(*(F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else F.col(c) for c in docs.columns),
-                    F.coalesce(F.size("removed"), F.lit(0)).alias("lines_removed")))
+    gone = narrow(removed, total).alias("gone")
+    kept = docs.alias("docs")
+    left = F.array_join(F.filter(F.split("docs.text", "\n"), lambda x, i: ~F.array_contains("gone.removed", i)), "\n")
+    of_text = (F.col("docs.doc_id") == F.col("gone.doc_id")) & (F.xxhash64("docs.text") == F.col("gone.version"))
+    return kept.join(gone, of_text, "left").select(
+        *(F.when(F.col("gone.removed").isNull(), F.col("docs.text")).otherwise(left).alias("text") if c == "text" else F.col(f"docs.`{c}`")
+          for c in docs.columns if c != "lines_removed"),
+        F.coalesce(F.size("gone.removed"), F.lit(0)).alias("lines_removed"))

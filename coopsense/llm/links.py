@@ -68,6 +68,18 @@ def components(edges: DataFrame) -> DataFrame:
     return written(roots.join(names, "root").select("id", "component"))
 
 
+def side(rows: DataFrame, value: str, x: str) -> DataFrame:
+    """``rows`` with id and ``value`` named for one side of a pair."""
+    return rows.select(F.col("id").alias(x), F.col(value).alias(f"{x}_{value}"))
+
+
+def exact_links(pairs: DataFrame, details: Callable[[DataFrame], DataFrame], same: Callable[[str, str], Column]) -> DataFrame:
+    """Those of the written ``pairs(a, b)`` that pass the exact test ``same`` on what ``details`` returns."""
+    items = written(details(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+    met = pairs.join(side(items, "item", "b"), "b").join(side(items, "item", "a"), "a")
+    return written(met.repartition(pairs.count() // PAIRS_PER_TASK + 1).where(same("a_item", "b_item")).select("a", "b"))
+
+
 def linked_groups(keys: DataFrame, marks: DataFrame, alike: Callable[[str, str], Column],
                   details: Callable[[DataFrame], DataFrame], same: Callable[[str, str], Column]) -> DataFrame:
     """``(id, component)`` of all items with a link; items without one are left out.
@@ -82,17 +94,11 @@ def linked_groups(keys: DataFrame, marks: DataFrame, alike: Callable[[str, str],
     met_by = keys.join(shared, "key").groupBy("id").agg(F.sum("n").alias("n"))
     ends = narrow(keys.join(shared.select("key"), "key").join(met_by, "id").groupBy("key")
                   .agg(F.min("id").alias("first"), F.max(F.struct("n", "id")).getField("id").alias("centre")))
-    side = lambda rows, value, x: rows.select(F.col("id").alias(x), F.col(value).alias(f"{x}_{value}"))
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
 
-    def links(pairs: DataFrame) -> DataFrame:
-        items = written(details(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
-        met = pairs.join(side(items, "item", "b"), "b").join(side(items, "item", "a"), "a")
-        return written(met.repartition(pairs.count() // PAIRS_PER_TASK + 1).where(same("a_item", "b_item")).select("a", "b"))
-
     met = keys.join(ends, "key").select("id", F.explode(F.array("first", "centre")).alias("end")).where("id <> end").select(*ordered("id", "end"))
     tried = written(met.join(side(marks, "mark", "a"), "a").join(side(marks, "mark", "b"), "b").where(alike("a_mark", "b_mark")).select("a", "b").distinct())
-    found = links(tried)
+    found = exact_links(tried, details, same)
     groups = components(found)
     rest = loose_links(keys.join(ends.select("key"), "key"), marks, groups, alike, details, same)
     return groups if rest.isEmpty() else components(found.unionByName(rest))
