@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coopsense.llm import words
-from coopsense.llm.links import components, exact_links, linked_groups, narrow, written
+from coopsense.llm.links import components, linked_groups, narrow, written
 from coopsense.session import ship_package
 
 SHINGLE, KEYS = 8, 12
@@ -246,8 +246,10 @@ def dedup_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
         wanted = classes.withColumnRenamed("h1", "id").join(ids, "id", "left_semi").select("id", "first.*")
         wanted = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("id", "line")).alias("wanted"))
         texts = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").join(wanted, ["doc_id", "version"])
-        cut = texts.select("wanted", F.split("text", "\n").alias("lines"))
-        each = cut.select(F.explode(F.transform("wanted", lambda w: F.struct(w.id.alias("id"), F.get("lines", w.line).alias("line")))).alias("x"))
+        # The outer transform names the split text, so that a text is split once and not for each of its lines.
+        cut = F.transform(F.array(F.split("text", "\n")), lambda lines: F.transform(
+            "wanted", lambda w: F.struct(w.id.alias("id"), F.get(lines, w.line).alias("line"))))
+        each = texts.select(F.explode(F.get(cut, F.lit(0))).alias("x"))
         return each.select("x.id", F.struct(normal_form(F.col("x.line")).alias("line")).alias("item")).dropDuplicates(["id"])
 
     def alike(a: str, b: str) -> Column:
@@ -260,8 +262,11 @@ def dedup_lines(docs: DataFrame, percent: int = 90) -> DataFrame:
     dense = met.where("b is null")
     marks = dense.select(F.col("a").alias("id"), F.struct("f1", "f2").alias("mark")).dropDuplicates(["id"])
     crowds = linked_groups(dense.select(F.col("a").alias("id"), "key"), marks, alike, details, same)
-    pairs = met.where("b is not null").select("a", "b").distinct()
-    links = exact_links(pairs, details, same).unionByName(crowds.select(F.col("id").alias("a"), F.col("component").alias("b")))
+    pairs = written(met.where("b is not null").select("a", "b").distinct())
+    texts = written(details(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("item").alias(f"{end}_item")), end)
+    links = pairs.where(same("a_item", "b_item")).select("a", "b").unionByName(crowds.select(F.col("id").alias("a"), F.col("component").alias("b")))
     groups = components(links)
 
     linked = classes.join(groups.withColumnRenamed("id", "h1"), "h1")
