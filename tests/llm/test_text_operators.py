@@ -95,6 +95,13 @@ def test_lines_are_kept_once(spark):
     assert line_dedup.dedup_lines(spark.createDataFrame([], DOCS)).isEmpty()
 
 
+def test_columns_of_any_name_pass_line_deduplication(spark):
+    docs = spark.createDataFrame([(1, "same line", "v1", 7), (2, "same line\nother", "v2", 8)], "doc_id long, text string, version string, removed int")
+    found = line_dedup.dedup_lines(docs).orderBy("doc_id")
+    assert found.columns == ["doc_id", "text", "version", "removed", "lines_removed"]
+    assert [tuple(r) for r in found.collect()] == [(1, "same line", "v1", 7, 0), (2, "other", "v2", 8, 1)]
+
+
 def test_edited_lines_of_any_length_are_found(spark):
     """Every second line replaces words of the one before, up to a tenth of its characters."""
     rng, rows = random.Random(8), []
