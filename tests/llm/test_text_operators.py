@@ -280,3 +280,18 @@ def test_phone_numbers_in_national_form_are_selected(spark):
     texts += ["please ring (741) 555-3069 today", "token ab123456789cd end", "on 2024-05-17 we met"]
     found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id >= 300").orderBy("doc_id").collect()
     assert [[tuple(s) for s in r["selected"]] for r in found] == [[("other", 12, 26)], [], []]
+
+
+def test_selection_learns_from_all_proposals(spark):
+    """Numbers and tokens here are invented. Phone numbers come late in hash order, so the first 20,000 proposals hold none."""
+    number = F.format_string("%09d", F.col("id"))
+    value = lambda phone: F.concat(F.lit("+1 "), number) if phone else number
+    part = lambda phone: spark.range(50_000).select(value(phone).alias("value"), F.lit("ring " if phone else "token ab").alias("before"), F.lit(" now" if phone else "cd").alias("after"), F.lit(phone).alias("phone"))
+    late = F.xxhash64("value", "before", "after") > 0
+    span = [F.lit(0).alias("start"), F.length("value").alias("end"), "value"]
+    checked = F.array(F.struct(F.lit("phone").alias("kind"), *span))
+    found = part(True).union(part(False)).where(late == F.col("phone")).select(
+        F.when(F.col("phone"), checked).otherwise(F.filter(checked, lambda s: F.lit(False))).alias("checked"), F.array(F.struct(*span, "before", "after")).alias("proposed"))
+    condition = personal_data.fit_selection(found)
+    assert condition is not None
+    assert found.select(F.explode("proposed").alias("c"), F.size("checked").alias("n")).where(F.expr(condition) != (F.col("n") > 0)).isEmpty()
