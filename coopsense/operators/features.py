@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coopsense.functions.features import finite_or_null, heat_index, hour_of_day, is_finite, is_missing
-from coopsense.operators.ordering import BUCKET, add_sequence_bucket, with_preceding_rows
+from coopsense.operators.ordering import BUCKET, add_sequence_bucket, range_count, with_preceding_rows
 from coopsense.schema import FEATURES, SENSORS, SEQUENCE_ORDER
 
 # Rows before the current one that a rolling mean or a delta can see.
@@ -29,19 +29,29 @@ FEATURE_ROW_COLUMNS = ["id_lectura", "modulo", "hora"] + SENSORS + FEATURES[5:]
 
 def derive_features(valid: DataFrame, partition_cols: list[str] | tuple = (), first_delta: float | None = None,
                     buckets: int | None = None, order: list[str] | None = None, keep: list[str] | tuple = (),
-                    repeats: bool = False) -> DataFrame:
+                    repeats: bool = False, whole: bool = False) -> DataFrame:
     """Add the six derived features to valid readings, before any row is dropped.
 
     ``first_delta`` fills the deltas of a sequence's first row (live scoring uses
     0); by default they stay null. ``keep`` names extra columns to carry along.
-    A group may span several buckets, and a bucket may hold many groups.
+    A group may span several buckets, and a bucket may hold many groups. ``valid``
+    may bring its buckets; there should be ``buckets`` of them.
     ``repeats`` says that ``valid`` may hold equal rows, as live pages do.
+    ``whole`` says that every group fits in a task, so none is cut into buckets.
     """
     order = list(order or SEQUENCE_ORDER)
     groups = list(partition_cols)
-    base = valid.select(*dict.fromkeys(FEATURE_ROW_COLUMNS[:8] + groups + list(keep)))
-    bucketed = add_sequence_bucket(base, [*groups, *order], buckets, repeats)
-    with_context = with_preceding_rows(bucketed, order, LOOKBACK, groups)
+    base = list(dict.fromkeys(FEATURE_ROW_COLUMNS[:8] + groups + list(keep)))
+    if whole:
+        with_context = valid.select(*base, F.lit(0).alias(BUCKET), F.lit(False).alias("_context"))
+    else:
+        buckets = buckets or range_count(valid)
+        if BUCKET in valid.columns:
+            bucketed = valid.select(*base, BUCKET)
+        else:
+            bucketed = add_sequence_bucket(valid.select(*base), [*groups, *order], buckets, repeats)
+        # A task gets one bucket; by hash, some would get several and others none.
+        with_context = with_preceding_rows(bucketed, order, LOOKBACK, groups).repartitionById(buckets, F.col(BUCKET))
 
     w = Window.partitionBy(*groups, BUCKET).orderBy(*order)
     frame = w.rowsBetween(-LOOKBACK, 0)

@@ -17,23 +17,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+#: Rows of one range where the number of ranges follows the table, some tens of megabytes.
+RANGE_ROWS = 1_000_000
 
 
-def add_sequence_bucket(df: DataFrame, order: list, buckets: int | None = None, repeats: bool = False) -> DataFrame:
+def range_count(df: DataFrame) -> int:
+    """How many ranges to deal ``df`` to: the session's shuffle partitions, or more so that none exceeds ``RANGE_ROWS`` by much."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count() // RANGE_ROWS + 1)
+
+
+def add_sequence_bucket(df: DataFrame, order: list, buckets: int | None = None, repeats: bool = False,
+                        distinct: bool = False) -> DataFrame:
     """``df`` with ``_bucket``, which never decreases along ``order``; cached, so that every use sees the same ranges.
 
     There are as many buckets as shuffle partitions unless ``buckets`` says
     otherwise. With ``repeats``, rows that are equal in ``order`` may be dealt to
     several buckets, so one heavily repeated row does not weigh on one task. They
     are told apart by where they are stored, so ``df`` should come from a stored
-    table, and ``order`` should tell all different rows apart.
+    table, and ``order`` should tell all different rows apart. With ``distinct``,
+    each different row stays once; equal rows share a range, so that needs no further shuffle.
     """
     count = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if repeats:
         ranges = df.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(count, *order, "_copy").drop("_copy")
     else:
         ranges = df.repartitionByRange(count, *order)
-    return ranges.withColumn(BUCKET, F.spark_partition_id().cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
+    if distinct:
+        ranges = ranges.dropDuplicates()
+    return ranges.withColumn(BUCKET, F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def with_preceding_rows(df: DataFrame, order: list[str], k: int, group_cols: list[str] | tuple = (),

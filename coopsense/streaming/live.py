@@ -56,8 +56,11 @@ from coopsense.sources.tables import path_exists, read_table
 VALID_COLUMNS = ["id_lectura", "modulo", "hora"] + SENSORS
 # Pages scored together in one pass; bounds the page tails ranked in one task.
 CHUNK_PAGES = 2000
-# Pages landed at once for the stream; a micro-batch holds no more.
-LOT_PAGES = 200
+# Pages landed at once for the stream; a micro-batch holds no more. Each costs some
+# seconds and a look at the stored ids whatever its size, so it is as large as one pass allows.
+LOT_PAGES = CHUNK_PAGES
+# Rows of a page that one task may order; repeats can make a page longer than its ids.
+PAGE_ROWS = 1_000_000
 # Order of the carried context: newest ids first.
 CONTEXT_ORDER = ["id_lectura", "hora", "modulo"] + SENSORS
 
@@ -208,14 +211,17 @@ class LiveScorer:
         carried = context.withColumn("pagina", F.lit(base_page).cast("bigint")).withColumn("_state", F.lit(True))
         pool = valid.unionByName(carried)
         seq = with_preceding_rows(pool, CONTEXT_ORDER, self.context_rows, (), "pagina", flag="_hist")
-        seq = seq.filter(~(F.col("_state") & ~F.col("_hist"))).persist(StorageLevel.MEMORY_AND_DISK)
-        feats = derive_features(seq, partition_cols=["pagina"], first_delta=0.0, keep=["_hist"], repeats=True)
+        seq = seq.filter(~(F.col("_state") & ~F.col("_hist")))
+        per_page = rows.groupBy("pagina").agg(F.min("id_lectura").alias("primer_id"),
+                                              F.max("id_lectura").alias("ultimo_id"),
+                                              F.count("*").cast("bigint").alias("leidas")).persist(StorageLevel.MEMORY_AND_DISK)
+        whole = (per_page.agg(F.max("leidas")).first()[0] or 0) <= PAGE_ROWS
+        if not whole:
+            seq = seq.persist(StorageLevel.MEMORY_AND_DISK)
+        feats = derive_features(seq, partition_cols=["pagina"], first_delta=0.0, keep=["_hist"], repeats=True, whole=whole)
         feats = complete_features(feats.filter(~F.col("_hist")).drop("_hist")).persist(StorageLevel.MEMORY_AND_DISK)
         self._write(feats, "features", batch_id, suffix)
 
-        per_page = rows.groupBy("pagina").agg(F.min("id_lectura").alias("primer_id"),
-                                              F.max("id_lectura").alias("ultimo_id"),
-                                              F.count("*").cast("bigint").alias("leidas"))
         scores = None
         if self.forest is not None and self.scaler is not None:
             zcols = standardized_columns(self.scaler, self.forest.features)
@@ -244,7 +250,7 @@ class LiveScorer:
         newest = (valid.drop("pagina", "_state").unionByName(context.select(*VALID_COLUMNS))
                   .orderBy(*[F.col(c).desc() for c in CONTEXT_ORDER]).limit(self.context_rows).collect())
         schema = context.select(*VALID_COLUMNS).schema
-        for df in (rows, seq, feats) + ((scores,) if scores is not None else ()):
+        for df in (rows, per_page, seq, feats) + ((scores,) if scores is not None else ()):
             df.unpersist()
         return spark.createDataFrame(newest, schema)
 

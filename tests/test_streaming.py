@@ -183,6 +183,23 @@ def test_bounded_batches_equal_one_and_read_each_id_once(spark, tmp_path, files)
     pd.testing.assert_frame_equal(a, b[a.columns])
 
 
+def test_many_pages_share_a_micro_batch(spark, tmp_path):
+    scorer = LiveScorer(spark, str(tmp_path / "out"), page_size=2)
+    follow_readings(spark, lambda: readings(spark, n=600), scorer, str(tmp_path / "run"))
+    assert scorer.read("counts").count() == 300
+    assert spark.read.parquet(str(tmp_path / "out" / "state" / "batch=*" / "meta")).count() == 1
+
+
+def test_page_too_long_for_a_task_has_the_same_features(spark, tmp_path, monkeypatch):
+    found = []
+    for rows in (1_000_000, 100):
+        monkeypatch.setattr("coopsense.streaming.live.PAGE_ROWS", rows)
+        scorer = LiveScorer(spark, str(tmp_path / f"out{rows}"), page_size=500)
+        follow_readings(spark, lambda: readings(spark, n=1200), scorer, str(tmp_path / f"run{rows}"))
+        found.append(scorer.read("features").toPandas().sort_values("id_lectura").reset_index(drop=True))
+    pd.testing.assert_frame_equal(*found)
+
+
 def test_nothing_to_read_gives_empty_outputs(spark, tmp_path):
     scaler, forest = model(spark)
     scorer = LiveScorer(spark, str(tmp_path / "out"), scaler, forest, start_after=100)
