@@ -47,7 +47,7 @@ from coopsense.operators.alerts import nth_distinct_id
 from coopsense.operators.cleaning import filter_valid_ranges
 from coopsense.operators.features import complete_features, derive_features
 from coopsense.operators.forest import Forest, score_rows
-from coopsense.operators.ordering import add_sequence_bucket, sequence_positions, with_preceding_rows
+from coopsense.operators.ordering import BUCKET, add_sequence_bucket, sequence_positions, with_preceding_rows
 from coopsense.operators.scaling import standardized_columns
 from coopsense.schema import ALERTS_SCHEMA, CONTEXT_ROWS, PAGE_SIZE, READINGS_SCHEMA, SENSORS
 from coopsense.sources.sinks import append_alerts
@@ -137,8 +137,10 @@ class LiveScorer:
 
     def _id_positions(self, new: DataFrame) -> tuple[DataFrame, int]:
         """Distinct ids of the batch with their 0-based rank, cached; and their count."""
-        bucketed = add_sequence_bucket(new.select("id_lectura").distinct(), ["id_lectura"])
-        placed = sequence_positions(bucketed, ["id_lectura"]).select("id_lectura", "posicion") \
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        bucketed = add_sequence_bucket(new.select("id_lectura").distinct(), ["id_lectura"], buckets)
+        # A task ranks one bucket; by hash, some would get several and others none.
+        placed = sequence_positions(bucketed.repartitionById(buckets, F.col(BUCKET)), ["id_lectura"]).select("id_lectura", "posicion") \
             .persist(StorageLevel.MEMORY_AND_DISK)
         n = placed.count()
         bucketed.unpersist()
@@ -206,7 +208,6 @@ class LiveScorer:
         """Features, scores, alerts and counts of consecutive pages; returns the context after them."""
         spark = self.spark
         suffix = f"/chunk={chunk}"
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         valid = filter_valid_ranges(rows).select(*VALID_COLUMNS, "pagina").withColumn("_state", F.lit(False))
         carried = context.withColumn("pagina", F.lit(base_page).cast("bigint")).withColumn("_state", F.lit(True))
         pool = valid.unionByName(carried)
@@ -219,8 +220,9 @@ class LiveScorer:
         if not whole:
             seq = seq.persist(StorageLevel.MEMORY_AND_DISK)
         feats = derive_features(seq, partition_cols=["pagina"], first_delta=0.0, keep=["_hist"], repeats=True, whole=whole)
-        feats = complete_features(feats.filter(~F.col("_hist")).drop("_hist")).persist(StorageLevel.MEMORY_AND_DISK)
+        feats = complete_features(feats.filter(~F.col("_hist")).drop("_hist"))
         self._write(feats, "features", batch_id, suffix)
+        feats = spark.read.schema(feats.schema).parquet(self.path("features", batch_id) + suffix)
 
         scores = None
         if self.forest is not None and self.scaler is not None:
@@ -250,7 +252,7 @@ class LiveScorer:
         newest = (valid.drop("pagina", "_state").unionByName(context.select(*VALID_COLUMNS))
                   .orderBy(*[F.col(c).desc() for c in CONTEXT_ORDER]).limit(self.context_rows).collect())
         schema = context.select(*VALID_COLUMNS).schema
-        for df in (rows, per_page, seq, feats) + ((scores,) if scores is not None else ()):
+        for df in (per_page, seq) + ((scores,) if scores is not None else ()):
             df.unpersist()
         return spark.createDataFrame(newest, schema)
 

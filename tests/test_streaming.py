@@ -217,3 +217,12 @@ def test_nth_distinct_id_equals_sorting(spark, above):
         ahead = sorted({i for i in ids if (i > cursor) == above}, reverse=not above)
         for n in (1, 60, 500, 5000):
             assert nth_distinct_id(df, cursor, n, above) == (ahead[min(n, len(ahead)) - 1] if ahead else None), (cursor, n)
+
+
+def test_every_range_of_ids_is_ranked_by_its_own_task(spark, tmp_path):
+    ids = spark.range(5, 20_005).withColumnRenamed("id", "id_lectura")
+    placed, n = LiveScorer(spark, str(tmp_path))._id_positions(ids)
+    assert n == 20_000 and placed.filter(F.col("posicion") != F.col("id_lectura") - 5).isEmpty()
+    tasks = placed.groupBy(F.spark_partition_id()).count().count()
+    placed.unpersist()
+    assert tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
