@@ -295,3 +295,13 @@ def test_selection_learns_from_all_proposals(spark):
     condition = personal_data.fit_selection(found)
     assert condition is not None
     assert found.select(F.explode("proposed").alias("c"), F.size("checked").alias("n")).where(F.expr(condition) != (F.col("n") > 0)).isEmpty()
+
+
+def test_lines_of_a_crowded_key_are_all_compared(spark):
+    """Many variants of one line share a key; each pair of them has a near copy only in the other."""
+    common, rows = " ".join(prose(7, 12)), []
+    for i in range(30):
+        own = " ".join(prose(500 + i, 12))
+        rows += [(i, f"{common} {own}", "a"), (59 - i, f"{common} {own[:-2]}zz", "a")]
+    found = {r["doc_id"]: r["lines_removed"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: int(i >= 30) for i in range(60)}
