@@ -65,6 +65,16 @@ def test_product_equals_dense_product():
     assert all((x == y).all() for x, y in zip(ta.transposed(ta.transposed(left, 9), 7), left, strict=True))
 
 
+def test_new_parts_are_encoded_many_at_a_time(aligner, monkeypatch):
+    """Only parts that run on into the next one, or that a tokenizer changes, are encoded alone."""
+    seen = []
+    monkeypatch.setattr(aligner, "encode", lambda texts: seen.extend(texts) or type(aligner).encode(aligner, texts))
+    aligner.forget()
+    row = aligner.align([" ".join(f"word{i}" for i in range(10 * ta.JOINED)) + " ", "▁ is changed"]).to_pylist()
+    assert row[0]["n_a"] > 0 == row[1]["n_a"]
+    assert len(seen) <= 11 + 1 + ta.JOINED
+
+
 def test_empty_table(spark, aligner):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert ta.with_link_counts(ta.align(docs, aligner), aligner).count() == 0
