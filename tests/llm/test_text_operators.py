@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coopsense.llm import (language_id, line_dedup, near_duplicates, nearest_neighbours, personal_data, piece_tokenizer, preference_format,
-                           quality_rules, source_mix, toxicity)
+                           quality_rules, source_mix, toxicity, words)
 from coopsense.llm.links import components, linked_groups
 
 DOCS = "doc_id long, text string, source string"
@@ -305,3 +305,10 @@ def test_lines_of_a_crowded_key_are_all_compared(spark):
         rows += [(i, f"{common} {own}", "a"), (59 - i, f"{common} {own[:-2]}zz", "a")]
     found = {r["doc_id"]: r["lines_removed"] for r in line_dedup.dedup_lines(spark.createDataFrame(rows, DOCS)).collect()}
     assert found == {i: int(i >= 30) for i in range(60)}
+
+
+def test_word_tables_stay_small(monkeypatch):
+    """Each worker keeps these tables for good, also beside the next operator."""
+    monkeypatch.setattr(words.powers, "held", (np.zeros(0, np.uint64),) * 2)
+    words.powers(100)
+    assert sum(table.nbytes for table in words.powers.held) < 32 << 20
