@@ -312,3 +312,9 @@ def test_word_tables_stay_small(monkeypatch):
     monkeypatch.setattr(words.powers, "held", (np.zeros(0, np.uint64),) * 2)
     words.powers(100)
     assert sum(table.nbytes for table in words.powers.held) < 32 << 20
+
+
+def test_lines_of_one_group_are_not_compared_again(spark):
+    pairs = spark.createDataFrame([(1, 2), (2, 3), (3, 4), (3, 7), (5, 6)], "a long, b long")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)], "id long, component long")
+    assert {tuple(r) for r in line_dedup.between_groups(pairs, groups).collect()} == {(3, 4), (3, 7), (5, 6)}
